@@ -1,0 +1,45 @@
+"""The job that shares the stored tables with an external SQL database."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from railcast.ml.split import before_last_week
+from railcast.sources.database import Database, with_content_id
+from railcast.sources.dataset import Dataset
+
+
+def database_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the stored tables to new tables of the configured database, and describe each station from the copy.
+
+    The connections go in two loads: those before the last week, then all, which skips the stored ids. The result
+    combines two tables read back with a query that the database runs.
+    """
+    data, database = Dataset(spark, data_dir), Database.configured(spark)
+    suffix = uuid.uuid4().hex[:8]
+    station, report, connection = (f"rail_{name}_{suffix}" for name in ("station", "report", "connection"))
+    loads = {
+        station: [data.stations],
+        report: [with_content_id(data.reports)],
+        connection: [data.connections.where(before_last_week(data.connections)), data.connections],
+    }
+    split_by = {station: None, report: "querytime", connection: "load_seq"}
+    for table, offers in loads.items():
+        database.create_table(table, like=offers[0])
+        for rows in offers:
+            database.insert_if_absent(table, rows, split_by=split_by[table])
+
+    departures = (
+        database.read(connection, split_by[connection])
+        .groupBy(F.expr("departurestop AS id"))
+        .agg(F.count("*").alias("n_departures"), F.max("departuretime").alias("last_departure"))
+    )
+    boardings = database.query(f'SELECT "stationfrom", CAST(count(*) AS BIGINT) AS n FROM {report} GROUP BY "stationfrom"')
+    return (
+        database.read(station)
+        .select("id", "stationname")
+        .join(departures, "id", "left")
+        .join(boardings.toDF("id", "n_reports"), "id", "left")
+        .fillna(0, ["n_departures", "n_reports"])
+    )
