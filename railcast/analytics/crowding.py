@@ -6,7 +6,7 @@ Reports are counted per boarding before they meet the timetable, so a much repor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railcast.features.hops import match_reports
+from railcast.features.hops import count_reports_per_connection
 from railcast.functions.clock import daypart, epoch_micros
 from railcast.functions.delays import delay_category
 from railcast.functions.text import train_type
@@ -53,8 +53,8 @@ def report_coverage(connections: DataFrame, reports: DataFrame) -> DataFrame:
 def crowding_by_station(connections: DataFrame, stations: DataFrame, reports: DataFrame) -> DataFrame:
     """The mix of labels at each listed station, in each commute and outside them."""
     counts = (
-        _labelled_departures(connections, reports)
-        .groupBy("stationfrom", daypart("departuretime").alias("daypart"), "occupancy")
+        count_reports_per_connection(connections, reports, "occupancy")
+        .groupBy(F.expr("departurestop AS stationfrom"), daypart("departuretime").alias("daypart"), "occupancy")
         .agg(F.sum("n").alias("n"))
     )
     share = F.col("n") / F.sum("n").over(Window.partitionBy("stationfrom", "daypart"))
@@ -66,7 +66,7 @@ def crowding_by_station(connections: DataFrame, stations: DataFrame, reports: Da
 def crowding_vs_delay(connections: DataFrame, reports: DataFrame) -> DataFrame:
     """Labels against delay classes, with the count ``expected`` if they were independent and the ``lift``."""
     observed = materialize(
-        _labelled_departures(connections, reports)
+        count_reports_per_connection(connections, reports, "occupancy")
         .groupBy("occupancy", delay_category("departuredelay").alias("delay_category"))
         .agg(F.sum("n").alias("n"))
     )
@@ -101,8 +101,3 @@ def frequent_journeys(reports: DataFrame, one_in: int = 1_000) -> DataFrame:
         .withColumn("n_total", journeys.agg(F.count("*")).scalar())
         .where(f"approx_reports * {one_in} >= n_total")
     )
-
-
-def _labelled_departures(connections: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each reported connection once per label, with the number ``n`` of such reports."""
-    return match_reports(reports.groupBy(*BOARDING, "occupancy").agg(F.count("*").alias("n")), connections)

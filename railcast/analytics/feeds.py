@@ -26,7 +26,7 @@ def lookback_period(
 def slot_grid(feeds: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Each ``feed``'s slots from ``start`` up to but not including ``end``, with page name and request key."""
     n_slots = -((start - end) // SLOT_LENGTH)
-    numbered = repeat_rows(feeds.withColumn("n_slots", F.lit(n_slots)).where("n_slots > 0"), "n_slots")
+    numbered = repeat_rows(feeds.withColumn("n_slots", F.lit(n_slots)), "n_slots")
     return numbered.select("feed", nth_slot(start, F.col("copy")).alias("slot")).withColumns(
         {"page_name": page_name("slot"), "request_key": request_key("slot")}
     )

@@ -8,71 +8,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railcast.functions.clock import MORNING_COMMUTE, calendar_day, epoch_micros, from_epoch_micros
+from railcast.operators.joins import fits_broadcast
 from railcast.operators.ordered import number_rows
 from railcast.operators.relaxation import UNREACHED, settle
-from railcast.operators.rows import union_all
-from railcast.storage.scratch import materialize
+from railcast.operators.rows import shuffle_width
+from railcast.storage.scratch import cached, materialize, materialize_and_measure
 
-# Iterations take several links at a time while the table of such strides has at most this many rows per link.
-MAX_STRIDES_PER_LINK = 80
+# PageRank takes several links in one stride, as long as making the strides takes at most this many rows per link.
+MAX_CHAINED_MOVES_PER_LINK = 2_000
 
 # Joins that are planned as one query before the result is stored and the lineage cut.
-JOINS_PER_QUERY = 5
+JOINS_PER_QUERY = 7
 
 DAMPING = 0.85
 
 
-def min_hops(connections: DataFrame) -> DataFrame:
-    """The fewest links between each ordered pair of different stops that are connected at all.
-
-    This is a breadth-first search from all stops at once. The pairs found so far double as long strides, so the
-    frontier advances many links per join.
-    """
-    pair = ["stationfrom", "stationto"]
-    links = connections.selectExpr("departurestop AS stationfrom", "arrivalstop AS stationto", "1 AS hops")
-    layers = [materialize(links.where("stationfrom != stationto").distinct())]
-    n_links = n_pairs = layers[0].count()
-    strides, stride_length, depth = layers[0], 1, 1
-    while True:
-        frontier = layers[-1].where(f"hops = {depth}").selectExpr("stationfrom", "stationto AS via")
-        further = (
-            frontier.join(strides.withColumnRenamed("stationfrom", "via"), "via")
-            .where("stationfrom != stationto")
-            .groupBy(pair)
-            .agg(F.expr(f"{depth} + min(hops) AS hops"))
-        )
-        layers.append(materialize(further.join(union_all(layers), pair, "left_anti")))
-        n_found, deepest = layers[-1].selectExpr("count(*)", "max(hops)").first()
-        depth, n_pairs = depth + stride_length, n_pairs + n_found
-        if deepest != depth:
-            return union_all(layers)
-        if n_pairs <= MAX_STRIDES_PER_LINK * n_links:
-            strides, stride_length = union_all(layers), depth
-
-
 def station_importance(connections: DataFrame, damping: float = DAMPING, tolerance: float = 1e-8) -> DataFrame:
     """Each stop's PageRank with links weighted by their connections, to a relative ``tolerance``.
 
     Travellers who jump, by chance or from a dead end, land anywhere alike. So importance is proportional to the
-    solution of ``visits = 1 + damping * inflow(visits)``, which needs no global sum per step.
+    solution of ``visits = 1 + damping * inflow(visits)``, which needs no global sum per step. The 1 is written
+    as a move without a source.
     """
     links = materialize(connections.groupBy(F.expr("departurestop AS source"), F.expr("arrivalstop AS stop")).count())
-    ends = links.selectExpr("stack(2, source, count, stop, 0L) AS (end, n)")
-    stops = materialize(ends.groupBy(F.expr("end AS stop")).agg(F.sum("n").alias("n")))
-    moves = links.join(stops.withColumnRenamed("stop", "source"), "source")
-    moves = materialize(moves.selectExpr("source", "stop", f"{damping!r}D * count / n AS chance"))
+    ends = links.selectExpr("stack(2, source, count, stop, 0L) AS (end, n)").groupBy(F.expr("end AS source"))
+    stops, counted = materialize_and_measure(ends.agg(F.sum("n").alias("n_departures")), n="count(*)")
+    rides = links.join(stops, "source").selectExpr("source", "stop", f"{damping!r}D * count / n_departures AS chance")
 
     # After k steps at most n * damping^k / (1 - damping) visits are missing, and every stop has at least one.
-    steps = math.ceil(math.log(tolerance * (1 - damping) / max(stops.count(), 1), damping))
-    moves, starts, stride_length = _lengthen_moves(moves, stops.selectExpr("stop", "1D AS visits"), steps)
-    visits = starts
-    for join in range(1, math.ceil(steps / stride_length)):
-        visits = _advance(visits, moves, starts)
-        if join % JOINS_PER_QUERY == 0:
-            visits = materialize(visits)
-    visits = materialize(visits)
+    steps = math.ceil(math.log(tolerance * (1 - damping) / max(counted["n"], 1), damping))
+    moves, stride_length = _lengthen_moves(rides.union(stops.selectExpr("NULL", "source", "1D")), steps)
+    visits = stops.selectExpr("source", "1D AS visits")
+    with cached(moves.repartition("stop")) as by_stop:
+        for strides_left in reversed(range(math.ceil(steps / stride_length))):
+            known = F.broadcast(visits) if fits_broadcast(counted["n"]) else visits
+            inflow = by_stop.join(known, "source", "left").groupBy(F.expr("stop AS source"))
+            visits = inflow.agg(F.expr("sum(chance * coalesce(visits, 1)) AS visits"))
+            if strides_left % JOINS_PER_QUERY == 0:
+                visits = materialize(visits)
     importance = F.col("visits") / visits.agg(F.sum("visits")).scalar()
-    return visits.join(stops, "stop").select("stop", importance.alias("importance"), F.expr("n AS n_departures"))
+    return visits.join(stops, "source").select(F.expr("source AS stop"), importance.alias("importance"), "n_departures")
 
 
 def islands(connections: DataFrame) -> DataFrame:
@@ -128,22 +103,17 @@ def earliest_arrivals(
     )
 
 
-def _advance(visits: DataFrame, moves: DataFrame, starts: DataFrame) -> DataFrame:
-    """Move all visitors on by one stride and add those who set out meanwhile."""
-    moved = visits.withColumnRenamed("stop", "source").join(moves, "source").selectExpr("stop", "visits * chance")
-    return starts.union(moved).groupBy("stop").agg(F.sum("visits").alias("visits"))
-
-
-def _lengthen_moves(moves: DataFrame, starts: DataFrame, steps: int) -> tuple[DataFrame, DataFrame, int]:
-    """Chain the moves with themselves, which halves the strides left, for as long as they stay sparse."""
-    n_links, length = moves.count(), 1
-    while length * length < steps:
+def _lengthen_moves(moves: DataFrame, steps: int) -> tuple[DataFrame, int]:
+    """Chain the moves with themselves, which halves the strides to take, for as long as they stay sparse."""
+    moves, counted = materialize_and_measure(moves, n="count(*)")
+    length = 1
+    while (2 * length) ** 2 < steps:
         degrees = moves.selectExpr("stack(2, stop, 1, source, 0) AS (via, enters)").groupBy("via")
         chains = degrees.agg(F.expr("sum(enters) * sum(1 - enters) AS n")).agg(F.sum("n")).first()[0]
-        if not chains or chains > MAX_STRIDES_PER_LINK * length * length * n_links:
+        if not chains or chains > MAX_CHAINED_MOVES_PER_LINK * counted["n"]:
             break
-        onward = moves.selectExpr("source AS via", "stop", "chance AS next_chance")
-        chained = moves.withColumnRenamed("stop", "via").join(onward, "via").groupBy("source", "stop")
-        starts = materialize(_advance(starts, moves, starts))
-        moves, length = materialize(chained.agg(F.expr("sum(chance * next_chance) AS chance"))), 2 * length
-    return moves, starts, length
+        onward = moves.selectExpr("source AS via", "stop", "chance AS next").repartition(shuffle_width(moves), "stop")
+        chained = onward.join(moves.withColumnRenamed("stop", "via"), "via")
+        longer = chained.selectExpr("source", "stop", "chance * next AS chance").union(moves.where("source IS NULL"))
+        moves, length = materialize(longer.groupBy("source", "stop").agg(F.sum("chance").alias("chance"))), 2 * length
+    return moves, length

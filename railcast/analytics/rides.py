@@ -23,7 +23,8 @@ def journey_leg_crowding(connections: DataFrame, reports: DataFrame) -> DataFram
     total then gives the stretches of equal load, and every connection looks up the one it lies in.
     """
     journeys = reports.withColumnsRenamed(BOARDING_AS_CALL).selectExpr(*CALL, "stationto AS arrivalstop", "occupancy")
-    numbered = order_runs(connections).number(connections.join(journeys.select(RUN).distinct(), RUN), "number")
+    runs = order_runs(connections)
+    numbered = runs.number(runs.join(connections, journeys.select(RUN).distinct()), "number")
     legs = materialize(numbered.select(*CALL, "number", "id", "arrivalstop"))
     stretches = _stretches(_rides(legs, journeys)).selectExpr(
         "*", f"explode(sequence(start div {BLOCK_LENGTH}, (next_start - 1) div {BLOCK_LENGTH})) AS block"

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railcast.features.runs import HAS_TRIP, order_runs, run_stops
+from railcast.operators.joins import splittable_join
 from railcast.operators.rows import repeat_rows
-from railcast.schemas import BOARDING, CALL, CALL_AS_BOARDING, HOP, RUN
+from railcast.schemas import BOARDING, BOARDING_AS_CALL, CALL, CALL_AS_BOARDING, HOP, RUN
 from railcast.storage.scratch import materialize
 
 
@@ -17,14 +18,19 @@ def match_reports(reports: DataFrame, connections: DataFrame) -> DataFrame:
     return reports.join(connections, F.expr(" AND ".join(map(" = ".join, zip(BOARDING, CALL)))))
 
 
-def report_seeds(connections: DataFrame, reports: DataFrame) -> DataFrame:
-    """Per boarding, its ``freq`` of matches with a connection that has a trip, ranked from the rarest.
+def count_reports_per_connection(connections: DataFrame, reports: DataFrame, *by: str) -> DataFrame:
+    """Each reported connection with its number ``n`` of reports, apart for the report columns ``by``.
 
-    Both sides are counted first and the counts multiplied, so the pairs themselves are never formed.
+    Summing ``n`` gives what counting the pairs of :func:`match_reports` would, without forming them.
     """
-    reported = reports.groupBy(BOARDING).agg(F.count("*").alias("n_reports"))
-    served = connections.where(HAS_TRIP).select(CALL)
-    seeds = materialize(match_reports(reported, served).groupBy(BOARDING).agg(F.sum("n_reports").alias("freq")))
+    counted = reports.withColumnsRenamed(BOARDING_AS_CALL).groupBy(*CALL, *by).agg(F.count("*").alias("n"))
+    return splittable_join(connections, counted, CALL)
+
+
+def report_seeds(connections: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per boarding, its ``freq`` of matches with a connection that has a trip, ranked from the rarest."""
+    matches = count_reports_per_connection(connections.where(HAS_TRIP), reports).withColumnsRenamed(CALL_AS_BOARDING)
+    seeds = materialize(matches.groupBy(BOARDING).agg(F.sum("n").alias("freq")))
     # Ranks come from the histogram: n pairs allow no more than sqrt(2n) different counts.
     rarer = Window.orderBy("freq").rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("count").over(rarer), F.lit(0)) + 1

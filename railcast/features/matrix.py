@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from railcast.operators.joins import splittable_join
 from railcast.operators.ordered import number_rows
+from railcast.operators.rows import shuffle_width
 from railcast.schemas import BOARDING, BOARDING_AS_CALL, CALL
 from railcast.storage.scratch import materialize
 
@@ -75,7 +76,8 @@ def widen(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     columns = [row.asDict() for row in vocabulary.orderBy("column_index").take(MAX_WIDE_COLUMNS + 1)]
     if len(columns) > MAX_WIDE_COLUMNS:
         return rows
-    return rows.selectExpr("* EXCEPT (cells)", *map(_cell_sql, columns))
+    # The rows grow a hundredfold here, which the size of their input does not tell Spark.
+    return rows.repartition(shuffle_width(rows)).selectExpr("* EXCEPT (cells)", *map(_cell_sql, columns))
 
 
 def _cell_sql(column: Mapping) -> str:

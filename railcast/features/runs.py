@@ -30,7 +30,7 @@ def run_stops(connections: DataFrame, reports: DataFrame | None = None, runs: Or
     if reports is not None:
         reported = reports.withColumnsRenamed(BOARDING_AS_CALL).groupBy(RUN)
         departures = (
-            departures.join(reported.agg(F.collect_set("departurestop").alias("boarded_at")), RUN)
+            runs.join(departures, reported.agg(F.collect_set("departurestop").alias("boarded_at")))
             .withColumn("is_seed", F.expr("has_trip AND array_contains(boarded_at, departurestop)"))
             .drop("boarded_at")
         )

@@ -11,6 +11,7 @@ from railcast.ml.evaluation import commonest_label, confusion_matrix
 from railcast.ml.specs import DELAY_MODEL, ModelSpec
 from railcast.ml.split import before_last_week, train_and_test
 from railcast.ml.training import stored_examples
+from railcast.operators.joins import absent_rows, splittable_join
 from railcast.operators.rows import union_all
 from railcast.schemas import RUN
 from railcast.storage.scratch import materialize
@@ -52,7 +53,10 @@ def score_new_connections(warehouse: Warehouse, model_path: str, predictions: Ta
     covered = warehouse.connection.version()
     stored, stations = warehouse.connection.read(), warehouse.stations()
     new = materialize(stored.where(f"source_page IS NOT NULL AND load_no > {predictions.progress('connection')}"))
-    their_runs = warehouse.connection.read_partitions(new).join(new.select(RUN).distinct(), RUN, "left_semi")
+    if predictions.exists():
+        # An upsert or a full reload stores known ids anew.
+        new = materialize(absent_rows(new, predictions.read(), ["id"]))
+    their_runs = splittable_join(warehouse.connection.read_partitions(new), new.select(RUN).distinct(), RUN)
     rows = departure_features(new, stations, all_profiles(their_runs, total_traffic(stored, stations)))
     scored = Classifier.load(warehouse.spark, model_path).predict(rows)
     predictions.append(scored.select("id", "route", "delay_category", "predicted"), {"connection": covered})

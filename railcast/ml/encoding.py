@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railcast.operators.joins import MAX_BROADCAST_ROWS
+from railcast.operators.joins import fits_broadcast
 from railcast.operators.ordered import number_rows
 from railcast.storage.scratch import materialize
 
@@ -55,7 +55,7 @@ class Vocabulary:
             lookup = self.codes.where(f"column_name = '{column}'").selectExpr(
                 f"value AS {column}", f"CAST(code AS INT) AS {column}_code"
             )
-            rows = rows.join(F.broadcast(lookup) if size <= MAX_BROADCAST_ROWS else lookup, column, "left")
+            rows = rows.join(F.broadcast(lookup) if fits_broadcast(size) else lookup, column, "left")
         return rows
 
 

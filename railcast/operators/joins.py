@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 500_000
 
 
+def fits_broadcast(n_rows: int) -> bool:
+    """Whether that many rows may be broadcast."""
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` are few enough to broadcast. Counting stops at the limit."""
-    return rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    """Whether stored or cached ``rows`` are few enough to broadcast."""
+    return fits_broadcast(rows.count())
 
 
 def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:

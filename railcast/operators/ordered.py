@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railcast.operators.joins import splittable_join
 from railcast.operators.rows import shuffle_width
 
 SLICE = "_slice"
@@ -37,6 +38,13 @@ class OrderedGroups:
         """Whether any group is too large for one task."""
         return self._cut_count > 0
 
+    def join(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
+        """Keep the groups that ``per_group`` has a row for, and add its columns.
+
+        Unless a group is oversized, the shuffle of this join also serves the windows that follow it.
+        """
+        return splittable_join(rows, per_group, self.keys) if self.is_split else rows.join(per_group, self.keys)
+
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its group, from 0."""
         return self.look_back(rows, totals={name: F.lit(1)})
@@ -81,12 +89,12 @@ class OrderedGroups:
         """A constant, sorted array of the places where slices begin, and its length."""
         places = table.select(*self.keys, *self.order)
         sample = places.sample(min(1.0, SAMPLED_ROWS_PER_SLICE / MIN_SLICE_ROWS), seed=0)
-        sampled, largest = sample.groupBy(self.keys).count().selectExpr("sum(count)", "max(count)").first()
-        slices = min(SLICES_PER_PARTITION * shuffle_width(table), MAX_SLICES)
-        stride = max(SAMPLED_ROWS_PER_SLICE, (sampled or 0) // slices + 1)
-        if (largest or 0) <= 2 * stride:
+        largest = sample.groupBy(self.keys).count().orderBy(F.desc("count")).first()
+        if largest is None or largest["count"] <= 2 * SAMPLED_ROWS_PER_SLICE:
             return None, 0
 
+        slices = min(SLICES_PER_PARTITION * shuffle_width(table), MAX_SLICES)
+        stride = max(SAMPLED_ROWS_PER_SLICE, sample.count() // slices + 1)
         group = Window.partitionBy(self.keys)
         ranked = sample.withColumns(
             {"_rank": F.row_number().over(group.orderBy(self.order)), "_size": F.count("*").over(group)}

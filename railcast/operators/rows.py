@@ -42,11 +42,12 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its positive column ``times`` says, which is replaced by ``copy``, from 0.
+    """Each row as often as its column ``times`` says, which is replaced by ``copy``, from 0.
 
     Large counts are cut into chunks and dealt out, so that no task makes all copies of a row.
     """
-    chunks = rows.selectExpr("*", f"explode(sequence(0L, {times} - 1, {COPIES_PER_CHUNK}L)) AS _first")
+    firsts = f"sequence(0L, greatest({times} - 1, 0L), {COPIES_PER_CHUNK}L)"
+    chunks = rows.where(f"{times} > 0").selectExpr("*", f"explode({firsts}) AS _first")
     return (
         chunks.repartition(shuffle_width(rows))
         .selectExpr("*", f"explode(sequence(_first, least(_first + {COPIES_PER_CHUNK}, {times}) - 1)) AS copy")

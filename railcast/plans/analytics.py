@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railcast.analytics import crowding, feeds, network, propagation, punctuality, quality, rides, service, sketches
+from railcast.analytics import (
+    crowding,
+    feeds,
+    network,
+    paths,
+    propagation,
+    punctuality,
+    quality,
+    rides,
+    service,
+    sketches,
+)
 from railcast.features.events import connection_events
 from railcast.operators.rows import use_all_cores
 from railcast.plans.workspace import Workspace
@@ -149,7 +160,7 @@ def approx_station_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_min_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fewest connections between any two stops of the network."""
-    return network.min_hops(Dataset(spark, data_dir).connections)
+    return paths.min_hops(Dataset(spark, data_dir).connections)
 
 
 def station_importance(spark: SparkSession, data_dir: str) -> DataFrame:

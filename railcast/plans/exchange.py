@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.ml.split import before_last_week
-from railcast.sources.database import Database, with_content_id
+from railcast.sources.database import ROW_KEY, Database, with_row_key
 from railcast.sources.dataset import Dataset
 
 
@@ -19,23 +19,27 @@ def database_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     data, database = Dataset(spark, data_dir), Database.configured(spark)
     suffix = uuid.uuid4().hex[:8]
     station, report, connection = (f"rail_{name}_{suffix}" for name in ("station", "report", "connection"))
-    loads = {
-        station: [data.stations],
-        report: [with_content_id(data.reports)],
-        connection: [data.connections.where(before_last_week(data.connections)), data.connections],
-    }
-    split_by = {station: None, report: "querytime", connection: "load_seq"}
-    for table, offers in loads.items():
-        database.create_table(table, like=offers[0])
-        for rows in offers:
-            database.insert_if_absent(table, rows, split_by=split_by[table])
+
+    def send(table: str, split_by: str | None, *loads: DataFrame) -> None:
+        database.create_table(table, like=with_row_key(loads[0]), key=ROW_KEY)
+        for rows in loads:
+            database.insert_if_absent(table, with_row_key(rows), ROW_KEY, split_by)
+
+    history = data.connections.where(before_last_week(data.connections))
+    send(station, None, data.stations)
+    send(report, "querytime", data.reports)
+    send(connection, "load_seq", history, data.connections)
 
     departures = (
-        database.read(connection, split_by[connection])
+        database.read(connection, split_by="load_seq")
         .groupBy(F.expr("departurestop AS id"))
         .agg(F.count("*").alias("n_departures"), F.max("departuretime").alias("last_departure"))
     )
-    boardings = database.query(f'SELECT "stationfrom", CAST(count(*) AS BIGINT) AS n FROM {report} GROUP BY "stationfrom"')
+    # SQL lets a database ignore trailing spaces; the length keeps such stop ids apart.
+    boardings = database.query(
+        f'SELECT "stationfrom", CAST(count(*) AS BIGINT) AS n FROM {report} '
+        'GROUP BY "stationfrom", length("stationfrom")'
+    )
     return (
         database.read(station)
         .select("id", "stationname")

@@ -15,7 +15,8 @@ from railcast.ml.specs import CATEGORICAL_INPUTS, DELAY_MODEL, OCCUPANCY_MODEL
 from railcast.ml.training import fit_and_evaluate, report_evaluation, stored_examples
 from railcast.plans.features import delay_features, hop_matrix, occupancy_features
 from railcast.plans.workspace import Workspace
-from railcast.schemas import BOARDING, CALL, CALL_AS_BOARDING
+from railcast.schemas import CALL, CALL_AS_BOARDING
+from railcast.session import side_by_side
 from railcast.sources.dataset import Dataset
 from railcast.storage.scratch import materialize
 from railcast.warehouse.load import load_warehouse
@@ -124,7 +125,7 @@ def delay_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     report_evaluation(training.evaluation, space.table("evaluation"))
     training.model.save(spark, space.path("model"))
     scored = Classifier.load(spark, space.path("model")).predict(examples).withColumnsRenamed(CALL_AS_BOARDING)
-    return scored.select("id", *BOARDING, "delay_category", "is_train", "predicted")
+    return scored.select("id", "stationfrom", "traveldate", "vehicle", "delay_category", "is_train", "predicted")
 
 
 def delay_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,11 +140,11 @@ def delay_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_score_new_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job: with a saved delay model, load the new pages and predict each new departure's class."""
     space = Workspace(spark, data_dir)
-    Classifier.fit(_delay_examples(spark, data_dir), DELAY_MODEL).save(spark, space.path("model"))
-    space.copy_connections()
-    space.warehouse.station.replace(space.data.stations)
 
-    space.land_pages()
+    def train() -> None:
+        Classifier.fit(_delay_examples(spark, data_dir), DELAY_MODEL).save(spark, space.path("model"))
+
+    side_by_side(spark, train, space.copy_connections, space.copy_stations, space.land_pages)
     warehouse = load_warehouse(spark, space.landing.path, space.warehouse.location, wipe=False)
     predictions = space.table("predictions")
     delay.score_new_connections(warehouse, space.path("model"), predictions)

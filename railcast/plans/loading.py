@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railcast.operators.rows import use_all_cores
 from railcast.plans.workspace import Workspace
 from railcast.schemas import CONNECTION, SEQUENCED_CONNECTION
+from railcast.session import side_by_side
 from railcast.sources import records
 from railcast.sources.dataset import Dataset
 from railcast.storage.scratch import cached
@@ -90,21 +91,21 @@ def dedup_last_physical(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_list_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored station list from the landed ones and return every station's outcome."""
     space = Workspace(spark, data_dir)
-    space.warehouse.station.replace(space.data.stations)
-    space.land_stations()
+    side_by_side(spark, space.copy_stations, space.land_stations)
     outcomes = maintenance.merge_stations(space.landing, space.warehouse)
     return space.warehouse.stations().join(outcomes, "id")
 
 
 def hop_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load new pages and reports into a filled warehouse, then update only the hops that they affect."""
-    space = _with_connections_and_pages(spark, data_dir)
-    space.warehouse.import_reports(space.data.reports)
+    space = Workspace(spark, data_dir)
+    side_by_side(spark, space.copy_connections, space.copy_reports, space.land_pages, space.land_reports)
     load.rebuild_hops(space.warehouse)
-
-    space.land_reports()
-    load.load_warehouse(spark, space.landing.path, space.warehouse.location, wipe=False)
-    maintenance.append_reports(space.landing, space.warehouse)
+    side_by_side(
+        spark,
+        lambda: load.load_warehouse(spark, space.landing.path, space.warehouse.location, wipe=False),
+        lambda: maintenance.append_reports(space.landing, space.warehouse),
+    )
     maintenance.refresh_hops(space.warehouse)
     return space.warehouse.hops()
 
@@ -127,14 +128,11 @@ def warehouse_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fully_loaded(space: Workspace) -> Warehouse:
-    space.land_pages()
-    space.land_stations()
-    space.land_reports()
+    side_by_side(space.spark, space.land_pages, space.land_stations, space.land_reports)
     return load.load_warehouse(space.spark, space.landing.path, space.warehouse.location, wipe=True)
 
 
 def _with_connections_and_pages(spark: SparkSession, data_dir: str) -> Workspace:
     space = Workspace(spark, data_dir)
-    space.copy_connections()
-    space.land_pages()
+    side_by_side(spark, space.copy_connections, space.land_pages)
     return space

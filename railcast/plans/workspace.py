@@ -1,7 +1,5 @@
 """A scratch copy of a production layout, for running one job against a data set."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from railcast.sources import archive
@@ -19,6 +17,9 @@ class Workspace:
         self.spark = spark
         self.data = Dataset(spark, data_dir)
         self._root = scratch_folder(spark, "workspace")
+        self.warehouse = Warehouse(spark, self.path("warehouse"))
+        self.landing = Landing(spark, self.path("landing"))
+        self.landing.folder.create()
 
     def path(self, name: str) -> str:
         """A location for a result, a model or a stream's checkpoint."""
@@ -34,18 +35,6 @@ class Workspace:
         table.replace(rows)
         return table.read()
 
-    @cached_property
-    def warehouse(self) -> Warehouse:
-        """The workspace's warehouse."""
-        return Warehouse(self.spark, self.path("warehouse"))
-
-    @cached_property
-    def landing(self) -> Landing:
-        """The workspace's landing folder."""
-        landing = Landing(self.spark, self.path("landing"))
-        landing.folder.create()
-        return landing
-
     def land_pages(self) -> None:
         """Restore the archived timetable pages as files."""
         archive.restore_pages(self.data.pages, self.landing)
@@ -61,3 +50,11 @@ class Workspace:
     def copy_connections(self) -> None:
         """Fill the warehouse's connection table with the data set's stored connections."""
         self.warehouse.import_connections(self.data.connections)
+
+    def copy_stations(self) -> None:
+        """Fill the warehouse's station table with the data set's stored stations."""
+        self.warehouse.station.replace(self.data.stations)
+
+    def copy_reports(self) -> None:
+        """Fill the warehouse's report table with the data set's stored reports."""
+        self.warehouse.import_reports(self.data.reports)

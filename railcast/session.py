@@ -1,7 +1,8 @@
 """Starting a Spark session, and keeping it busy."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,8 @@ _Result = TypeVar("_Result")
 
 MAX_CONCURRENT_JOBS = 4
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # These suit the jobs, but no result depends on them.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +23,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression costs milliseconds apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat many small plans, and streams clone the session. Both should find their code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -33,3 +39,15 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], _Result]) -> list[_Res
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in pending]
+
+
+@contextmanager
+def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Run file streams inside this block. Spark otherwise starts a task per file just to look a batch up."""
+    configured = spark.conf.get(_LISTING_TASKS, None)
+    spark.conf.set(_LISTING_TASKS, configured or spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if configured is None:
+            spark.conf.unset(_LISTING_TASKS)

@@ -20,6 +20,8 @@ from railcast.storage.scratch import materialize, scratch_folder
 
 URL_SETTING = "spark.railcast.database.url"
 
+ROW_KEY = "row_key"
+
 INSERT_ATTEMPTS = 3
 
 _TRANSFER = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
@@ -51,7 +53,7 @@ class Database:
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
         folder = Folder(spark, scratch_folder(spark, "database")).uri_path
         spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(spark, f"jdbc:derby:{folder}/rail;create=true")
+        return cls(spark, f"jdbc:derby:{folder}/rail;create=true", max_connections=2)
 
     def read(self, source: str, split_by: str | None = None) -> DataFrame:
         """A table or view. Tasks read ranges of the whole-number or time column ``split_by`` in parallel."""
@@ -111,8 +113,13 @@ class Database:
         ]
 
 
-def with_content_id(rows: DataFrame) -> DataFrame:
-    """Give keyless rows an ``id`` from their content and copy number, so that sending them again adds nothing."""
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """Add ``ROW_KEY``, which is unique even to a database that ignores trailing spaces.
+
+    Rows without an ``id`` are keyed by their content and copy number, so sending them again adds nothing.
+    """
+    if "id" in rows.columns:
+        return rows.withColumn(ROW_KEY, F.expr("concat(id, '|')"))
     content = F.array([F.col(name).cast("string") for name in (*rows.columns, "copy")])
     copies = repeat_rows(rows.groupBy(rows.columns).count(), "count")
-    return copies.select(F.md5(F.to_json(content)).alias("id"), *rows.columns)
+    return copies.select(*rows.columns, F.md5(F.to_json(content)).alias(ROW_KEY))

@@ -28,6 +28,9 @@ LOG_FOLDER = "feedback"
 _WHOLE_JSON_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
 _LOG_LINES = {"lineSep": "\n"}
 
+# By default a file stream ignores files that are a week older than the newest, as a restored backup would be.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 class Landing:
     """Reads a landing folder as checked rows, in the form that :mod:`railcast.sources.records` describes.
@@ -66,14 +69,15 @@ class Landing:
 
     def connection_stream(self, files_per_batch: int) -> DataFrame:
         """The entries of pages as they land, oldest file first, with the file's time as ``landed_at``."""
-        files = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(self.path, **_WHOLE_JSON_FILES)
+        reader = self.spark.readStream.options(**_ANY_AGE, maxFilesPerTrigger=files_per_batch)
+        files = reader.text(self.path, **_WHOLE_JSON_FILES)
         landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
         return records.check_pages(self._texts(files, "page_path", "page_json", landed_at), self.prefixes)
 
     def report_stream(self, files_per_batch: int) -> DataFrame:
         """The lines of log files as they land. A file must be complete when it appears."""
         self.folder.create(LOG_FOLDER)
-        reader = self.spark.readStream.options(**_LOG_LINES, maxFilesPerTrigger=files_per_batch)
+        reader = self.spark.readStream.options(**_LOG_LINES, **_ANY_AGE, maxFilesPerTrigger=files_per_batch)
         lines = reader.text(f"{self.path}/{LOG_FOLDER}")
         return records.check_log_lines(self._texts(lines, "log_path", "line_json"), self.prefixes)
 

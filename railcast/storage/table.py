@@ -122,7 +122,7 @@ class Table:
         self._write(rows, _Contents(self.version()), progress)
 
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
-        """Add rows, creating the table if need be."""
+        """Add rows, creating the table if need be. Columns that an existing table lacks are left out."""
         self._write(rows, self._contents(), progress)
 
     def replace_partitions(

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from railcast.streaming.runner import parquet_stream
+from railcast.session import side_by_side
+from railcast.streaming.runner import parquet_stream, run_to_end
 
 DELIVERIES = 3
 
@@ -38,13 +40,7 @@ def replay_table(rows: DataFrame, arrival: Column, inbox: str) -> Replay:
 
 def play(replays: Sequence[Replay], *jobs: Callable[[], StreamingQuery], deliveries: int = DELIVERIES) -> None:
     """Land one delivery of each replay, run the ``jobs`` until they have taken it, and so on to the last."""
+    spark = replays[0].rows.sparkSession
     for parts in zip(*[replay.deliveries(deliveries) for replay in replays]):
-        for replay, part in zip(replays, parts):
-            replay.land(part)
-        queries = [start() for start in jobs]
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        side_by_side(spark, *[partial(replay.land, part) for replay, part in zip(replays, parts)])
+        run_to_end(spark, *jobs)

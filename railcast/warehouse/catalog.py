@@ -98,9 +98,8 @@ class Warehouse:
         }
 
     def _republish(self) -> None:
-        for name in self._view_queries():
-            if views.view_source(self.spark, name) == self.location:
-                self.publish(name)
+        for name in views.views_on(self.spark, self.location):
+            self.publish(name)
 
     def _table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.location}/{name}", partition_by, on_change=self._republish)

@@ -10,6 +10,7 @@ from railcast.features.hops import hop_distances
 from railcast.operators.joins import absent_rows
 from railcast.operators.rows import first_per_key
 from railcast.schemas import REPORT, STATION
+from railcast.session import side_by_side
 from railcast.sources import records
 from railcast.sources.landing import Landing
 from railcast.sources.records import DEFAULT_PREFIXES, PUBLICATION_ORDER, Prefixes
@@ -102,9 +103,12 @@ def _load_everything(landing: Landing, warehouse: Warehouse, strict: bool) -> No
             require_valid(reports, "log_path")
             require_valid(connections, "page_path")
         load = warehouse.full_loads.begin()
-        replace_stations(warehouse, stations)
-        replace_reports(warehouse, reports)
-        replace_connections(warehouse, connections)
+        side_by_side(
+            warehouse.spark,
+            lambda: replace_connections(warehouse, connections),
+            lambda: replace_stations(warehouse, stations),
+            lambda: replace_reports(warehouse, reports),
+        )
     rebuild_hops(warehouse)
     warehouse.full_loads.complete(load, {"landing": landing.path})
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railcast.features.hops import hop_distances, runs_of
 from railcast.functions.clock import wall_clock
 from railcast.functions.slots import page_slot
-from railcast.operators.rows import last_per_key, repeat_rows
+from railcast.operators.rows import first_per_key, last_per_key, repeat_rows
 from railcast.schemas import BOARDING_AS_CALL, CONNECTION, REPORT, RUN, STATION
 from railcast.sources import records
 from railcast.sources.landing import Landing
@@ -29,9 +29,9 @@ def backfill_late_pages(landing: Landing, warehouse: Warehouse) -> DataFrame:
         with cached(landing.connections()) as checked:
             is_behind = F.col("slot") < wall_clock(mark)
             add_rejects(warehouse.quarantine("connection"), records.rejected(checked.where(is_behind), "page_path"))
-            entries = records.valid(checked)
-            still_to_come = entries.where(~is_behind).select("id")
-            insert_connections(warehouse, entries.where(is_behind).join(still_to_come, "id", "left_anti"))
+            # A copy that the routine load will read sorts first, and so takes its id out of the backfill.
+            first_copies = first_per_key(records.valid(checked), ["id"], [is_behind, *PUBLICATION_ORDER])
+            insert_connections(warehouse, first_copies.where(is_behind))
     return warehouse.connection.appended_since(before)
 
 

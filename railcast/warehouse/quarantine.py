@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railcast.operators.joins import splittable_join
 from railcast.operators.rows import union_all
 from railcast.sources import records
 from railcast.storage.table import Table
@@ -29,8 +30,8 @@ def add_rejects(quarantine: Table, rejects: DataFrame) -> None:
     """Add the rejects that are not there yet, so that reading a file again records nothing twice."""
     if quarantine.exists():
         identity = F.sha2(F.to_json(F.struct("origin", "position", "raw")), 256)
-        known = quarantine.read().select(identity.alias("_identity"))
-        rejects = rejects.withColumn("_identity", identity).join(known, "_identity", "left_anti").drop("_identity")
+        known = quarantine.read().select(identity.alias("identity")).distinct()
+        rejects = splittable_join(rejects.withColumn("identity", identity), known, ["identity"], "left_anti")
     quarantine.append(rejects.hint("rebalance"))
 
 

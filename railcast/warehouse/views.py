@@ -1,27 +1,28 @@
 """Named views for SQL users. A view holds a query over stored tables, never a copy of its rows."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
 CONNECTION_EVENTS = "connection_events"
 DELAY_FEATURES = "delay_features"
 
+# Per session, the location that each view reads. A warehouse that changes defines its own views anew.
+_sources: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
+
 
 def publish_view(name: str, query: DataFrame, source: str) -> None:
     """Define the session's view ``name`` over the tables at ``source``, replacing an older definition."""
     query.createOrReplaceTempView(name)
-    query.sparkSession.conf.set(_source_setting(name), source)
+    _sources.setdefault(query.sparkSession, {})[name] = source
 
 
-def view_source(spark: SparkSession, name: str) -> str | None:
-    """The location whose tables the view reads; None if it was never published."""
-    return spark.conf.get(_source_setting(name), None)
+def views_on(spark: SparkSession, source: str) -> list[str]:
+    """The names of the session's views that read the tables at ``source``."""
+    return [name for name, location in _sources.get(spark, {}).items() if location == source]
 
 
 def read_view(spark: SparkSession, name: str) -> DataFrame:
     """The view's rows, including files that were added to its tables since it was published."""
     spark.catalog.refreshTable(name)
     return spark.table(name)
-
-
-def _source_setting(name: str) -> str:
-    return f"spark.railcast.view.{name}"

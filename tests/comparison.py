@@ -1,5 +1,8 @@
 """Comparing Spark results with DuckDB's."""
 
+from contextlib import redirect_stdout
+from io import StringIO
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -41,6 +44,14 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_nulls_first)
 
 
+def final_plan(frame: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution ended up with."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue().rpartition("== Initial Plan ==")[0] or text.getvalue()
+
+
 def _nulls_first(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
