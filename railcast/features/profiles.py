@@ -12,9 +12,9 @@ from railcast.schemas import BOARDING_AS_CALL, CALL, RUN
 
 # The weights of a hop that leads ``distance`` stops ahead, to a station with ``freq`` departures.
 HOP_WEIGHTS = {
-    "absolute_freq": "IF({distance} > 0, CAST({freq} AS DOUBLE), 0)",
-    "weighted_freq": "IF({distance} != 0, {freq} / {distance}, 0)",
-    "weighted_positive_freq": "IF({distance} > 0, {freq} / {distance}, 0)",
+    "absolute_freq": "IF(distance > 0, CAST(freq AS DOUBLE), 0)",
+    "weighted_freq": "IF(distance != 0, freq / distance, 0)",
+    "weighted_positive_freq": "IF(distance > 0, freq / distance, 0)",
 }
 PROFILE = [*(f"{weight}s" for weight in HOP_WEIGHTS), "distance"]
 
@@ -37,36 +37,47 @@ def weigh_hops(hops: DataFrame, traffic: DataFrame) -> DataFrame:
     """The hops between listed stations, with the ``freq`` of their target and their three weights."""
     origins = traffic.selectExpr("departurestop AS stationfrom")
     targets = traffic.selectExpr("departurestop AS stationto", "freq")
-    weights = [f"{sql.format(distance='distance', freq='freq')} AS {name}" for name, sql in HOP_WEIGHTS.items()]
     listed = hops.join(origins, "stationfrom", "left_semi").join(targets, "stationto")
-    return listed.selectExpr(*hops.columns, "freq", *weights)
+    return listed.selectExpr(*hops.columns, "freq", *[f"{sql} AS {name}" for name, sql in HOP_WEIGHTS.items()])
 
 
 def stored_profiles(hops: DataFrame, traffic: DataFrame) -> DataFrame:
     """The rows of :func:`reported_profiles`, from a stored hop table instead of the runs themselves."""
-    sums = [F.sum(weight).alias(weight) for weight in HOP_WEIGHTS]
+    sums = [F.sum(weight).alias(f"{weight}s") for weight in HOP_WEIGHTS]
     per_call = weigh_hops(hops, traffic).withColumnsRenamed(BOARDING_AS_CALL).groupBy(CALL)
-    return _from_sums(per_call.agg(*sums, F.sum("distance").alias("distance"), F.count("*").alias("hops")))
+    return _without_noise(per_call.agg(*sums, F.avg("distance").alias("distance")))
 
 
 def _with_whole_run(stops: DataFrame, traffic: DataFrame) -> DataFrame:
-    """The listed stops, each with the list ``run`` of all of them. The station list bounds its length."""
+    """The listed stops with the parts of their profile that are running totals, and the list ``run`` of them all.
+
+    The station list bounds the length of that list.
+    """
     listed = stops.join(traffic, [name for name in traffic.columns if name != "freq"])
-    run = F.collect_list(F.struct("position", "calls", "freq")).over(Window.partitionBy(RUN))
-    return listed.withColumn("run", run)
+    so_far = Window.partitionBy(RUN).orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_run = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    weight = F.expr("sum(calls * CAST(freq AS DOUBLE))")
+    mean_position = F.expr("sum(calls * CAST(position AS DOUBLE))").over(whole_run) / F.sum("calls").over(whole_run)
+    return listed.withColumns(
+        {
+            "absolute_freqs": weight.over(whole_run) - weight.over(so_far),
+            "distance": mean_position - F.col("position"),
+            "run": F.expr("collect_list(struct(position, calls * CAST(freq AS DOUBLE) AS weight))").over(whole_run),
+        }
+    )
 
 
 def _profiles(stops: DataFrame) -> DataFrame:
     """Fold over each stop's ``run``. No hop becomes a row, and the fixed order makes the sums repeatable."""
-    distance = "(target.position - position)"
-    terms = {name: sql.format(distance=distance, freq="target.freq") for name, sql in HOP_WEIGHTS.items()}
-    terms |= {"distance": distance, "hops": "1"}
-    zeros = ", ".join(f"'{name}', 0D" for name in terms)
-    added = ", ".join(f"'{name}', sums.{name} + target.calls * {term}" for name, term in terms.items())
-    fold = f"aggregate(sort_array(run), named_struct({zeros}), (sums, target) -> named_struct({added}))"
-    return _from_sums(stops.selectExpr(*CALL, f"{fold} AS sums").select(*CALL, "sums.*"))
-
-
-def _from_sums(sums: DataFrame) -> DataFrame:
-    weights = [f"IF(abs({weight}) <= {NEGLIGIBLE}, 0, {weight}) AS {weight}s" for weight in HOP_WEIGHTS]
-    return sums.selectExpr(*CALL, *weights, "distance / hops AS distance")
+
+    def weighted(side: str) -> str:
+        added = "total + stop.weight / (stop.position - position)"
+        return f"aggregate(run, 0D, (total, stop) -> IF(stop.position {side} position, {added}, total))"
+
+    sides = stops.selectExpr("*", f"{weighted('>')} AS ahead", f"{weighted('<')} AS behind")
+    sums = ["ahead + behind AS weighted_freqs", "ahead AS weighted_positive_freqs"]
+    return _without_noise(sides.selectExpr(*CALL, "absolute_freqs", *sums, "distance"))
+
+
+def _without_noise(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("weighted_freqs", F.expr(f"IF(abs(weighted_freqs) <= {NEGLIGIBLE}, 0, weighted_freqs)"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railcast.operators.ordered import OrderedGroups
+from railcast.operators.ordered import SLICE, OrderedGroups
 from railcast.schemas import BOARDING_AS_CALL, CALL, RUN, RUN_ORDER
 
 # Connections without a trip are too unreliable to anchor a report to, but still count as stops of their run.
@@ -49,16 +49,22 @@ def run_stops(connections: DataFrame, reports: DataFrame | None = None, runs: Or
 def run_itineraries(connections: DataFrame) -> DataFrame:
     """Each run's departure ``stops`` in order, and their ``positions``: a revisited stop keeps its first.
 
-    A result row holds a whole run. :func:`run_stops` has the same positions in rows of bounded size.
+    A result row holds a whole run, so an oversized run is sorted in slices that meet only to be concatenated.
+    :func:`run_stops` has the same positions in rows of bounded size.
     """
-    departures = F.sort_array(F.collect_list(F.struct(*RUN_ORDER, "departurestop")))
+    in_order = F.sort_array(F.collect_list(F.struct(*RUN_ORDER, "departurestop")))["departurestop"]
+    slices_in_order = F.sort_array(F.collect_list(F.struct(SLICE, "stops")))["stops"]
     return (
-        connections.groupBy(RUN)
-        .agg(departures["departurestop"].alias("stops"), F.min("departuretime").alias("first_departure"))
-        .selectExpr(
-            *RUN,
-            "stops",
-            "transform(stops, stop -> CAST(array_position(stops, stop) - 1 AS INT)) AS positions",
-            "first_departure",
-        )
+        order_runs(connections)
+        .with_slice(connections)
+        .groupBy(*RUN, SLICE)
+        .agg(in_order.alias("stops"), F.min("departuretime").alias("first_departure"))
+        .groupBy(RUN)
+        .agg(F.flatten(slices_in_order).alias("stops"), F.min("first_departure").alias("first_departure"))
+        # The long list is searched once per distinct stop. The explode keeps Spark from moving that search
+        # into the loop over all elements.
+        .withColumn("visited", F.array_distinct("stops"))
+        .withColumn("firsts", F.expr("transform(visited, stop -> CAST(array_position(stops, stop) - 1 AS INT))"))
+        .withColumn("position_of", F.explode(F.array(F.map_from_arrays("visited", "firsts"))))
+        .selectExpr(*RUN, "stops", "transform(stops, stop -> position_of[stop]) AS positions", "first_departure")
     )

@@ -19,17 +19,27 @@ from pyspark.sql import functions as F
 
 from railcast.functions.clock import wall_clock
 from railcast.functions.slots import page_slot
+from railcast.operators.rows import shuffle_width
 from railcast.sources import records
 from railcast.sources.records import DEFAULT_PREFIXES, Prefixes
 from railcast.storage.files import Folder
 
 LOG_FOLDER = "feedback"
 
-_WHOLE_JSON_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
-_LOG_LINES = {"lineSep": "\n"}
+# How to scan whole documents and log lines. ``binaryFile`` opens a file much faster than ``wholetext`` does.
+_DOCUMENTS = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": True,
+    "pathGlobFilter": "*.json",
+}
+_LINES = {"format": "text", "schema": "content string", "lineSep": "\n"}
 
 # By default a file stream ignores files that are a week older than the newest, as a restored backup would be.
-_ANY_AGE = {"maxFileAge": "36500d"}
+_ANY_AGE = "36500d"
+
+# Spark gives a task some thirty files however small they are, so page scans are merged into fewer tasks.
+_TASKS_PER_SHUFFLE_PARTITION = 2
 
 
 class Landing:
@@ -47,20 +57,19 @@ class Landing:
 
     def connections(self, since: datetime | None = None) -> DataFrame:
         """The entries of all pages, or of those whose slot is not before ``since``. Others are not opened."""
-        pages = self._texts(self.spark.read.text(self.path, **_WHOLE_JSON_FILES), "page_path", "page_json")
-        pages = pages.unionByName(self._empty_files())
+        pages = self._pages(self.spark.read.load(self.path, **_DOCUMENTS)).unionByName(self._empty_files())
         if since is not None:
             pages = pages.where(page_slot("page_path") >= wall_clock(since))
         return records.check_pages(pages, self.prefixes)
 
     def stations(self) -> DataFrame:
         """The entries of all station lists."""
-        files = self.spark.read.text(self.folder.glob("{stations,*/stations}"), **_WHOLE_JSON_FILES)
+        files = self.spark.read.load(self.folder.glob("{stations,*/stations}"), **_DOCUMENTS)
         return records.check_station_documents(self._texts(files, "document_path", "document_json"), self.prefixes)
 
     def reports(self) -> DataFrame:
         """The lines of the feedback log."""
-        lines = self.spark.read.options(**_LOG_LINES).text(self.folder.glob(LOG_FOLDER))
+        lines = self.spark.read.load(self.folder.glob(LOG_FOLDER), **_LINES)
         return records.check_log_lines(self._texts(lines, "log_path", "line_json"), self.prefixes)
 
     def empty_pages(self) -> DataFrame:
@@ -69,16 +78,13 @@ class Landing:
 
     def connection_stream(self, files_per_batch: int) -> DataFrame:
         """The entries of pages as they land, oldest file first, with the file's time as ``landed_at``."""
-        reader = self.spark.readStream.options(**_ANY_AGE, maxFilesPerTrigger=files_per_batch)
-        files = reader.text(self.path, **_WHOLE_JSON_FILES)
-        landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
-        return records.check_pages(self._texts(files, "page_path", "page_json", landed_at), self.prefixes)
+        files = self._stream(self.path, files_per_batch, _DOCUMENTS)
+        return records.check_pages(self._pages(files, "modificationTime AS landed_at"), self.prefixes)
 
     def report_stream(self, files_per_batch: int) -> DataFrame:
         """The lines of log files as they land. A file must be complete when it appears."""
         self.folder.create(LOG_FOLDER)
-        reader = self.spark.readStream.options(**_LOG_LINES, **_ANY_AGE, maxFilesPerTrigger=files_per_batch)
-        lines = reader.text(f"{self.path}/{LOG_FOLDER}")
+        lines = self._stream(f"{self.path}/{LOG_FOLDER}", files_per_batch, _LINES)
         return records.check_log_lines(self._texts(lines, "log_path", "line_json"), self.prefixes)
 
     def files(self) -> DataFrame:
@@ -102,11 +108,18 @@ class Landing:
         """Spark's file sources pass over files of length 0, so these come from a listing."""
         return self.files().where("size = 0").selectExpr("page_path", "'' AS page_json")
 
-    def _texts(self, files: DataFrame, path: str, text: str, *more: Column) -> DataFrame:
-        """Name a text scan's content ``text``, and its file's path below the landing folder ``path``."""
+    def _stream(self, path: str, files_per_batch: int, scan: dict) -> DataFrame:
+        return self.spark.readStream.load(path, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, **scan)
+
+    def _pages(self, files: DataFrame, *more: str) -> DataFrame:
+        width = max(shuffle_width(files), self.spark.sparkContext.defaultParallelism)
+        return self._texts(files, "page_path", "page_json", *more).coalesce(_TASKS_PER_SHUFFLE_PARTITION * width)
+
+    def _texts(self, files: DataFrame, path: str, text: str, *more: str) -> DataFrame:
+        """Name a scan's content ``text``, and its file's path below the landing folder ``path``."""
         absolute = _unescape(F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", ""))
         relative = _unescape(F.substr(absolute, F.lit(len(self.folder.uri_path.rstrip("/")) + 2)))
-        return files.select(relative.alias(path), F.col("value").alias(text), *more)
+        return files.withColumn(path, relative).selectExpr(path, f"CAST(content AS STRING) AS {text}", *more)
 
 
 def _unescape(path: Column) -> Column:

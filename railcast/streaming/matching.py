@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from railcast.features.hops import match_reports
 from railcast.operators.rows import union_all
 from railcast.schemas import CALL, REPORT
-from railcast.storage.scratch import cached
 from railcast.storage.table import Table
+from railcast.storage.versions import VERSION
 from railcast.streaming.runner import Batch, Schedule, start
 
 _DEPARTURE = ["id", "departuretime", "departuredelay"]
@@ -31,11 +31,12 @@ def match_streams(connections: DataFrame, reports: DataFrame, pairs: Table, sche
     pairs.ensure(_pairs(arrivals, arrivals).schema)
 
     def match(batch: Batch) -> None:
-        with cached(batch.rows) as new:
-            # The pairs are stored first, so whenever they are still to be done the history lacks this batch.
-            earlier = history.read_partitions(new)
-            batch.append(pairs, _pairs(new, new.unionByName(earlier)).union(_pairs(earlier, new)))
-            batch.append(history, new)
+        # Spark repeats only its last batch, so this batch is always the history's newest version.
+        batch.append(history, batch.rows)
+        stored, is_new = history.read_versioned(), F.col(VERSION) == history.version()
+        new = stored.where(is_new)
+        same_days = stored.where(F.col("day").isin(history.partitions_of(new)))
+        batch.append(pairs, _pairs(new, same_days).union(_pairs(same_days.where(~is_new), new)))
 
     return start(arrivals, match, schedule)
 
