@@ -1,5 +1,6 @@
 """What the timetable feeds have delivered, and what they still owe."""
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from railcast.functions.clock import seconds_between, wall_clock
 from railcast.functions.delays import delay_class_index
-from railcast.functions.slots import SLOT_LENGTH, nth_slot, page_feed, page_name, request_key
+from railcast.functions.literals import array_literal
+from railcast.functions.slots import SLOT_LENGTH, nth_slot, page_feed, page_name, page_path, request_key
 from railcast.operators.ordered import OrderedGroups
 from railcast.operators.rows import repeat_rows
 from railcast.sources.records import PUBLICATION_ORDER, graph_elements, only_pages
@@ -27,7 +29,7 @@ def slot_grid(feeds: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Each ``feed``'s slots from ``start`` up to but not including ``end``, with page name and request key."""
     n_slots = -((start - end) // SLOT_LENGTH)
     numbered = repeat_rows(feeds.withColumn("n_slots", F.lit(n_slots)), "n_slots")
-    return numbered.select("feed", nth_slot(start, F.col("copy")).alias("slot")).withColumns(
+    return numbered.select(*feeds.columns, nth_slot(start, F.col("copy")).alias("slot")).withColumns(
         {"page_name": page_name("slot"), "request_key": request_key("slot")}
     )
 
@@ -38,13 +40,35 @@ def fetch_plan(
     """The pages that each feed of ``files`` has yet to fetch for a period; with ``force``, all its pages.
 
     A file that exists counts as fetched, whatever it holds. Without ``end``, the latest ``landed_at`` is taken
-    as the present. Nothing is downloaded: the plan is the work list of whatever does that.
+    as the present. Nothing is downloaded.
     """
     now = end or files.agg(F.max("landed_at")).first()[0] or datetime.now()
     grid = slot_grid(files.select(page_feed("page_path").alias("feed")).distinct(), *lookback_period(now, start, end))
-    if force:
-        return grid
-    return grid.join(files, F.expr("page_path = concat(feed, '/connections/', page_name)"), "left_anti")
+    return grid if force else grid.join(files, F.col("page_path") == page_path("feed", "page_name"), "left_anti")
+
+
+def download_requests(
+    files: DataFrame,
+    feed_urls: Mapping[str, str],
+    file_urls: Mapping[str, str],
+    period: tuple[datetime, datetime],
+    force: bool = False,
+) -> DataFrame:
+    """The ``url`` and ``path`` of everything that is not among ``files`` yet; with ``force``, of everything.
+
+    ``feed_urls`` gives each feed the URL to which a slot's request key is appended. ``file_urls`` gives the URLs
+    of single files, such as a station list, by path.
+    """
+
+    def rows_of(urls: Mapping[str, str], key: str) -> DataFrame:
+        pairs = F.arrays_zip(array_literal(urls).alias(key), array_literal(urls.values()).alias("url"))
+        return files.sparkSession.range(1).select(F.inline(pairs))
+
+    pages = slot_grid(rows_of(feed_urls, "feed"), *period).select(
+        page_path("feed", "page_name").alias("path"), F.concat("url", "request_key").alias("url")
+    )
+    wanted = pages.unionByName(rows_of(file_urls, "path"))
+    return wanted if force else wanted.join(files.selectExpr("page_path AS path"), "path", "left_anti")
 
 
 def feed_gaps(files: DataFrame) -> DataFrame:

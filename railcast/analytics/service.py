@@ -1,22 +1,16 @@
-"""The service as a passenger meets it: whole journeys, waits between trains, and changes."""
+"""The service as a passenger meets it: whole journeys, and the waits between trains."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railcast.functions.clock import MICROS_PER_SECOND, epoch_micros, seconds_between
+from railcast.functions.clock import epoch_micros, in_micros, seconds_between
 from railcast.schemas import RUN_ORDER
 
 # A longer pause between two departures of a route starts a new journey.
 JOURNEY_PAUSE = timedelta(minutes=180)
 
-# A change is planned when the timetable leaves this much time for it; the shortest is also what it takes.
-SHORTEST_TRANSFER = timedelta(minutes=3)
-LONGEST_TRANSFER = timedelta(minutes=15)
-
-_MICROSECOND = timedelta(microseconds=1)
-
 
 def stitch_overnight_runs(connections: DataFrame, pause: timedelta = JOURNEY_PAUSE) -> DataFrame:
     """Each route's journeys, regardless of the midnight at which the date key cuts its runs.
@@ -24,7 +18,7 @@ def stitch_overnight_runs(connections: DataFrame, pause: timedelta = JOURNEY_PAU
     No journey can end inside a stretch of clock as long as ``pause``. Connections are first merged per such
     stretch, which leaves a route a handful of rows per day however busy it is.
     """
-    pause_micros = pause // _MICROSECOND
+    pause_micros = in_micros(pause)
     stretches = (
         connections.withColumn("time", epoch_micros("departuretime"))
         .groupBy("route", "departuredate", F.expr(f"time - pmod(time, {pause_micros})"))
@@ -79,58 +73,3 @@ def station_headways(connections: DataFrame) -> DataFrame:
         F.expr("IF(sum(n) > 1, max(gap), NULL) AS max_gap"),
         F.expr("try_divide(sum(gap * gap), 2 * sum(gap)) AS mean_wait"),
     )
-
-
-def missed_transfers(
-    connections: DataFrame, shortest: timedelta = SHORTEST_TRANSFER, longest: timedelta = LONGEST_TRANSFER
-) -> DataFrame:
-    """Per stop, the planned changes between different routes, and how many of them delays make impossible.
-
-    A hub's changes grow with the square of its traffic, so they are counted without pairing trains. Trains with
-    equal planned and actual times are merged. Each arrival then asks every planned departure *time* in its
-    reach how many trains leave then, and how many of those leave too early: a running total answers both.
-    """
-    least, most = shortest // _MICROSECOND, longest // _MICROSECOND
-    block = 4 * most
-    place = ["stop", "scope", "block"]
-    departures = _movements(connections, "departure").withColumn("block", F.expr(f"planned div {block}"))
-    reach = f"sequence((planned + {least}) div {block}, (planned + {most}) div {block})"
-    arrivals = _movements(connections, "arrival").selectExpr(
-        "stop", "scope", f"explode({reach}) AS block", "planned AS arrives", f"actual + {least} AS ready", "n"
-    )
-    questions = (
-        arrivals.join(departures.select(*place, "planned").distinct(), place)
-        .where(f"planned - arrives BETWEEN {least} AND {most}")
-        .selectExpr(*place, "planned", "ready AS actual", "n AS arriving", "0L AS leaving")
-    )
-    timeline = questions.union(departures.selectExpr(*place, "planned", "actual", "0L AS arriving", "n AS leaving"))
-    same_time = Window.partitionBy("stop", "scope", "planned")
-    # A question sorts before a departure at its very moment, which the passenger still catches.
-    by_then = same_time.orderBy("actual", "leaving").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        timeline.withColumns({"gone": F.sum("leaving").over(by_then), "offered": F.sum("leaving").over(same_time)})
-        .withColumn("weight", F.expr("IF(scope = '', arriving, -arriving)"))
-        .groupBy("stop")
-        .agg(F.expr("sum(weight * offered) AS n_transfers"), F.expr("sum(weight * gone) AS n_missed"))
-        .where("n_transfers > 0")
-        .withColumn("missed_share", F.expr("n_missed / n_transfers"))
-    )
-
-
-def _movements(connections: DataFrame, end: str) -> DataFrame:
-    """Arrivals or departures counted by stop, ``planned`` and ``actual`` time, in microseconds.
-
-    Each is counted in the empty ``scope`` of all routes and again in its own route's, so that the changes
-    within a route can be subtracted.
-    """
-    return (
-        connections.withColumn("planned", epoch_micros(f"{end}time"))
-        .selectExpr(
-            f"{end}stop AS stop",
-            "explode(array('', concat('route ', route))) AS scope",
-            "planned",
-            f"planned + {end}delay * {MICROS_PER_SECOND} AS actual",
-        )
-        .groupBy("stop", "scope", "planned", "actual")
-        .agg(F.count("*").alias("n"))
-    )

@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railcast.analytics.feeds import fetch_plan, lookback_period
+from railcast.analytics.feeds import download_requests, fetch_plan, lookback_period
 from railcast.ml.classifier import Classifier
 from railcast.ml.delay import score_new_connections
 from railcast.ml.occupancy import distance_experiment
@@ -18,6 +18,7 @@ from railcast.ml.split import mark_training_rows
 from railcast.ml.training import fit_and_evaluate, stored_examples
 from railcast.plans.catalog import jobs
 from railcast.session import build_session
+from railcast.sources.download import download
 from railcast.sources.landing import Landing
 from railcast.sources.records import Prefixes
 from railcast.storage.table import Table
@@ -34,19 +35,29 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 ROWS_SHOWN = 100
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 def _prefix(text: str) -> tuple[str, str]:
-    kind, separator, uri = text.partition("=")
+    kind, uri = _assignment(text)
     kinds = [field.name for field in fields(Prefixes)]
-    if not separator or kind not in kinds:
+    if kind not in kinds:
         raise argparse.ArgumentTypeError(f"expected KIND=URI, where KIND is one of {', '.join(kinds)}")
     return kind, uri
 
 
+_REPEATABLE = {"action": "append", "default": []}
 _OPTIONS = {
     "job": {"choices": sorted(jobs()), "metavar": "JOB", "help": "one of: %(choices)s"},
     "--data": {"required": True, "help": "folder of a data set's Parquet tables"},
     "--landing": {"required": True, "help": "folder where the raw files land"},
-    "--prefix": {"type": _prefix, "action": "append", "default": [], "help": "a feed's URI prefix, as KIND=URI"},
+    "--prefix": {**_REPEATABLE, "type": _prefix, "help": "a prefix of the feeds' identifiers, as KIND=URI"},
+    "--feed": {**_REPEATABLE, "type": _assignment, "help": "NAME=URL, to which each slot's time is appended"},
+    "--file": {**_REPEATABLE, "type": _assignment, "help": "PATH=URL of a station list or feedback log"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
     "--model": {"required": True, "help": "folder of the saved model"},
     "--predictions": {"required": True, "help": "folder of the table of predictions"},
@@ -56,7 +67,7 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on invalid input instead of quarantining it"},
     "--start": {"type": datetime.fromisoformat, "help": "start of the period; a month before its end by default"},
     "--end": {"type": datetime.fromisoformat, "help": "end of the period; now by default"},
-    "--force": {"action": "store_true", "help": "list the pages that have already landed too"},
+    "--force": {"action": "store_true", "help": "include the files that have already landed"},
     "--output": {"help": f"new folder for the result as Parquet; otherwise {ROWS_SHOWN} rows are shown"},
 }
 _FILES_INTO_WAREHOUSE = ("--landing", "--prefix", "--warehouse")
@@ -88,6 +99,14 @@ def plan_fetch(spark: SparkSession, args: Namespace) -> DataFrame:
     return fetch_plan(pages, start, end, args.force)
 
 
+def fetch(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Download the pages and files that have not landed yet, and list the requests that failed."""
+    landing, period = Landing(spark, args.landing), lookback_period(datetime.now(), args.start, args.end)
+    landing.folder.create()
+    requests = download_requests(landing.files(), dict(args.feed), dict(args.file), period, args.force)
+    return download(requests, landing).where("error IS NOT NULL")
+
+
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recover the connections of pages that landed behind the high-water mark."""
     return maintenance.backfill_late_pages(_landing(spark, args), Warehouse(spark, args.warehouse))
@@ -117,8 +136,9 @@ def deduplicate(spark: SparkSession, args: Namespace) -> None:
 
 def status(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show each table's size and the high-water mark."""
-    tables = Warehouse(spark, args.warehouse).tables()
-    return table_status({name: table.read() for name, table in tables.items() if name == "connection" or table.exists()})
+    warehouse = Warehouse(spark, args.warehouse)
+    stored = {name: table.read() for name, table in warehouse.tables().items() if table.exists()}
+    return table_status(stored | {"connection": warehouse.connections()})
 
 
 def train_delay(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -155,6 +175,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     follow: (*_FILES_INTO_WAREHOUSE, "--checkpoint", "--every"),
     check: ("--landing", "--prefix", "--output"),
     plan_fetch: ("--landing", "--start", "--end", "--force", "--output"),
+    fetch: ("--landing", "--feed", "--file", "--start", "--end", "--force", "--output"),
     backfill: (*_FILES_INTO_WAREHOUSE, "--output"),
     upsert: (*_FILES_INTO_WAREHOUSE, "--output"),
     merge_stations: (*_FILES_INTO_WAREHOUSE, "--output"),

@@ -4,7 +4,7 @@ Timetables state wall-clock times. ``date_format``, ``date_trunc`` and ``unix_ti
 session's time zone and move times that fall into a daylight-saving gap, so nothing here uses them.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ MORNING_COMMUTE = (7, 10)
 EVENING_COMMUTE = (16, 19)
 
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -24,6 +23,11 @@ def wall_clock(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def in_micros(duration: timedelta) -> int:
+    """A duration in the unit of :func:`epoch_micros`."""
+    return duration // timedelta(microseconds=1)
+
+
 def epoch_micros(time: str) -> Column:
     """Microseconds on the wall clock since the start of 1970."""
     return F.expr(f"CAST(CAST({time} - {_EPOCH} AS DECIMAL(18, 6)) * {MICROS_PER_SECOND} AS BIGINT)")

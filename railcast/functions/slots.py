@@ -33,6 +33,11 @@ def page_name(slot: str) -> Column:
     return F.concat(F.translate(_minute_text(slot), ":", "-"), F.lit(".json"))
 
 
+def page_path(feed: str, name: str) -> Column:
+    """Where a feed's page of that file name lands."""
+    return F.expr(f"concat({feed}, '/connections/', {name})")
+
+
 def request_key(slot: str) -> Column:
     """The slot as a feed expects it in the URL of a page request."""
     return F.url_encode(_minute_text(slot))

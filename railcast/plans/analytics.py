@@ -1,5 +1,7 @@
 """Reports on feed health, data quality, punctuality, crowding and the network."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railcast.analytics import (
@@ -13,6 +15,7 @@ from railcast.analytics import (
     rides,
     service,
     sketches,
+    transfers,
 )
 from railcast.features.events import connection_events
 from railcast.operators.rows import use_all_cores
@@ -21,14 +24,16 @@ from railcast.sources import records
 from railcast.sources.dataset import Dataset
 
 
-def fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pages that each feed still has to fetch for the month before the last file landed."""
-    return feeds.fetch_plan(Dataset(spark, data_dir).pages)
+def fetch_plan(
+    spark: SparkSession, data_dir: str, start: datetime | None = None, end: datetime | None = None, force: bool = False
+) -> DataFrame:
+    """List the pages that each feed still has to fetch, by default for the month before the last file landed."""
+    return feeds.fetch_plan(Dataset(spark, data_dir).pages, start, end, force)
 
 
 def slot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every page of that month, fetched or not: the plan of a forced fetch."""
-    return feeds.fetch_plan(Dataset(spark, data_dir).pages, force=True)
+    return fetch_plan(spark, data_dir, force=True)
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +114,7 @@ def station_headways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per stop the planned changes that delays break."""
-    return service.missed_transfers(Dataset(spark, data_dir).connections)
+    return transfers.missed_transfers(Dataset(spark, data_dir).connections)
 
 
 def report_consensus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,5 +16,5 @@ def jobs() -> dict[str, Job]:
         name: function
         for module in (loading, exchange, features, learning, analytics, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

@@ -11,7 +11,7 @@ from railcast.ml import delay, encoding, evaluation, occupancy, selection, split
 from railcast.ml.classifier import Classifier
 from railcast.ml.importance import permutation_importance
 from railcast.ml.imputation import learn_fill_values
-from railcast.ml.specs import CATEGORICAL_INPUTS, DELAY_MODEL, OCCUPANCY_MODEL
+from railcast.ml.specs import CATEGORICAL_INPUTS, DEFAULT_SEED, DELAY_MODEL, OCCUPANCY_MODEL
 from railcast.ml.training import fit_and_evaluate, report_evaluation, stored_examples
 from railcast.plans.features import delay_features, hop_matrix, occupancy_features
 from railcast.plans.workspace import Workspace
@@ -36,9 +36,11 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("id", "useragent", *[f"{column}_code" for column in CATEGORICAL_INPUTS])
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark 70% of the crowding feature rows for training."""
-    marked = split.mark_training_rows(occupancy_features(spark, data_dir))
+def train_test_split(
+    spark: SparkSession, data_dir: str, share: float = split.TRAIN_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Divide the crowding feature rows at random into a training set, marked ``is_train``, and a held-out set."""
+    marked = split.mark_training_rows(occupancy_features(spark, data_dir), share, seed)
     return marked.select("id", "useragent", "occupancy", "is_train")
 
 

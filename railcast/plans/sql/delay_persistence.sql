@@ -1,6 +1,7 @@
 -- uses: numbered_connections, delay_classes
 WITH classed AS (
-    SELECT route, departuredate, number, delay_category FROM numbered_connections JOIN delay_classes USING (departuredelay)
+    SELECT route, departuredate, number, delay_category
+    FROM numbered_connections JOIN delay_classes USING (departuredelay)
 )
 SELECT *, n / sum(n) OVER (PARTITION BY stops_ahead, from_class) AS share
 FROM (

@@ -7,6 +7,7 @@ SELECT id, agent AS useragent,
     (dense_rank() OVER (ORDER BY traintype) - 1)::INT AS traintype_code
 FROM (
     SELECT id, useragent AS agent,
-        coalesce(nullif(COLUMNS(['useragent', 'route', 'departurename', 'arrivalname', 'traintype']), 'None'), 'UNKNOWN')
+        coalesce(nullif(COLUMNS(['useragent', 'route', 'departurename', 'arrivalname', 'traintype']), 'None'),
+            'UNKNOWN')
     FROM occupancy_features
 ) AS known

@@ -6,6 +6,7 @@ FROM (
     JOIN rail_connections AS onward
         ON onward.departurestop = feeder.arrivalstop AND onward.departuretime::DATE = change_day
         AND onward.route <> feeder.route
-        AND onward.departuretime BETWEEN feeder.arrivaltime + INTERVAL 3 MINUTE AND feeder.arrivaltime + INTERVAL 15 MINUTE
+        AND onward.departuretime
+            BETWEEN feeder.arrivaltime + INTERVAL 3 MINUTE AND feeder.arrivaltime + INTERVAL 15 MINUTE
 )
 GROUP BY stop

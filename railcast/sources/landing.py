@@ -7,9 +7,7 @@
 The ``FEED`` and ``REGION`` levels are optional. Names may be percent-escaped.
 """
 
-from __future__ import annotations
-
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 import pyarrow as pa
@@ -45,8 +43,9 @@ _TASKS_PER_SHUFFLE_PARTITION = 2
 class Landing:
     """Reads a landing folder as checked rows, in the form that :mod:`railcast.sources.records` describes.
 
-    Files are read as text and parsed against declared schemas. Spark's JSON source would skip blank lines and
-    accept trailing garbage without a trace, and the quarantine has to account for both.
+    Each multi-line document and each log line is read whole and parsed as JSON against its declared schema.
+    Spark's JSON source would skip blank lines and accept trailing garbage without a trace, and the quarantine
+    has to account for both.
     """
 
     def __init__(self, spark: SparkSession, path: str, prefixes: Prefixes = DEFAULT_PREFIXES):
@@ -64,8 +63,10 @@ class Landing:
 
     def stations(self) -> DataFrame:
         """The entries of all station lists."""
-        files = self.spark.read.load(self.folder.glob("{stations,*/stations}"), **_DOCUMENTS)
-        return records.check_station_documents(self._texts(files, "document_path", "document_json"), self.prefixes)
+        folders = self.folder.glob("{stations,*/stations}")
+        documents = self._texts(self.spark.read.load(folders, **_DOCUMENTS), "document_path", "document_json")
+        empty = self._empty_files([folder.removeprefix(f"{self.path}/") for folder in folders])
+        return records.check_station_documents(documents.union(empty), self.prefixes)
 
     def reports(self) -> DataFrame:
         """The lines of the feedback log."""
@@ -87,26 +88,28 @@ class Landing:
         lines = self._stream(f"{self.path}/{LOG_FOLDER}", files_per_batch, _LINES)
         return records.check_log_lines(self._texts(lines, "log_path", "line_json"), self.prefixes)
 
-    def files(self) -> DataFrame:
-        """The ``page_path`` and ``size`` of every file. Tasks list the feeds' folders in parallel."""
+    def files(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The ``page_path`` and ``size`` of every file, or of those in ``folders``. Tasks list them in parallel."""
         filesystem, root = self.folder.for_tasks()
-        top_level = [info.path for info in filesystem.get_file_info(arrow_fs.FileSelector(root))]
+        if folders is None:
+            folders = [info.base_name for info in filesystem.get_file_info(arrow_fs.FileSelector(root))]
 
         def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for top in filesystem.get_file_info(batch["path"].to_pylist()):
-                    below = arrow_fs.FileSelector(top.path, recursive=True)
-                    files = [top] if top.is_file else [info for info in filesystem.get_file_info(below) if info.is_file]
-                    names = pa.array([info.path[len(root) + 1 :] for info in files], pa.string())
-                    yield pa.record_batch({"name": names, "size": pa.array([info.size for info in files], pa.int64())})
-
-        paths = self.spark.createDataFrame(pa.table({"path": pa.array(top_level, pa.string())}))
-        listed = paths.mapInArrow(list_files, "name string, size bigint")
+            for name in (name for batch in batches for name in batch["name"].to_pylist()):
+                top = filesystem.get_file_info(f"{root}/{name}")
+                below = arrow_fs.FileSelector(top.path, recursive=True)
+                files = [top] if top.is_file else [info for info in filesystem.get_file_info(below) if info.is_file]
+                names = pa.array([info.path.removeprefix(f"{root}/") for info in files], pa.string())
+                yield pa.record_batch({"name": names, "size": pa.array([info.size for info in files], pa.int64())})
+
+        tops = self.spark.createDataFrame(pa.table({"name": pa.array(folders, pa.string())}))
+        listed = tops.mapInArrow(list_files, "name string, size bigint")
         return listed.select(_unescape(F.col("name")).alias("page_path"), "size")
 
-    def _empty_files(self) -> DataFrame:
-        """Spark's file sources pass over files of length 0, so these come from a listing."""
-        return self.files().where("size = 0").selectExpr("page_path", "'' AS page_json")
+    def _empty_files(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """Spark's file sources pass over documents of length 0, so these come from a listing."""
+        empty = self.files(folders).where("size = 0 AND page_path LIKE '%.json'")
+        return empty.selectExpr("page_path", "'' AS page_json")
 
     def _stream(self, path: str, files_per_batch: int, scan: dict) -> DataFrame:
         return self.spark.readStream.load(path, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, **scan)

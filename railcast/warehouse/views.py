@@ -19,7 +19,7 @@ def publish_view(name: str, query: DataFrame, source: str) -> None:
 
 def views_on(spark: SparkSession, source: str) -> list[str]:
     """The names of the session's views that read the tables at ``source``."""
-    return [name for name, location in _sources.get(spark, {}).items() if location == source]
+    return [name for name, location in _sources.get(spark, {}).copy().items() if location == source]
 
 
 def read_view(spark: SparkSession, name: str) -> DataFrame:

@@ -10,6 +10,9 @@ from tests.awkward import awkward_tables
 from tests.railway import write_dataset
 from tests.running import lowered_limits
 
+# On tiny tables the optimizing compiler costs more than it wins, and Hadoop starts a process per file it writes.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +22,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # On tiny tables the JVM's optimizing compiler costs more time than it wins.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.ui.showConsoleProgress": "false",

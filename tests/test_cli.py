@@ -1,5 +1,7 @@
 """A data team's week, from the command line."""
 
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
@@ -49,6 +51,22 @@ def test_load_train_and_score_new_departures(spark, tmp_path, output_of):
     assert output_of("status", warehouse)["high_water_mark"].max() == at("08:20")
 
 
+def test_fetch_downloads_what_is_missing_and_lists_what_failed(tmp_path, output_of):
+    # Local files stand in for the feed. It has no page for 08:20.
+    remote = Path(land(tmp_path / "remote", {"2024-10-07T08:00": "a", "2024-10-07T08:10": "b", "list": "c"})).as_uri()
+    landing = Path(land(tmp_path / "landing", {page_path(at("08:00")): "landed before"}))
+    arguments = [f"--landing={landing}", f"--feed=north={remote}/", f"--file=stations/stations.json={remote}/list"]
+    arguments += ["--start=2024-10-07T08:00", "--end=2024-10-07T08:30"]
+
+    def texts() -> list[str]:
+        return [file.read_text() for file in sorted(landing.rglob("*")) if file.is_file()]
+
+    assert list(output_of("fetch", *arguments)["path"]) == [page_path(at("08:20"))]
+    assert texts() == ["landed before", "b", "c"]
+    main(["fetch", *arguments, "--force"])
+    assert texts() == ["a", "b", "c"]
+
+
 def test_a_ready_made_job_is_shown(small_dir, capsys):
     main(["run", "warehouse_status", "--data", small_dir])
     assert "rail_connections" in capsys.readouterr().out

@@ -129,5 +129,6 @@ def test_a_hot_boarding_is_split_in_both_feature_joins(spark, small_dir, eager_s
     boarding = {"stationfrom": hot.departurestop, "vehicle": hot.route, "traveldate": hot.departuredate}
     crowd = data.reports.withColumns({name: F.lit(value) for name, value in boarding.items()})
     crowd = crowd.withColumn("useragent", F.expr("explode(transform(sequence(1, 20), n -> md5(n || querytime)))"))
-    plan = final_plan(tables.occupancy_features(data.connections, data.stations, data.reports.union(crowd).repartition(8)))
+    reports = data.reports.union(crowd).repartition(8)
+    plan = final_plan(tables.occupancy_features(data.connections, data.stations, reports))
     assert plan.count("skew=true") >= 2

@@ -65,9 +65,10 @@ def test_only_a_real_time_names_a_page(check):
 
 
 def test_times_keep_their_written_clock(check):
-    written = dict.fromkeys([f"2024-10-07T08:00:00{end}" for end in ("", "Z", ".000Z", "+05:30", "-01:00")], at("08:00"))
+    written = {f"2024-10-07T08:00:00{end}": at("08:00") for end in ("", "Z", ".000Z", "+05:30", "-01:00")}
     malformed = ["", "2024-10-07", "2024-10-07 08:00:00", "2024-10-07T08:00", "2024-10-07T08:00:60"]
-    check(parsing.parse_time("x"), written | dict.fromkeys([*malformed, "2024-10-07T08:00:00\n", "0000-01-01T00:00:00"]))
+    malformed += ["2024-10-07T08:00:00\n", "0000-01-01T00:00:00"]
+    check(parsing.parse_time("x"), written | dict.fromkeys(malformed))
 
 
 def test_numbers_follow_json(check):

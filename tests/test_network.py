@@ -98,4 +98,5 @@ def test_a_later_express_beats_an_earlier_stopping_train(spark):
         connection("C", "E", at("23:50"), arrivaltime=at("00:10", 1)),
     ]
     arrivals = network.earliest_arrivals(connections_frame(spark, timetable), origin="A")
-    assert rows_of(arrivals, "stop", "earliest_arrival") == [("B", at("07:30")), ("C", at("07:30")), ("E", at("00:10", 1))]
+    expected = [("B", at("07:30")), ("C", at("07:30")), ("E", at("00:10", 1))]
+    assert rows_of(arrivals, "stop", "earliest_arrival") == expected
