@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from railcast.features.runs import HAS_TRIP, order_runs, run_stops
 from railcast.operators.joins import splittable_join
 from railcast.operators.rows import repeat_rows
-from railcast.schemas import BOARDING, BOARDING_AS_CALL, CALL, CALL_AS_BOARDING, HOP, RUN
+from railcast.schemas import BOARDING, BOARDING_AS_CALL, CALL, CALL_AS_BOARDING, RUN
 from railcast.storage.scratch import materialize
 
 
@@ -45,19 +45,34 @@ def hop_distances(connections: DataFrame, reports: DataFrame) -> DataFrame:
     rows, and the terminus gives none. Repeating a report changes nothing.
     """
     runs = order_runs(connections)
-    seed = F.expr("IF(is_seed, named_struct('stationfrom', departurestop, 'origin', position), NULL)")
-    stops = run_stops(connections, reports, runs).withColumn(
-        "seeds", F.collect_list(seed).over(Window.partitionBy(RUN))
-    )
+    stops = _with_seeds(run_stops(connections, reports, runs))
     if runs.is_split:
-        targets = repeat_rows(stops, "calls")
-    else:
-        targets = stops.selectExpr("*", "explode(sequence(1, calls)) AS copy")
-    return targets.selectExpr(
-        "inline(seeds)", "departurestop AS stationto", "route AS vehicle", "departuredate AS traveldate", "position"
-    ).selectExpr(*HOP.names[:-1], "CAST(position - origin AS INT) AS distance")
+        return _hops_to(repeat_rows(stops, "calls"))
+    return _hops_to(stops.selectExpr("*", "explode(sequence(1, calls))"))
+
+
+def counted_hops(connections: DataFrame, reports: DataFrame) -> DataFrame:
+    """The distinct rows of :func:`hop_distances`, each with its number of ``calls`` in place of the repeats."""
+    return _hops_to(_with_seeds(run_stops(connections, reports)), "calls")
 
 
 def runs_of(rows: DataFrame) -> DataFrame:
     """The distinct ``(vehicle, traveldate)`` of connections or reports."""
     return rows.withColumnsRenamed(CALL_AS_BOARDING).select("vehicle", "traveldate").distinct()
+
+
+def _with_seeds(stops: DataFrame) -> DataFrame:
+    """Give each stop the list of its run's boardings, which has at most one per stop."""
+    seed = F.expr("IF(is_seed, named_struct('stationfrom', departurestop, 'origin', position), NULL)")
+    return stops.withColumn("seeds", F.collect_list(seed).over(Window.partitionBy(RUN)))
+
+
+def _hops_to(stops: DataFrame, *keeping: str) -> DataFrame:
+    return stops.selectExpr("*", "inline(seeds)").selectExpr(
+        "stationfrom",
+        "departurestop AS stationto",
+        "route AS vehicle",
+        "departuredate AS traveldate",
+        "CAST(position - origin AS INT) AS distance",
+        *keeping,
+    )

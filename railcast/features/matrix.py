@@ -23,9 +23,14 @@ MAX_WIDE_COLUMNS = 5_000
 
 
 def hop_cells(hops: DataFrame, stations: DataFrame) -> DataFrame:
-    """The filled cells: each boarding's ``mean_distance`` to each ``stationname``. Namesakes share a cell."""
+    """The filled cells: each boarding's ``mean_distance`` to each ``stationname``. Namesakes share a cell.
+
+    ``hops`` is a hop table, or its distinct rows with their ``calls``.
+    """
+    calls = "calls" if "calls" in hops.columns else "1"
     named = hops.join(stations.selectExpr("id AS stationto", "stationname"), "stationto")
-    return named.groupBy(*BOARDING, "stationname").agg(F.avg("distance").alias("mean_distance"))
+    mean = F.expr(f"sum(CAST(distance AS DOUBLE) * {calls}) / sum({calls}) AS mean_distance")
+    return named.groupBy(*BOARDING, "stationname").agg(mean)
 
 
 def matrix_rows(cells: DataFrame, column: str) -> DataFrame:

@@ -57,11 +57,11 @@ def _with_whole_run(stops: DataFrame, traffic: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(RUN).orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_run = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     weight = F.expr("sum(calls * CAST(freq AS DOUBLE))")
-    mean_position = F.expr("sum(calls * CAST(position AS DOUBLE))").over(whole_run) / F.sum("calls").over(whole_run)
+    positions, hops = F.expr("sum(calls * CAST(position AS DOUBLE))").over(whole_run), F.sum("calls").over(whole_run)
     return listed.withColumns(
         {
             "absolute_freqs": weight.over(whole_run) - weight.over(so_far),
-            "distance": mean_position - F.col("position"),
+            "distance": (positions - hops * F.expr("CAST(position AS DOUBLE)")) / hops,
             "run": F.expr("collect_list(struct(position, calls * CAST(freq AS DOUBLE) AS weight))").over(whole_run),
         }
     )

@@ -129,7 +129,7 @@ def attach_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hop_matrix(data: Dataset) -> HopMatrix:
     """The hop matrix of a data set."""
-    return HopMatrix.build(hops.hop_distances(data.connections, data.reports), data.stations)
+    return HopMatrix.build(hops.counted_hops(data.connections, data.reports), data.stations)
 
 
 def _boarding_profiles(data: Dataset, station_traffic: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railcast.features.hops import hop_distances
+from railcast.features.hops import counted_hops
 from railcast.features.matrix import attach_cells, hop_cells, widen
 from railcast.features.tables import departure_features
 from railcast.ml import delay, encoding, evaluation, occupancy, selection, split, tuning
@@ -64,7 +64,7 @@ def delay_select_k_best(spark: SparkSession, data_dir: str) -> DataFrame:
 def occupancy_select_k_best(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the crowding model's numeric, indicator and station inputs and mark the best 200."""
     data, spec = Dataset(spark, data_dir), replace(OCCUPANCY_MODEL, uses_cells=True)
-    cells = hop_cells(hop_distances(data.connections, data.reports), data.stations)
+    cells = hop_cells(counted_hops(data.connections, data.reports), data.stations)
     examples = stored_examples(attach_cells(occupancy_features(spark, data_dir), cells), spec)
     return selection.mark_selected(selection.score_inputs(examples, spec), spec).drop("fill_value")
 
@@ -88,7 +88,7 @@ def occupancy_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def occupancy_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the crowding model without and with the per-station hop counts."""
     data = Dataset(spark, data_dir)
-    hops = hop_distances(data.connections, data.reports)
+    hops = counted_hops(data.connections, data.reports)
     return occupancy.distance_experiment(occupancy_features(spark, data_dir), hops, data.stations)
 
 

@@ -9,7 +9,7 @@ from railcast.features import tables as features
 from railcast.features.events import connection_events
 from railcast.features.profiles import stored_profiles
 from railcast.features.traffic import total_traffic
-from railcast.schemas import CONNECTION, REPORT
+from railcast.schemas import CONNECTION, HOP, REPORT
 from railcast.storage.table import Table
 from railcast.storage.versions import Versions
 from railcast.warehouse import views
@@ -54,7 +54,7 @@ class Warehouse:
 
     def hops(self) -> DataFrame:
         """The stored hops."""
-        return self.distance.read()
+        return self.distance.read().selectExpr(*HOP.names)
 
     def connection_events(self) -> DataFrame:
         """The dashboard rows of the stored connections."""
