@@ -11,12 +11,14 @@ from railcast.functions.clock import MORNING_COMMUTE, calendar_day, epoch_micros
 from railcast.operators.joins import fits_broadcast
 from railcast.operators.ordered import number_rows
 from railcast.operators.relaxation import UNREACHED, settle
-from railcast.operators.rows import shuffle_width
+from railcast.operators.rows import task_count
 from railcast.storage.scratch import cached, materialize, materialize_and_measure
 
 # PageRank takes several links in one stride, as long as making the strides takes at most this many rows per link.
 MAX_CHAINED_MOVES_PER_LINK = 2_000
 
+MIN_MOVES_PER_TASK = 25_000
+
 # Joins that are planned as one query before the result is stored and the lineage cut.
 JOINS_PER_QUERY = 7
 
@@ -39,7 +41,7 @@ def station_importance(connections: DataFrame, damping: float = DAMPING, toleran
     steps = math.ceil(math.log(tolerance * (1 - damping) / max(counted["n"], 1), damping))
     moves, stride_length = _lengthen_moves(rides.union(stops.selectExpr("NULL", "source", "1D")), steps)
     visits = stops.selectExpr("source", "1D AS visits")
-    with cached(moves.repartition("stop")) as by_stop:
+    with cached(moves) as by_stop:
         for strides_left in reversed(range(math.ceil(steps / stride_length))):
             known = F.broadcast(visits) if fits_broadcast(counted["n"]) else visits
             inflow = by_stop.join(known, "source", "left").groupBy(F.expr("stop AS source"))
@@ -104,16 +106,20 @@ def earliest_arrivals(
 
 
 def _lengthen_moves(moves: DataFrame, steps: int) -> tuple[DataFrame, int]:
-    """Chain the moves with themselves, which halves the strides to take, for as long as they stay sparse."""
-    moves, counted = materialize_and_measure(moves, n="count(*)")
-    length = 1
+    """Chain the moves with themselves, which halves the strides to take, for as long as they stay sparse.
+
+    Returns them partitioned by the stop that they lead to, and the number of links that they now span.
+    """
+    moves, size = materialize_and_measure(moves, n="count(*)")
+    most_chains, length = MAX_CHAINED_MOVES_PER_LINK * size["n"], 1
     while (2 * length) ** 2 < steps:
         degrees = moves.selectExpr("stack(2, stop, 1, source, 0) AS (via, enters)").groupBy("via")
         chains = degrees.agg(F.expr("sum(enters) * sum(1 - enters) AS n")).agg(F.sum("n")).first()[0]
-        if not chains or chains > MAX_CHAINED_MOVES_PER_LINK * counted["n"]:
+        if not chains or chains > most_chains:
             break
-        onward = moves.selectExpr("source AS via", "stop", "chance AS next").repartition(shuffle_width(moves), "stop")
+        onward = moves.repartition(task_count(moves, chains, MIN_MOVES_PER_TASK), "stop").toDF("via", "stop", "next")
         chained = onward.join(moves.withColumnRenamed("stop", "via"), "via")
         longer = chained.selectExpr("source", "stop", "chance * next AS chance").union(moves.where("source IS NULL"))
-        moves, length = materialize(longer.groupBy("source", "stop").agg(F.sum("chance").alias("chance"))), 2 * length
-    return moves, length
+        merged = longer.groupBy("source", "stop").agg(F.sum("chance").alias("chance"))
+        (moves, size), length = materialize_and_measure(merged, n="count(*)"), 2 * length
+    return moves.repartition(task_count(moves, size["n"], MIN_MOVES_PER_TASK), "stop"), length

@@ -26,6 +26,7 @@ from railcast.streaming.pages import insert_if_absent, quarantine_empty_pages
 from railcast.streaming.runner import FILES_PER_BATCH, Schedule, run_to_end
 from railcast.warehouse import maintenance
 from railcast.warehouse.catalog import Warehouse
+from railcast.warehouse.exchange import send_tables
 from railcast.warehouse.load import load_warehouse
 from railcast.warehouse.quarantine import count_violations
 from railcast.warehouse.status import table_status
@@ -59,6 +60,7 @@ _OPTIONS = {
     "--feed": {**_REPEATABLE, "type": _assignment, "help": "NAME=URL, to which each slot's time is appended"},
     "--file": {**_REPEATABLE, "type": _assignment, "help": "PATH=URL of a station list or feedback log"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
+    "--url": {"required": True, "help": "JDBC URL of the database"},
     "--model": {"required": True, "help": "folder of the saved model"},
     "--predictions": {"required": True, "help": "folder of the table of predictions"},
     "--checkpoint": {"required": True, "help": "folder where the stream remembers its progress"},
@@ -141,6 +143,12 @@ def status(spark: SparkSession, args: Namespace) -> DataFrame:
     return table_status(stored | {"connection": warehouse.connections()})
 
 
+def send(spark: SparkSession, args: Namespace) -> None:
+    """Append the stored rows that an external SQL database lacks."""
+    warehouse = Warehouse(spark, args.warehouse)
+    send_tables(Database(spark, args.url), warehouse.connections(), warehouse.stations(), warehouse.reports())
+
+
 def train_delay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and save the delay model, and give its confusion matrix."""
     examples = stored_examples(Warehouse(spark, args.warehouse).delay_features(), DELAY_MODEL)
@@ -182,6 +190,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     refresh_hops: _FILES_INTO_WAREHOUSE,
     deduplicate: ("--warehouse",),
     status: ("--warehouse", "--output"),
+    send: ("--warehouse", "--url"),
     train_delay: ("--warehouse", "--model", "--output"),
     score_delay: ("--warehouse", "--model", "--output"),
     score_new: ("--warehouse", "--model", "--predictions"),

@@ -52,19 +52,18 @@ def run_itineraries(connections: DataFrame) -> DataFrame:
     A result row holds a whole run, so an oversized run is sorted in slices that meet only to be concatenated.
     :func:`run_stops` has the same positions in rows of bounded size.
     """
-    in_order = F.sort_array(F.collect_list(F.struct(*RUN_ORDER, "departurestop")))["departurestop"]
-    slices_in_order = F.sort_array(F.collect_list(F.struct(SLICE, "stops")))["stops"]
-    return (
-        order_runs(connections)
-        .with_slice(connections)
-        .groupBy(*RUN, SLICE)
-        .agg(in_order.alias("stops"), F.min("departuretime").alias("first_departure"))
-        .groupBy(RUN)
-        .agg(F.flatten(slices_in_order).alias("stops"), F.min("first_departure").alias("first_departure"))
-        # The long list is searched once per distinct stop. The explode keeps Spark from moving that search
-        # into the loop over all elements.
-        .withColumn("visited", F.array_distinct("stops"))
-        .withColumn("firsts", F.expr("transform(visited, stop -> CAST(array_position(stops, stop) - 1 AS INT))"))
-        .withColumn("position_of", F.explode(F.array(F.map_from_arrays("visited", "firsts"))))
-        .selectExpr(*RUN, "stops", "transform(stops, stop -> position_of[stop]) AS positions", "first_departure")
+    runs = order_runs(connections)
+    in_order = F.sort_array(F.collect_list(F.struct(*RUN_ORDER, "departurestop")))["departurestop"].alias("stops")
+    earliest = F.min("departuretime").alias("departuretime")
+    if runs.is_split:
+        slices = runs.with_slice(connections).groupBy(*RUN, SLICE).agg(in_order, earliest)
+        concatenated = F.flatten(F.sort_array(F.collect_list(F.struct(SLICE, "stops")))["stops"]).alias("stops")
+        itineraries = slices.groupBy(RUN).agg(concatenated, earliest)
+    else:
+        itineraries = connections.groupBy(RUN).agg(in_order, earliest)
+    # The long list is searched once per distinct stop. The explode keeps Spark from moving that search into the
+    # loop over all elements.
+    first_calls = "transform(array_distinct(stops), stop -> (stop, CAST(array_position(stops, stop) - 1 AS INT)))"
+    return itineraries.selectExpr("*", f"explode(array(map_from_entries({first_calls}))) AS position_of").selectExpr(
+        *RUN, "stops", "transform(stops, stop -> position_of[stop]) AS positions", "departuretime AS first_departure"
     )

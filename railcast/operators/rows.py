@@ -1,5 +1,6 @@
 """Choosing, repeating and spreading rows."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -9,12 +10,20 @@ from pyspark.sql import functions as F
 # The most copies of one row that a task makes in one go.
 COPIES_PER_CHUNK = 1_000
 
+MAX_CACHED_ROWS_PER_TASK = 500_000
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(rows: DataFrame, n_rows: int, least_per_task: int) -> int:
+    """Tasks for rows that are read over and over: one per core if each has enough to do, more if they must."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(math.ceil(n_rows / least_per_task), cores), math.ceil(n_rows / MAX_CACHED_ROWS_PER_TASK))
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

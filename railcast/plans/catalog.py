@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railcast.plans import analytics, exchange, features, learning, loading, streams
+from railcast.plans import analytics, features, learning, loading, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def jobs() -> dict[str, Job]:
     """Every public function of ``(spark, data_dir)`` in this package."""
     return {
         name: function
-        for module in (loading, exchange, features, learning, analytics, streams)
+        for module in (loading, features, learning, analytics, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

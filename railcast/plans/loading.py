@@ -7,9 +7,10 @@ from railcast.plans.workspace import Workspace
 from railcast.schemas import CONNECTION, SEQUENCED_CONNECTION
 from railcast.session import side_by_side
 from railcast.sources import records
+from railcast.sources.database import Database
 from railcast.sources.dataset import Dataset
 from railcast.storage.scratch import cached
-from railcast.warehouse import load, maintenance, status
+from railcast.warehouse import exchange, load, maintenance, status
 from railcast.warehouse.catalog import Warehouse
 from railcast.warehouse.quarantine import count_violations
 
@@ -127,6 +128,13 @@ def warehouse_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.table_status({name: data.table(name) for name in names})
 
 
+def database_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the configured SQL database the stored rows that it lacks, and describe each station from its copy."""
+    data, database = Dataset(spark, data_dir), Database.configured(spark)
+    exchange.send_tables(database, data.connections, data.stations, data.reports)
+    return exchange.station_overview(database)
+
+
 def _fully_loaded(space: Workspace) -> Warehouse:
     side_by_side(space.spark, space.land_pages, space.land_stations, space.land_reports)
     return load.load_warehouse(space.spark, space.landing.path, space.warehouse.location, wipe=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
@@ -26,8 +27,12 @@ INSERT_ATTEMPTS = 3
 
 _TRANSFER = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 
-# Some databases measure text in UTF-16 units, of which a character may take two.
-_TEXT_TYPE = f"VARCHAR({2 * MAX_TEXT_LENGTH})"
+# The types that SQL names otherwise. Some databases measure text in UTF-16 units, of which a character may take two.
+_SQL_TYPES = {
+    "string": f"VARCHAR({2 * MAX_TEXT_LENGTH + 1})",
+    "double": "DOUBLE PRECISION",
+    "timestamp_ntz": "TIMESTAMP",
+}
 
 
 @dataclass(frozen=True)
@@ -66,25 +71,26 @@ class Database:
 
     def execute(self, sql: str) -> None:
         """Run a statement that returns no rows."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        properties.putAll(dict(self.properties))
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
+        with self._connect() as connection:
             connection.createStatement().execute(sql)
-        finally:
-            connection.close()
 
-    def create_table(self, table: str, like: DataFrame, key: str = "id") -> None:
-        """Create an empty table with the columns of ``like`` and a unique ``key``. It must not exist yet."""
-        texts = ", ".join(f"{name} {_TEXT_TYPE}" for name, kind in like.dtypes if kind == "string")
-        like.limit(0).write.option("createTableColumnTypes", texts).jdbc(self.url, table, properties=self._options())
-        self.execute(f'CREATE UNIQUE INDEX {table}_key ON {table} ("{key}")')
+    def has(self, name: str) -> bool:
+        """Whether there is a table or view of that unquoted name."""
+        with self._connect() as connection:
+            catalog = connection.getMetaData()
+            stored_as = name.upper() if catalog.storesUpperCaseIdentifiers() else name.lower()
+            return catalog.getTables(None, None, stored_as, None).next()
+
+    def ensure_table(self, table: str, like: DataFrame, key: str = "id") -> None:
+        """Create a table with the columns of ``like`` and the primary ``key``, unless it exists."""
+        if not self.has(table):
+            columns = ", ".join(f'"{name}" {_SQL_TYPES.get(kind, kind)}' for name, kind in like.dtypes)
+            self.execute(f'CREATE TABLE {table} ({columns}, PRIMARY KEY ("{key}"))')
 
     def insert_if_absent(self, table: str, rows: DataFrame, key: str = "id", split_by: str | None = None) -> None:
         """Append the rows whose unique ``key`` the table lacks. Stored rows never change.
 
-        Each task inserts in one transaction. If an executor is lost just after its commit, the unique index
+        Each task inserts in one transaction. If an executor is lost just after its commit, the primary key
         stops the repeated task from doubling rows, and the next attempt adds only what is still missing.
         """
         for attempt in range(1, INSERT_ATTEMPTS + 1):
@@ -96,6 +102,12 @@ class Database:
                 if attempt == INSERT_ATTEMPTS:
                     raise
 
+    def _connect(self) -> closing:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+
     def _options(self) -> dict[str, str]:
         return {**_TRANSFER, **self.properties}
 

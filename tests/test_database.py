@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from railcast.sources.database import ROW_KEY, URL_SETTING, Database, with_row_key
+from railcast.sources.database import URL_SETTING, Database
 from railcast.sources.dataset import Dataset
+from railcast.warehouse import exchange
 from tests.comparison import assert_same_rows, rows_of
 from tests.railway import station, stations_frame
 
@@ -14,20 +15,20 @@ def database(spark):
     return Database.configured(spark)
 
 
-@pytest.mark.parametrize(("table", "split_by"), [("rail_connections", "load_seq"), ("crowding_reports", "querytime")])
-def test_rows_sent_twice_come_back_once_and_unchanged(spark, database, awkward_dir, table, split_by):
-    rows = with_row_key(Dataset(spark, awkward_dir).table(table))
-    database.create_table(table, rows, ROW_KEY)
-    for _ in range(2):
-        database.insert_if_absent(table, rows, ROW_KEY, split_by)
-    read_back = database.read(table, split_by)
-    assert read_back.rdd.getNumPartitions() == database.max_connections
-    assert_same_rows(read_back, rows)
+def test_overlapping_sends_come_back_once_and_unchanged(spark, database, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    tables = (data.connections, data.stations, data.reports)
+    exchange.send_tables(database, *[rows.sample(0.5, seed=1) for rows in tables])
+    exchange.send_tables(database, *tables)
+    for table in exchange.SPLIT_COLUMNS:
+        assert_same_rows(exchange.read_table(database, table), data.table(table))
+    assert exchange.read_table(database, "rail_connections").rdd.getNumPartitions() == database.max_connections
+    assert database.read("rail_connections", split_by="load_seq").count() == data.connections.count()
 
 
 def test_stored_rows_stay_and_views_can_be_read(spark, database):
     old, new = stations_frame(spark, [station("A", "Old")]), stations_frame(spark, [station("A"), station("B")])
-    database.create_table("station", old)
+    database.ensure_table("station", old)
     database.execute('CREATE VIEW names AS SELECT "stationname" FROM station')
     database.insert_if_absent("station", old)
     database.insert_if_absent("station", new)
@@ -36,7 +37,7 @@ def test_stored_rows_stay_and_views_can_be_read(spark, database):
 
 def test_a_task_repeated_after_its_commit_doubles_nothing(spark, database, monkeypatch):
     rows, write = stations_frame(spark, [station(stop) for stop in "ABCD"]), DataFrameWriter.jdbc
-    database.create_table("repeated", rows)
+    database.ensure_table("repeated", rows)
 
     def write_one_row_early(writer, *args, **options):
         monkeypatch.undo()
