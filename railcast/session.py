@@ -21,6 +21,8 @@ SETTINGS = {
     # Hub stations and popular trains skew joins; adaptive execution splits their partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Timetable pages are small, and the default would give a task only some thirty of them.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression costs milliseconds apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs repeat many small plans, and streams clone the session. Both should find their code compiled.

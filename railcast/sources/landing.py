@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from railcast.functions.clock import wall_clock
 from railcast.functions.slots import page_slot
-from railcast.operators.rows import shuffle_width
 from railcast.sources import records
 from railcast.sources.records import DEFAULT_PREFIXES, Prefixes
 from railcast.storage.files import Folder
@@ -36,9 +35,6 @@ _LINES = {"format": "text", "schema": "content string", "lineSep": "\n"}
 # By default a file stream ignores files that are a week older than the newest, as a restored backup would be.
 _ANY_AGE = "36500d"
 
-# Spark gives a task some thirty files however small they are, so page scans are merged into fewer tasks.
-_TASKS_PER_SHUFFLE_PARTITION = 2
-
 
 class Landing:
     """Reads a landing folder as checked rows, in the form that :mod:`railcast.sources.records` describes.
@@ -56,7 +52,8 @@ class Landing:
 
     def connections(self, since: datetime | None = None) -> DataFrame:
         """The entries of all pages, or of those whose slot is not before ``since``. Others are not opened."""
-        pages = self._pages(self.spark.read.load(self.path, **_DOCUMENTS)).unionByName(self._empty_files())
+        files = self.spark.read.load(self.path, **_DOCUMENTS)
+        pages = self._texts(files, "page_path", "page_json").unionByName(self._empty_files())
         if since is not None:
             pages = pages.where(page_slot("page_path") >= wall_clock(since))
         return records.check_pages(pages, self.prefixes)
@@ -80,7 +77,8 @@ class Landing:
     def connection_stream(self, files_per_batch: int) -> DataFrame:
         """The entries of pages as they land, oldest file first, with the file's time as ``landed_at``."""
         files = self._stream(self.path, files_per_batch, _DOCUMENTS)
-        return records.check_pages(self._pages(files, "modificationTime AS landed_at"), self.prefixes)
+        pages = self._texts(files, "page_path", "page_json", "modificationTime AS landed_at")
+        return records.check_pages(pages, self.prefixes)
 
     def report_stream(self, files_per_batch: int) -> DataFrame:
         """The lines of log files as they land. A file must be complete when it appears."""
@@ -114,10 +112,6 @@ class Landing:
     def _stream(self, path: str, files_per_batch: int, scan: dict) -> DataFrame:
         return self.spark.readStream.load(path, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, **scan)
 
-    def _pages(self, files: DataFrame, *more: str) -> DataFrame:
-        width = max(shuffle_width(files), self.spark.sparkContext.defaultParallelism)
-        return self._texts(files, "page_path", "page_json", *more).coalesce(_TASKS_PER_SHUFFLE_PARTITION * width)
-
     def _texts(self, files: DataFrame, path: str, text: str, *more: str) -> DataFrame:
         """Name a scan's content ``text``, and its file's path below the landing folder ``path``."""
         absolute = _unescape(F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", ""))

@@ -6,12 +6,15 @@ import pandas as pd
 import pytest
 
 from railcast.cli import main
+from railcast.sources.database import Database
 from railcast.storage.table import Table
 from tests.comparison import rows_of
 from tests.railway import at, document, land, log_line, page, page_path, report, run, station, station_entry
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+FIRST, SECOND, THIRD = run("ABCD", at("08:00"))
+
 
 @pytest.fixture
 def output_of(tmp_path):
@@ -22,33 +25,58 @@ def output_of(tmp_path):
     return run_command
 
 
-def test_load_train_and_score_new_departures(spark, tmp_path, output_of):
-    first, second, third = run("ABCD", at("08:00"))
+@pytest.fixture
+def options(tmp_path):
+    """Command-line options for folders of the test, with two reported connections landed and loaded."""
     files = {
-        page_path(at("08:00")): page(first, second),
+        page_path(at("08:10")): page(FIRST, SECOND),
         "stations/stations.json": document(*[station_entry(station(stop)) for stop in "ABCD"]),
-        "feedback/feedback.ndjson": "\n".join(log_line(report(leg)) for leg in (first, second)),
+        "feedback/monday.ndjson": "\n".join(log_line(report(leg)) for leg in (FIRST, SECOND)),
     }
     land(tmp_path / "landing", files)
-    landing, warehouse, model, predictions, checkpoint = (
-        f"--{name}={tmp_path / name}" for name in ("landing", "warehouse", "model", "predictions", "checkpoint")
-    )
-    assert output_of("check", landing).empty
-    main(["load", landing, warehouse, "--strict"])
-    output_of("train-delay", warehouse, model)
-    assert list(output_of("score-delay", warehouse, model)["predicted"]) == ["no_delay"] * 2
-    main(["score-new", warehouse, model, predictions])
-
-    missing = output_of("plan-fetch", landing, "--start=2024-10-07T08:00", "--end=2024-10-07T08:20")
-    assert list(missing["page_name"]) == ["2024-10-07T08-10.json"]
-    land(tmp_path / "landing", {page_path(at("08:10")): page(third, first | {"departuredelay": 60})})
-    main(["follow", landing, warehouse, checkpoint])
-    assert list(output_of("upsert", landing, warehouse)["outcome"]) == ["updated"]
-    for _ in range(2):
-        main(["score-new", warehouse, model, predictions])
+
+    def named(*names: str) -> list[str]:
+        return [f"--{name}={tmp_path / name}" for name in names]
+
+    main(["load", *named("landing", "warehouse"), "--strict"])
+    return named
+
+
+def test_train_then_score_departures_as_they_are_loaded(spark, tmp_path, options, output_of):
+    output_of("train-delay", *options("warehouse", "model"))
+    assert list(output_of("score-delay", *options("warehouse", "model"))["predicted"]) == ["no_delay"] * 2
+    assert len(output_of("crowding-experiment", *options("warehouse"))) == 2
+    main(["score-new", *options("warehouse", "model", "predictions")])
+
+    land(tmp_path / "landing", {page_path(at("08:20")): page(THIRD, FIRST | {"departuredelay": 60})})
+    main(["follow", *options("landing", "warehouse", "checkpoint")])
+    assert list(output_of("upsert", *options("landing", "warehouse"))["outcome"]) == ["updated"]
+    main(["score-new", *options("warehouse", "model", "predictions")])
     scored = Table(spark, str(tmp_path / "predictions")).read()
-    assert rows_of(scored, "id", "predicted") == [(leg["id"], "no_delay") for leg in (first, second, third)]
-    assert output_of("status", warehouse)["high_water_mark"].max() == at("08:20")
+    assert rows_of(scored, "id", "predicted") == [(leg["id"], "no_delay") for leg in (FIRST, SECOND, THIRD)]
+
+
+def test_maintain_the_warehouse_and_send_it_on(spark, tmp_path, options, output_of):
+    missing = output_of("plan-fetch", *options("landing"), "--start=2024-10-07T08:00", "--end=2024-10-07T08:20")
+    assert list(missing["page_name"]) == ["2024-10-07T08-00.json"]
+    late = {
+        page_path(at("08:00")): page(THIRD, THIRD | {"id": "coupled"}),
+        "stations/stations.json": document(station_entry(station("A", "Renamed"))),
+        "south/stations/stations.json": "",
+        "feedback/tuesday.ndjson": log_line(report(THIRD)),
+    }
+    land(tmp_path / "landing", late)
+    assert output_of("check", *options("landing")).values.tolist() == [["station", "*", "unreadable", 1]]
+    assert len(output_of("backfill", *options("landing", "warehouse"))) == 2
+    assert sorted(output_of("merge-stations", *options("landing", "warehouse"))["outcome"])[2:] == ["absent", "changed"]
+    main(["deduplicate", *options("warehouse")])
+    main(["refresh-hops", *options("landing", "warehouse")])
+    sizes = output_of("status", *options("warehouse")).set_index("table_name")["n_rows"]
+    assert sizes.to_dict() == {"connection": 3, "station": 4, "occupancy": 3, "distance": 9}
+
+    database = Database.configured(spark)
+    main(["send", *options("warehouse"), f"--url={database.url}"])
+    assert database.read("rail_connections").count() == 3
 
 
 def test_fetch_downloads_what_is_missing_and_lists_what_failed(tmp_path, output_of):
