@@ -1,6 +1,5 @@
-"""The stops as a graph. Each job first reduces the connections to distinct links, then iterates on those."""
+"""Where one can get to on each day. The connections are first reduced to the day's distinct links or rides."""
 
-import math
 from datetime import timedelta
 
 import numpy as np
@@ -8,48 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railcast.functions.clock import MORNING_COMMUTE, calendar_day, epoch_micros, from_epoch_micros
-from railcast.operators.joins import fits_broadcast
 from railcast.operators.ordered import number_rows
 from railcast.operators.relaxation import UNREACHED, settle
-from railcast.operators.rows import task_count
-from railcast.storage.scratch import cached, materialize, materialize_and_measure
-
-# PageRank takes several links in one stride, as long as making the strides takes at most this many rows per link.
-MAX_CHAINED_MOVES_PER_LINK = 2_000
-
-MIN_MOVES_PER_TASK = 25_000
-
-# Joins that are planned as one query before the result is stored and the lineage cut.
-JOINS_PER_QUERY = 7
-
-DAMPING = 0.85
-
-
-def station_importance(connections: DataFrame, damping: float = DAMPING, tolerance: float = 1e-8) -> DataFrame:
-    """Each stop's PageRank with links weighted by their connections, to a relative ``tolerance``.
-
-    Travellers who jump, by chance or from a dead end, land anywhere alike. So importance is proportional to the
-    solution of ``visits = 1 + damping * inflow(visits)``, which needs no global sum per step. The 1 is written
-    as a move without a source.
-    """
-    links = materialize(connections.groupBy(F.expr("departurestop AS source"), F.expr("arrivalstop AS stop")).count())
-    ends = links.selectExpr("stack(2, source, count, stop, 0L) AS (end, n)").groupBy(F.expr("end AS source"))
-    stops, counted = materialize_and_measure(ends.agg(F.sum("n").alias("n_departures")), n="count(*)")
-    rides = links.join(stops, "source").selectExpr("source", "stop", f"{damping!r}D * count / n_departures AS chance")
-
-    # After k steps at most n * damping^k / (1 - damping) visits are missing, and every stop has at least one.
-    steps = math.ceil(math.log(tolerance * (1 - damping) / max(counted["n"], 1), damping))
-    moves, stride_length = _lengthen_moves(rides.union(stops.selectExpr("NULL", "source", "1D")), steps)
-    visits = stops.selectExpr("source", "1D AS visits")
-    with cached(moves) as by_stop:
-        for strides_left in reversed(range(math.ceil(steps / stride_length))):
-            known = F.broadcast(visits) if fits_broadcast(counted["n"]) else visits
-            inflow = by_stop.join(known, "source", "left").groupBy(F.expr("stop AS source"))
-            visits = inflow.agg(F.expr("sum(chance * coalesce(visits, 1)) AS visits"))
-            if strides_left % JOINS_PER_QUERY == 0:
-                visits = materialize(visits)
-    importance = F.col("visits") / visits.agg(F.sum("visits")).scalar()
-    return visits.join(stops, "source").select(F.expr("source AS stop"), importance.alias("importance"), "n_departures")
+from railcast.storage.scratch import materialize
 
 
 def islands(connections: DataFrame) -> DataFrame:
@@ -103,23 +63,3 @@ def earliest_arrivals(
         F.lit(origin).alias("origin"),
         from_epoch_micros("label").alias("earliest_arrival"),
     )
-
-
-def _lengthen_moves(moves: DataFrame, steps: int) -> tuple[DataFrame, int]:
-    """Chain the moves with themselves, which halves the strides to take, for as long as they stay sparse.
-
-    Returns them partitioned by the stop that they lead to, and the number of links that they now span.
-    """
-    moves, size = materialize_and_measure(moves, n="count(*)")
-    most_chains, length = MAX_CHAINED_MOVES_PER_LINK * size["n"], 1
-    while (2 * length) ** 2 < steps:
-        degrees = moves.selectExpr("stack(2, stop, 1, source, 0) AS (via, enters)").groupBy("via")
-        chains = degrees.agg(F.expr("sum(enters) * sum(1 - enters) AS n")).agg(F.sum("n")).first()[0]
-        if not chains or chains > most_chains:
-            break
-        onward = moves.repartition(task_count(moves, chains, MIN_MOVES_PER_TASK), "stop").toDF("via", "stop", "next")
-        chained = onward.join(moves.withColumnRenamed("stop", "via"), "via")
-        longer = chained.selectExpr("source", "stop", "chance * next AS chance").union(moves.where("source IS NULL"))
-        merged = longer.groupBy("source", "stop").agg(F.sum("chance").alias("chance"))
-        (moves, size), length = materialize_and_measure(merged, n="count(*)"), 2 * length
-    return moves.repartition(task_count(moves, size["n"], MIN_MOVES_PER_TASK), "stop"), length

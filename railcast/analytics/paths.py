@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railcast.operators.joins import fits_broadcast
+from railcast.operators.joins import is_small
 from railcast.operators.rows import shuffle_width, union_all
-from railcast.storage.scratch import materialize_and_measure
+from railcast.storage.scratch import materialize
 
 # Pairs serve as strides while there are at most this many of them per link.
 MAX_STRIDES_PER_LINK = 20
@@ -24,8 +24,8 @@ def min_hops(connections: DataFrame) -> DataFrame:
     grow with the traffic, so they can usually be broadcast. If they cannot, the search advances by joins.
     """
     links = connections.selectExpr("departurestop AS stationfrom", "arrivalstop AS stationto", "1 AS hops")
-    links, size = materialize_and_measure(links.where("stationfrom != stationto").distinct(), n="count(*)")
-    return _search_in_tasks(links) if fits_broadcast(size["n"]) else _search_by_joins(links, size["n"])
+    links = materialize(links.where("stationfrom != stationto").distinct())
+    return _search_in_tasks(links) if is_small(links) else _search_by_joins(links)
 
 
 def _search_in_tasks(links: DataFrame) -> DataFrame:
@@ -51,25 +51,20 @@ def _search_in_tasks(links: DataFrame) -> DataFrame:
     return spark.range(len(stops), numPartitions=shuffle_width(links)).mapInArrow(search, links.schema)
 
 
-def _search_by_joins(links: DataFrame, n_links: int) -> DataFrame:
+def _search_by_joins(links: DataFrame) -> DataFrame:
     """Advance all searches together. The nearest pairs double as strides of several links per join."""
-    layers, found, depth = [links], {"n": n_links, "deepest": 1}, 1
-    room_for_strides = MAX_STRIDES_PER_LINK * n_links
-    while found["deepest"] == depth:
-        room_for_strides -= found["n"]
+    layers, depth, room_for_strides = [links], 1, MAX_STRIDES_PER_LINK * links.count()
+    while not (frontier := layers[-1].where(f"hops = {depth}")).isEmpty():
+        room_for_strides -= layers[-1].count()
         if room_for_strides >= 0:
             strides, stride_length = union_all(layers).withColumnRenamed("stationfrom", "via"), depth
         further = (
-            layers[-1]
-            .where(f"hops = {depth}")
-            .selectExpr("stationfrom", "stationto AS via")
+            frontier.selectExpr("stationfrom", "stationto AS via")
             .join(strides, "via")
             .where("stationfrom != stationto")
             .groupBy("stationfrom", "stationto")
             .agg(F.expr(f"{depth} + min(hops) AS hops"))
-            .join(union_all(layers), ["stationfrom", "stationto"], "left_anti")
         )
-        layer, found = materialize_and_measure(further, n="count(*)", deepest="max(hops)")
-        layers.append(layer)
+        layers.append(materialize(further.join(union_all(layers), ["stationfrom", "stationto"], "left_anti")))
         depth += stride_length
     return union_all(layers)

@@ -15,7 +15,7 @@ def match_reports(reports: DataFrame, connections: DataFrame) -> DataFrame:
 
     The connection id that the app sends is unreliable and plays no part.
     """
-    return reports.join(connections, F.expr(" AND ".join(map(" = ".join, zip(BOARDING, CALL)))))
+    return reports.join(connections, [F.expr(f"{named} = {call}") for named, call in BOARDING_AS_CALL.items()])
 
 
 def count_reports_per_connection(connections: DataFrame, reports: DataFrame, *by: str) -> DataFrame:

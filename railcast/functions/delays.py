@@ -9,14 +9,14 @@ LATE_AFTER_SECONDS = 300
 DELAY_CLASSES = ("no_delay", "max_5min_delay", "more_than_5min_delay")
 
 
-def is_late(delay: str) -> Column:
-    """Whether the delay exceeds five minutes."""
-    return F.expr(f"{delay} > {LATE_AFTER_SECONDS}")
+def is_late(delay: str, late_after: float = LATE_AFTER_SECONDS) -> Column:
+    """Whether the delay exceeds the threshold."""
+    return F.expr(f"{delay} > {late_after}")
 
 
-def delay_class_index(delay: str) -> Column:
+def delay_class_index(delay: str, late_after: float = LATE_AFTER_SECONDS) -> Column:
     """The delay's position in ``DELAY_CLASSES``. Only exactly 0 is punctual: leaving early is not."""
-    return F.expr(f"CASE WHEN {delay} > {LATE_AFTER_SECONDS} THEN 2 WHEN {delay} != 0 THEN 1 ELSE 0 END")
+    return F.expr(f"CASE WHEN {delay} > {late_after} THEN 2 WHEN {delay} != 0 THEN 1 ELSE 0 END")
 
 
 def delay_class_name(index: Column) -> Column:
@@ -24,6 +24,6 @@ def delay_class_name(index: Column) -> Column:
     return F.get(F.lit(list(DELAY_CLASSES)), index)
 
 
-def delay_category(delay: str) -> Column:
+def delay_category(delay: str, late_after: float = LATE_AFTER_SECONDS) -> Column:
     """The label of the delay's class."""
-    return delay_class_name(delay_class_index(delay))
+    return delay_class_name(delay_class_index(delay, late_after))

@@ -15,10 +15,13 @@ from railcast.operators.rows import shuffle_width
 
 SLICE = "_slice"
 
+# A slice is a fraction of an average shuffle partition, within these bounds. Groups of over two slices are cut.
+SLICES_PER_PARTITION = 4
 MIN_SLICE_ROWS = 20_000
 MAX_SLICES = 20_000
+
+# The sample is dense enough to hold this many rows of the smallest slice.
 SAMPLED_ROWS_PER_SLICE = 16
-SLICES_PER_PARTITION = 4
 
 
 class OrderedGroups:
@@ -29,9 +32,9 @@ class OrderedGroups:
     ``order`` should tell the rows of a group apart: ties are never cut and come in no particular order.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], order: Sequence[str], min_slice_rows: int | None = None):
         self.keys, self.order = list(keys), list(order)
-        self._cuts, self._cut_count = self._find_cuts(table)
+        self._cuts, self._cut_count = self._find_cuts(table, min_slice_rows or MIN_SLICE_ROWS)
 
     @property
     def is_split(self) -> bool:
@@ -85,10 +88,10 @@ class OrderedGroups:
 
         return rows.withColumn(SLICE, F.aggregate(strides, F.lit(0), bisect))
 
-    def _find_cuts(self, table: DataFrame) -> tuple[Column | None, int]:
+    def _find_cuts(self, table: DataFrame, min_slice_rows: int) -> tuple[Column | None, int]:
         """A constant, sorted array of the places where slices begin, and its length."""
         places = table.select(*self.keys, *self.order)
-        sample = places.sample(min(1.0, SAMPLED_ROWS_PER_SLICE / MIN_SLICE_ROWS), seed=0)
+        sample = places.sample(min(1.0, SAMPLED_ROWS_PER_SLICE / min_slice_rows), seed=0)
         largest = sample.groupBy(self.keys).count().orderBy(F.desc("count")).first()
         if largest is None or largest["count"] <= 2 * SAMPLED_ROWS_PER_SLICE:
             return None, 0

@@ -19,6 +19,9 @@ Offer = Callable[[pd.DataFrame, np.ndarray], np.ndarray]
 
 UNREACHED = np.iinfo(np.int64).max
 
+# Every cut can cost another pass over all edges, so slices are larger than for a window.
+MIN_EDGES_PER_SLICE = 100_000
+
 
 def settle(edges: DataFrame, labels: DataFrame, graph: str, order: Sequence[str], offer: Offer) -> DataFrame:
     """The smallest ``label`` that reaches each ``node`` of each ``graph``.
@@ -28,7 +31,7 @@ def settle(edges: DataFrame, labels: DataFrame, graph: str, order: Sequence[str]
     It runs in tasks and must never offer more for a smaller label. Graphs are cut along ``order``, so choose
     one that paths tend to follow.
     """
-    graphs = OrderedGroups(edges, [graph], order)
+    graphs = OrderedGroups(edges, [graph], order, MIN_EDGES_PER_SLICE)
     sliced = graphs.with_slice(edges)
 
     def relax(key: tuple, own_edges: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:

@@ -8,6 +8,7 @@ from railcast.analytics import (
     crowding,
     feeds,
     network,
+    pagerank,
     paths,
     propagation,
     punctuality,
@@ -170,7 +171,7 @@ def network_min_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the stops by their place in the flow of trains."""
-    return network.station_importance(Dataset(spark, data_dir).connections)
+    return pagerank.station_importance(Dataset(spark, data_dir).connections)
 
 
 def network_islands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from railcast.analytics import propagation, rides
-from railcast.operators import joins, ordered, rows
+from railcast.operators import joins, ordered, relaxation, rows
 from railcast.plans.catalog import jobs
 from railcast.storage.versions import Versions
 
@@ -25,6 +25,7 @@ def lowered_limits() -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordered, "MIN_SLICE_ROWS", 4)
         patch.setattr(ordered, "SAMPLED_ROWS_PER_SLICE", 4)
+        patch.setattr(relaxation, "MIN_EDGES_PER_SLICE", 4)
         patch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
         patch.setattr(rows, "COPIES_PER_CHUNK", 3)
         patch.setattr(propagation, "BLOCK_LENGTH", 8)

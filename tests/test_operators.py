@@ -2,12 +2,14 @@
 
 from itertools import groupby
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from railcast.operators import ordered
 from railcast.operators.joins import absent_rows, broadcast_if_small, splittable_join
 from railcast.operators.ordered import SLICE, OrderedGroups, number_rows
+from railcast.operators.relaxation import UNREACHED, settle
 from railcast.operators.rows import first_per_key, last_per_key, repeat_rows, with_lots
 from tests.comparison import final_plan, rows_of
 
@@ -83,6 +85,14 @@ def test_lots_tell_equal_rows_apart_whatever_the_partitioning(skewed):
     assert rows_of(with_lots(rows.repartition(3))) == lots
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_labels_cross_the_slices_of_an_oversized_graph(spark):
+    path = spark.range(12).selectExpr("'day' AS graph", "string(id) AS source", "string(id + 1) AS target", "id")
+    start = spark.sql("SELECT 'day' AS graph, '0' AS node, 0L AS label")
+    settled = settle(path, start, "graph", ["id"], lambda _, label: np.minimum(label, UNREACHED - 1) + 1)
+    assert rows_of(settled, "label", "node") == [(n, str(n)) for n in range(13)]
+
+
 def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(skewed, eager_skew_splitting):
     joined = splittable_join(skewed, skewed.groupBy("key").count(), ["key"], "left")
     assert "skew=true" in final_plan(joined)

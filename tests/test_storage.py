@@ -103,8 +103,8 @@ def test_a_lookup_prunes_partitions_unless_it_names_too_many(table, days, monkey
 
 
 def test_lineage_is_cut_in_the_configured_shared_folder(spark):
-    stored, measures = scratch.materialize_and_measure(spark.range(5), total="sum(id)")
-    assert measures == {"total": 10}
+    stored = scratch.materialize(spark.range(3))
+    assert rows_of(stored) == [(0,), (1,), (2,)]
     assert all(spark.conf.get(scratch.CHECKPOINT_SETTING) in file for file in stored.inputFiles())
 
 
