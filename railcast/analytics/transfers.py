@@ -8,7 +8,7 @@ and how many of those really leave before the passenger is ready. A running tota
 from datetime import timedelta
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railcast.functions.clock import MICROS_PER_SECOND, epoch_micros, in_micros
@@ -30,24 +30,15 @@ def missed_transfers(
     """Per stop, the planned changes between different routes, and how many of them delays make impossible."""
     least, most = in_micros(shortest), in_micros(longest)
     ticks = _ticks_needed(connections, least, most)
-    # Ticks are looked up by block: the next longer tick, or for minutes a stretch that no window fills.
-    lengths = pairwise([4 * (most // ticks[0] + 1) * ticks[0], *ticks])
-    levels = [F.expr(f"struct({block}L AS block_length, {tick}L AS tick_length)") for block, tick in lengths]
-    per_level = F.inline(F.array(levels))
-
-    departures = _movements(connections, "departure", per_level).selectExpr(
-        "*", "planned - pmod(planned, block_length) AS block", "planned - pmod(planned, tick_length) AS tick"
-    )
-    arrivals = _movements(connections, "arrival", per_level).selectExpr(
-        "*", f"planned + {least} AS opens", f"planned + {most + ticks[-1]} AS closes", f"actual + {least} AS ready"
-    )
-    timeline = _questions(arrivals, departures).union(departures.selectExpr(*_BLOCK, "tick", "actual", "0L", "n"))
-    same_tick = Window.partitionBy(*_BLOCK, "tick")
-    # A question sorts before a departure at its very moment, which the passenger still catches.
-    by_then = same_tick.orderBy("moment", "leaving").rowsBetween(Window.unboundedPreceding, 0)
+    block_of_minutes = 4 * (most // ticks[0] + 1) * ticks[0]
+    timeline = _per_tick(_movements(connections, least, most, ticks[-1]), [block_of_minutes, *ticks])
+    # A passenger sorts before a departure at the very same moment, and so still catches it.
+    in_time_order = Window.partitionBy(*_BLOCK, "tick").orderBy("moment", "leaving")
+    by_then = in_time_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_all = in_time_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        timeline.withColumns({"gone": F.sum("leaving").over(by_then), "offered": F.sum("leaving").over(same_tick)})
-        .withColumn("weight", F.expr("IF(scope = '', arriving, -arriving)"))
+        timeline.withColumns({"gone": F.sum("leaving").over(by_then), "offered": F.sum("leaving").over(in_all)})
+        .withColumn("weight", F.expr("IF(scope IS NULL, arriving, -arriving)"))
         .groupBy("stop")
         .agg(F.expr("sum(weight * offered) AS n_transfers"), F.expr("sum(weight * gone) AS n_missed"))
         .where("n_transfers > 0")
@@ -63,33 +54,42 @@ def _ticks_needed(connections: DataFrame, *durations: int) -> tuple[int, ...]:
     return TICK_LENGTHS[: too_long.index(False) + 1]
 
 
-def _movements(connections: DataFrame, end: str, per_level: Column) -> DataFrame:
-    """Arrivals or departures counted by stop, ``planned`` and ``actual`` time, once per tick length.
+def _movements(connections: DataFrame, least: int, most: int, resolution: int) -> DataFrame:
+    """The trains ``leaving`` and ``arriving``, counted by stop, planned span and actual ``moment``.
 
-    Each is counted in the empty ``scope`` of all routes and again in its own route's, so that the changes
-    within a route can be subtracted.
+    The span runs from ``opens`` up to ``closes``: a departure's own tick, or an arrival's window. An arrival's
+    moment is when its passengers are ready. Each train counts in the null ``scope`` of all routes and again in
+    that of its own, so that the changes within a route can be subtracted.
     """
+    both_ends = f"""stack(2,
+        departurestop, leaves, leaves + {resolution}, leaves + departuredelay * {MICROS_PER_SECOND}, 1,
+        arrivalstop, arrives + {least}, arrives + {most + resolution},
+            arrives + {least} + arrivaldelay * {MICROS_PER_SECOND}, 0
+    ) AS (stop, opens, closes, moment, departs)"""
     return (
-        connections.withColumn("planned", epoch_micros(f"{end}time"))
-        .selectExpr(
-            f"{end}stop AS stop",
-            "explode(array('', concat('route ', route))) AS scope",
-            "planned",
-            f"planned + {end}delay * {MICROS_PER_SECOND} AS actual",
-        )
-        .groupBy("stop", "scope", "planned", "actual")
-        .agg(F.count("*").alias("n"))
-        .select("*", per_level)
+        connections.withColumns({"leaves": epoch_micros("departuretime"), "arrives": epoch_micros("arrivaltime")})
+        .selectExpr("route", both_ends)
+        .selectExpr("*", "explode(array(NULL, route)) AS scope")
+        .groupBy("stop", "scope", "opens", "closes", "moment", "departs")
+        .agg(F.sum("departs").alias("leaving"), F.expr("sum(1 - departs) AS arriving"))
     )
 
 
-def _questions(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
-    """Each arrival with the occupied ticks that lie within its window while their block does not."""
+def _per_tick(movements: DataFrame, lengths: list[int]) -> DataFrame:
+    """A departure in its ``tick`` of each length; an arrival in the occupied ticks that just cover its window.
+
+    Ticks are grouped by ``block``, the next longer length. The first length must be longer than any window.
+    """
+    levels = ", ".join(f"({block}L, {tick}L)" for block, tick in pairwise(lengths))
     ends = "array(opens - pmod(opens, block_length), closes - 1 - pmod(closes - 1, block_length))"
+    occupied = F.collect_set("own_tick").over(Window.partitionBy(_BLOCK))
+    covered = "filter(occupied, start -> start >= opens AND start + tick_length <= closes)"
     return (
-        arrivals.selectExpr("*", f"explode(array_distinct({ends})) AS block")
+        movements.selectExpr("*", f"inline(array({levels})) AS (block_length, tick_length)")
+        .selectExpr("*", f"explode(array_distinct({ends})) AS block")
+        # A block wholly inside the window is already covered as a longer tick.
         .where("block < opens OR block + block_length > closes")
-        .join(departures.select(*_BLOCK, "tick").distinct(), _BLOCK)
-        .where("tick >= opens AND tick + tick_length <= closes")
-        .selectExpr(*_BLOCK, "tick", "ready AS moment", "n AS arriving", "0L AS leaving")
+        .withColumn("own_tick", F.expr("IF(leaving > 0, opens - pmod(opens, tick_length), NULL)"))
+        .withColumn("occupied", occupied)
+        .selectExpr("*", f"explode(IF(leaving > 0, array(own_tick), {covered})) AS tick")
     )

@@ -55,11 +55,17 @@ class Table:
         on_change: Callable[[], None] | None = None,
     ):
         self.spark = spark
-        self.partition_by = partition_by
+        self._partition_by = partition_by
         self._versions = Versions(spark, path)
         self._on_change = on_change
+        self._last_scan: tuple[_Contents | None, DataFrame | None] = (None, None)
         self.path = self._versions.path
 
+    @property
+    def partition_by(self) -> str | None:
+        """The partition column: as given, or else as the table was last written."""
+        return self._partition_by or self._contents().partition_by
+
     def version(self) -> int:
         """The number of the last completed write; 0 before the first."""
         return self._contents().version
@@ -81,17 +87,12 @@ class Table:
         contents = self._contents()
         if not contents.version:
             raise MissingTableError(f"No table has been written at {self.path}")
-        schema = StructType.fromJson(contents.schema).add(VERSION, LongType())
-        folders = [self._versions.folder(number) for number in contents.folders]
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        if partition := contents.partition_by:
-            # Spark files empty text under the null partition.
-            rows = rows.fillna({partition: ""})
-            if contents.replaced:
-                values, versions = map(list, zip(*contents.replaced.items()))
-                replaced_by = F.try_element_at(F.map_from_arrays(F.lit(values), F.lit(versions)), partition)
-                rows = rows.where(F.col(VERSION) >= F.coalesce(replaced_by, F.lit(0)))
-        return rows.selectExpr(*schema.names)
+        # A scan lists all the table's files, so it is kept until the next write.
+        scanned, rows = self._last_scan
+        if scanned != contents:
+            rows = self._scan(contents)
+            self._last_scan = (contents, rows)
+        return rows
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in: one value per folder that the table has or gets for them."""
@@ -145,6 +146,19 @@ class Table:
         latest = self._versions.latest()
         return _Contents(**latest.notes) if latest else _Contents()
 
+    def _scan(self, contents: _Contents) -> DataFrame:
+        schema = StructType.fromJson(contents.schema).add(VERSION, LongType())
+        folders = [self._versions.folder(number) for number in contents.folders]
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        if partition := contents.partition_by:
+            # Spark files empty text under the null partition.
+            rows = rows.fillna({partition: ""})
+            if contents.replaced:
+                values, versions = map(list, zip(*contents.replaced.items()))
+                replaced_by = F.try_element_at(F.map_from_arrays(F.lit(values), F.lit(versions)), partition)
+                rows = rows.where(F.col(VERSION) >= F.coalesce(replaced_by, F.lit(0)))
+        return rows.selectExpr(*schema.names)
+
     def _write(
         self, rows: DataFrame, kept: _Contents, progress: Mapping[str, int] | None, replaced: Sequence[str] = ()
     ) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from railcast.features.hops import hop_distances, runs_of
 from railcast.functions.clock import wall_clock
 from railcast.functions.slots import page_slot
+from railcast.operators.joins import broadcast_if_small
 from railcast.operators.rows import first_per_key, last_per_key, repeat_rows
 from railcast.schemas import BOARDING_AS_CALL, CONNECTION, REPORT, RUN, STATION
 from railcast.sources import records
@@ -44,8 +45,10 @@ def upsert_connections(landing: Landing, warehouse: Warehouse) -> DataFrame:
         add_rejects(warehouse.quarantine("connection"), records.rejected(checked, "page_path"))
         latest = warehouse.with_lineage(last_per_key(records.valid(checked), ["id"], PUBLICATION_ORDER))
         latest = materialize(latest)
-    stored = warehouse.connection.read()
-    clashes = _packed(stored.join(latest.select("id"), "id", "left_semi"), CONNECTION.names, "old")
+    # Finding the ids takes two columns of the whole table; only their dates are then read in full.
+    landed_ids = broadcast_if_small(latest.select("id"))
+    stored = warehouse.connection.read_partitions(warehouse.connection.read().join(landed_ids, "id", "left_semi"))
+    clashes = _packed(stored.join(landed_ids, "id", "left_semi"), CONNECTION.names, "old")
     changes = materialize(
         latest.join(clashes, "id", "left")
         .where(~F.struct(CONNECTION.names).eqNullSafe(F.col("old")))

@@ -71,12 +71,13 @@ def test_appended_rows_are_known_until_older_ones_change(table, days):
     assert table.appended_since(2) is None
 
 
-def test_compaction_keeps_rows_and_progress(table, days):
+def test_compaction_keeps_rows_partitioning_and_progress(spark, table, days):
     for batch in range(3):
         table.append(days(("1", batch)), {"feed": batch})
-    table.compact()
+    Table(spark, table.path).compact()
     assert rows_of(table.read(), "n") == [(0,), (1,), (2,)]
-    assert (len(table.read().inputFiles()), table.progress("feed")) == (1, 2)
+    assert [Path(file).parent.name for file in table.read().inputFiles()] == ["day=1"]
+    assert table.progress("feed") == 2
 
 
 def test_a_second_writer_is_noticed(spark, table, days, monkeypatch):
