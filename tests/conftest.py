@@ -1,6 +1,7 @@
 """The session and data sets that all tests share."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,9 @@ from tests.railway import write_dataset
 from tests.running import lowered_limits
 
 # On tiny tables the optimizing compiler costs more than it wins, and Hadoop starts a process per file it writes.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    _QUICK_JVM += " -Djdk.lang.Process.launchMechanism=vfork"
 
 
 @pytest.fixture(scope="session")
