@@ -132,9 +132,14 @@ class Table:
         """Drop the partitions ``values`` and add ``rows``, leaving all other files alone."""
         self._write(rows, self._contents(), progress, values)
 
-    def compact(self, rows: DataFrame | None = None) -> None:
-        """Rewrite many small writes as one, keeping the progress. ``rows`` may stand in for the stored ones."""
-        self.replace(self.read() if rows is None else rows, self._contents().progress)
+    def compact(self, after: int = 0, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the many small writes since version ``after`` as one. Older files and the progress stay.
+
+        ``keep`` may thin out the rewritten rows, which it gets with their ``version``.
+        """
+        contents = self._contents()
+        contents.folders = [number for number in contents.folders if number <= after]
+        self._write(keep(self.read_versioned().where(F.col(VERSION) > after)).drop(VERSION), contents, None)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to remove."""

@@ -36,7 +36,10 @@ class Board:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return last_per_key(self.table.read_versioned(), self.key, [VERSION]).drop(VERSION)
+        return self._newest(self.table.read_versioned()).drop(VERSION)
+
+    def _newest(self, versioned: DataFrame) -> DataFrame:
+        return last_per_key(versioned, self.key, [VERSION])
 
     def _update(self, batch: Batch) -> None:
         if batch.is_in(self.table):
@@ -44,7 +47,7 @@ class Board:
             batch.rows.write.format("noop").mode("append").save()
         batch.append(self.table, batch.rows)
         if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
-            self.table.compact(self.read())
+            self.table.compact(keep=self._newest)
 
 
 def hourly_station_delays(connections: DataFrame) -> DataFrame:

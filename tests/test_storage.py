@@ -80,6 +80,14 @@ def test_compaction_keeps_rows_partitioning_and_progress(spark, table, days):
     assert table.progress("feed") == 2
 
 
+def test_compacting_recent_writes_leaves_the_history_alone(table, days):
+    table.replace(days(("1", 1), ("2", 2)))
+    table.append(days(("1", 3), ("2", 4)))
+    table.replace_partitions(["2"], days(("2", 5)))
+    table.compact(after=1)
+    assert rows_of(table.read_versioned()) == [("1", 1, 1), ("1", 3, 4), ("2", 5, 4)]
+
+
 def test_a_second_writer_is_noticed(spark, table, days, monkeypatch):
     begin = Versions.begin
 
