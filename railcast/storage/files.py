@@ -44,19 +44,27 @@ class Folder:
         return [status.getPath().toString() for status in self._fs.globStatus(self._child(pattern)) or []]
 
     def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
         """The content of a small file."""
         stream = self._fs.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Create a small text file that appears complete or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears complete or not at all."""
         draft = self._child(f"{name}.{uuid.uuid4().hex}")
         stream = self._fs.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._fs.rename(draft, self._child(name)):
