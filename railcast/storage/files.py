@@ -7,6 +7,9 @@ import uuid
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+# The folders that this process has made for its own writes. Nothing outside them is ever removed.
+_own_folders: set[str] = set()
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
@@ -32,6 +35,23 @@ class Folder:
         """Create the folder, or the folder ``name`` inside it."""
         self._fs.mkdirs(self._child(name))
 
+    def create_own(self, name: str) -> None:
+        """Create the new folder ``name``, which this process may remove again."""
+        if self.exists(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        self.create(name)
+        _own_folders.add(f"{self.path}/{name}")
+
+    def remove_own(self, name: str) -> int:
+        """Remove ``name`` if it is, or lies in, a folder from ``create_own``; return the bytes freed."""
+        top, *below = name.split("/")
+        if f"{self.path}/{top}" not in _own_folders or ".." in below or not self.exists(name):
+            return 0
+        size = self._fs.getContentSummary(self._child(name)).getLength()
+        self._fs.delete(self._child(name), True)
+        _own_folders.discard(f"{self.path}/{name}")
+        return size
+
     def create_temporary(self, label: str) -> str:
         """Create a uniquely named folder inside this one, to be removed when the application ends."""
         child = self._child(f"{label}-{uuid.uuid4().hex}")
@@ -40,8 +60,14 @@ class Folder:
         return child.toString()
 
     def glob(self, pattern: str) -> list[str]:
-        """The full paths that match a pattern relative to the folder."""
-        return [status.getPath().toString() for status in self._fs.globStatus(self._child(pattern)) or []]
+        """The paths that match a pattern, both relative to the folder."""
+        matches = self._fs.globStatus(self._child(pattern))
+        if not matches:
+            return []
+        # Fetching the paths as one text takes one call to the JVM instead of three per path.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listed[1:-1]}".split(f",{self.path.rstrip('/')}/")[1:]
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

@@ -6,18 +6,31 @@ goes to a folder of its own, whose marker lists the folders that make up the tab
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import pairwise
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from railcast.storage.files import Folder
 from railcast.storage.versions import VERSION, Versions
 
 # A lookup that names more partitions than this scans the whole table instead of listing them.
 MAX_LISTED_PARTITIONS = 5_000
 
+WRITES_PER_COMPACTION = 20
+
+# Spark's name for the partition of null and of the empty text.
+_NAMELESS_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Rows can be counted through a column that the files lack.
+_ANY_COLUMN = "_any int"
+
+Thinning = Callable[[DataFrame], DataFrame]
+
 
 class MissingTableError(LookupError):
     """A table was read that nobody has written."""
@@ -94,16 +107,24 @@ class Table:
             self._last_scan = (contents, rows)
         return rows
 
+    def partitions(self) -> list[str]:
+        """The values of the partitions that have rows, in order. No data file is opened."""
+        contents = self._contents()
+        return sorted({value for _, value, is_current in self._partition_folders(contents) if is_current})
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong in: one value per folder that the table has or gets for them."""
         return [row[0] for row in rows.select(self.partition_by).dropna().distinct().collect()]
 
     def read_partitions(self, wanted: DataFrame) -> DataFrame:
         """At least the rows of the partitions that occur in ``wanted``; others are skipped where possible."""
-        values = wanted.select(self.partition_by).distinct().take(MAX_LISTED_PARTITIONS + 1)
-        if len(values) > MAX_LISTED_PARTITIONS:
-            return self.read()
-        return self.read().where(F.col(self.partition_by).isin([row[0] for row in values]))
+        return self.read().where(self.in_partitions_of(wanted))
+
+    def in_partitions_of(self, wanted: DataFrame) -> Column:
+        """The condition that ``read_partitions`` prunes by."""
+        partition = self.partition_by
+        values = [row[0] for row in wanted.select(partition).distinct().take(MAX_LISTED_PARTITIONS + 1)]
+        return F.col(partition).isin(values) if len(values) <= MAX_LISTED_PARTITIONS else F.lit(True)
 
     def appended_since(self, version: int) -> DataFrame | None:
         """The rows added after ``version``; None if older rows may have changed as well."""
@@ -123,16 +144,20 @@ class Table:
         self._write(rows, _Contents(self.version()), progress)
 
     def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
-        """Add rows, creating the table if need be. Columns that an existing table lacks are left out."""
-        self._write(rows, self._contents(), progress)
+        """Add rows, creating the table if need be. Columns that an existing table lacks are left out.
+
+        With neither rows nor progress, an existing table keeps its version.
+        """
+        self.replace_partitions([], rows, progress)
 
     def replace_partitions(
         self, values: Sequence[str], rows: DataFrame, progress: Mapping[str, int] | None = None
     ) -> None:
         """Drop the partitions ``values`` and add ``rows``, leaving all other files alone."""
-        self._write(rows, self._contents(), progress, values)
+        contents = self._contents()
+        self._write(rows, contents, progress, values, only_if_rows=contents.version > 0 and not (progress or values))
 
-    def compact(self, after: int = 0, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    def compact(self, after: int = 0, keep: Thinning = lambda rows: rows) -> None:
         """Rewrite the many small writes since version ``after`` as one. Older files and the progress stay.
 
         ``keep`` may thin out the rewritten rows, which it gets with their ``version``.
@@ -141,11 +166,35 @@ class Table:
         contents.folders = [number for number in contents.folders if number <= after]
         self._write(keep(self.read_versioned().where(F.col(VERSION) > after)).drop(VERSION), contents, None)
 
+    def compact_when_due(self, keep: Thinning = lambda rows: rows) -> None:
+        """Merge the last ``WRITES_PER_COMPACTION`` writes unless one of them is itself a much larger merge.
+
+        Called after every append, this keeps both the folders and the rewrites of a row logarithmic in number.
+        """
+        recent = self._contents().folders[-WRITES_PER_COMPACTION - 1 :]
+        spans = [later - earlier for earlier, later in pairwise(recent)]
+        if len(spans) == WRITES_PER_COMPACTION and spans[0] < WRITES_PER_COMPACTION * spans[-1]:
+            self.compact(recent[0], keep)
+            self.compact_when_due(keep)
+
     def obsolete_folders(self) -> list[str]:
-        """Folders that the table no longer uses, for a retention job to remove."""
+        """The versions, and the partitions within versions, that the table no longer uses."""
         contents = self._contents()
         unused = set(self._versions.numbers()) - set(contents.folders)
-        return [self._versions.folder(number) for number in sorted(unused) if number < contents.version]
+        whole = [self._versions.folder(number) for number in sorted(unused) if number < contents.version]
+        return whole + [path for path, _, is_current in self._partition_folders(contents) if not is_current]
+
+    def free_obsolete(self) -> int:
+        """Delete the obsolete folders that this process wrote, and return their size in bytes.
+
+        Those of other runs are left to whoever runs the storage. DataFrames read before the table's last write
+        may stop working.
+        """
+        return sum(map(self._versions.remove_own, self.obsolete_folders()))
+
+    def count_rows_on_disk(self) -> int:
+        """The rows in all data files below the table's path, current or not."""
+        return self.spark.read.schema(_ANY_COLUMN).parquet(self.path, recursiveFileLookup=True).count()
 
     def _contents(self) -> _Contents:
         latest = self._versions.latest()
@@ -164,8 +213,26 @@ class Table:
                 rows = rows.where(F.col(VERSION) >= F.coalesce(replaced_by, F.lit(0)))
         return rows.selectExpr(*schema.names)
 
+    def _partition_folders(self, contents: _Contents) -> Iterator[tuple[str, str, bool]]:
+        """The path and value of each partition in the table's folders, and whether its rows still count."""
+        for number, name in self._versions.subfolders(f"{contents.partition_by}=*") if contents.partition_by else []:
+            if number in contents.folders:
+                escaped = name.partition("=")[2]
+                value = "" if escaped == _NAMELESS_PARTITION else unquote(escaped)
+                yield f"{self._versions.folder(number)}/{name}", value, number >= contents.replaced.get(value, 0)
+
+    def _holds_no_rows(self, folder: str, partition: str | None) -> bool:
+        if partition:
+            return not Folder(self.spark, folder).glob(f"{partition}=*")
+        return self.spark.read.schema(_ANY_COLUMN).parquet(folder).isEmpty()
+
     def _write(
-        self, rows: DataFrame, kept: _Contents, progress: Mapping[str, int] | None, replaced: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        kept: _Contents,
+        progress: Mapping[str, int] | None,
+        replaced: Sequence[str] = (),
+        only_if_rows: bool = False,
     ) -> None:
         partition = kept.partition_by if kept.folders else self.partition_by
         if kept.folders:
@@ -173,7 +240,11 @@ class Table:
         # Rebalancing gives each partition few files, yet splits a very large one over many tasks.
         writer = rows.hint("rebalance", partition).write.partitionBy(partition) if partition else rows.write
         number = self._versions.begin()
-        writer.mode("append").parquet(self._versions.folder(number))
+        folder = self._versions.folder(number)
+        writer.mode("append").parquet(folder)
+        if only_if_rows and self._holds_no_rows(folder, partition):
+            self._versions.remove_own(folder)
+            return
         contents = _Contents(
             version=number,
             schema=kept.schema or rows.schema.jsonValue(),

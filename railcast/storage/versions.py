@@ -25,8 +25,8 @@ class Version:
 class Versions:
     """The folders ``version=1``, ``version=2``, ... under one path.
 
-    A writer that stops midway leaves a folder without a marker, which nobody reads. Nothing is overwritten or
-    deleted, so readers of an older version are never disturbed.
+    A writer that stops midway leaves a folder without a marker, which nobody reads. Nothing is overwritten, so
+    readers of an older version are not disturbed until it is removed on request.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -58,9 +58,18 @@ class Versions:
     def begin(self) -> int:
         """Create the next folder and return its number."""
         number = max(self.numbers(), default=0) + 1
-        self._root.create(f"{VERSION}={number}")
+        self._root.create_own(f"{VERSION}={number}")
         return number
 
+    def subfolders(self, pattern: str) -> list[tuple[int, str]]:
+        """The version and name of everything directly inside a version that matches ``pattern``."""
+        paths = (path.removeprefix(f"{VERSION}=").split("/") for path in self._root.glob(f"{VERSION}=*/{pattern}"))
+        return [(int(number), name) for number, name in paths]
+
+    def remove_own(self, folder: str) -> int:
+        """Remove a version or one of its subfolders if this process wrote it; return the bytes freed."""
+        return self._root.remove_own(folder.removeprefix(f"{self.path}/"))
+
     def complete(self, number: int, notes: dict[str, Any]) -> None:
         """Make a written folder visible."""
         self._root.write_text(f"{VERSION}={number}/{_MARKER}", json.dumps(notes, indent=1))

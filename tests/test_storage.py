@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from railcast.storage import scratch
+from railcast.storage import files, scratch
 from railcast.storage import table as table_module
 from railcast.storage.table import ConcurrentWriteError, MissingTableError, Table
 from railcast.storage.versions import Versions
@@ -88,6 +88,46 @@ def test_compacting_recent_writes_leaves_the_history_alone(table, days):
     assert rows_of(table.read_versioned()) == [("1", 1, 1), ("1", 3, 4), ("2", 5, 4)]
 
 
+@pytest.mark.parametrize("partition_by", ["day", None])
+def test_an_empty_append_commits_nothing_but_progress(spark, tmp_path, days, partition_by):
+    table, nothing = Table(spark, str(tmp_path), partition_by), days(("1", 1)).limit(0)
+    table.append(nothing)
+    table.append(nothing)
+    assert [folder.name for folder in tmp_path.iterdir()] == ["version=1"]
+    table.append(nothing, {"feed": 7})
+    assert table.progress("feed") == 7
+
+
+def test_many_appends_stay_in_few_folders_and_never_rewrite_the_history(table, days, monkeypatch):
+    monkeypatch.setattr(table_module, "WRITES_PER_COMPACTION", 3)
+    for batch in range(12):
+        table.append(days(("1", batch)))
+        table.compact_when_due()
+    assert rows_of(table.read(), "n") == [(n,) for n in range(12)]
+    assert [n for _, n in rows_of(table.read_versioned().groupBy("version").count())] == [1, 9, 1, 1]
+
+
+def test_replaced_partitions_are_reported_and_freed(table, days):
+    table.replace(days(("old", 0)))
+    table.replace(days(("", 1), ("a/b", 2), ("3", 3)))
+    table.replace_partitions(["", "a/b"], days(("a/b", 20)))
+    obsolete = sorted(folder.removeprefix(table.path) for folder in table.obsolete_folders())
+    assert obsolete == ["/version=1", "/version=2/day=__HIVE_DEFAULT_PARTITION__", "/version=2/day=a%2Fb"]
+    assert (table.partitions(), table.count_rows_on_disk()) == (["3", "a/b"], 5)
+    assert table.free_obsolete() > 0
+    assert (table.free_obsolete(), table.obsolete_folders(), table.count_rows_on_disk()) == (0, [], 2)
+    assert rows_of(table.read()) == [("3", 3), ("a/b", 20)]
+
+
+def test_only_what_this_process_wrote_is_freed(table, days, monkeypatch):
+    table.replace(days(("1", 1)))
+    monkeypatch.setattr(files, "_own_folders", set())
+    table.replace(days(("1", 2)))
+    table.replace(days(("1", 3)))
+    table.free_obsolete()
+    assert [Path(folder).name for folder in table.obsolete_folders()] == ["version=1"]
+
+
 def test_a_second_writer_is_noticed(spark, table, days, monkeypatch):
     begin = Versions.begin
 
