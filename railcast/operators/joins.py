@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Broadcast sides hold a few keys and numbers, and stored texts are short, so a row count bounds their size.
 MAX_BROADCAST_ROWS = 500_000
 
+# The 64-bit words of a Bloom filter, and so the most rows of its broadcast. It lets about 1% of the other keys pass
+# at 10 million wanted ones, and a third at 50 million.
+FILTER_WORDS = 1 << 21
+
 
 def fits_broadcast(n_rows: int) -> bool:
     """Whether that many rows may be broadcast."""
@@ -38,13 +42,22 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right, ["_fingerprint", *keys], how).drop("_fingerprint")
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key occurs in ``wanted`` and a few others, picked without shuffling ``rows``.
+
+    The wanted keys become a blocked Bloom filter, kept as a table of its words, whose size has a fixed bound.
+    """
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({fingerprint}, 18), {FILTER_WORDS}) AS _word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({fingerprint}, {skip}) & 63))" for skip in (0, 6, 12)))
+    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("_set"))
+    probed = rows.select("*", word, bits.alias("_bits")).join(F.broadcast(words), "_word")
+    return probed.where("_set & _bits = _bits").select(rows.columns)
+
+
 def absent_rows(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The offered rows whose key is not stored. ``offered`` is read more than once, so cache it.
 
-    A small offer is looked up during the scan of ``stored``, which is then never shuffled.
+    The stored keys are filtered by the offer while they are scanned, so the shuffle follows the offer's size.
     """
-    keys = list(keys)
-    stored_keys = stored.select(keys)
-    if is_small(offered):
-        stored_keys = stored_keys.join(F.broadcast(offered.select(keys)), keys, "left_semi")
-    return offered.join(stored_keys, keys, "left_anti")
+    return offered.join(possibly_among(stored.select(*keys), offered, keys), list(keys), "left_anti")

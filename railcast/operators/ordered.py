@@ -20,15 +20,15 @@ SLICES_PER_PARTITION = 4
 MIN_SLICE_ROWS = 20_000
 MAX_SLICES = 20_000
 
-# The sample is dense enough to hold this many rows of the smallest slice.
+# With MAX_SLICES, this bounds the sample however large the table is.
 SAMPLED_ROWS_PER_SLICE = 16
 
 
 class OrderedGroups:
     """The groups of a table by ``keys``, each sorted by ``order``. No keys make the table one group.
 
-    Construction scans the keys of ``table`` once. The methods accept any rows with these key and order
-    columns, so measure a stored table and apply the result to whatever is derived from it.
+    Construction counts ``table`` and scans its keys once. The methods accept any rows with these key and
+    order columns, so measure a stored table and apply the result to whatever is derived from it.
     ``order`` should tell the rows of a group apart: ties are never cut and come in no particular order.
     """
 
@@ -91,13 +91,15 @@ class OrderedGroups:
     def _find_cuts(self, table: DataFrame, min_slice_rows: int) -> tuple[Column | None, int]:
         """A constant, sorted array of the places where slices begin, and its length."""
         places = table.select(*self.keys, *self.order)
-        sample = places.sample(min(1.0, SAMPLED_ROWS_PER_SLICE / min_slice_rows), seed=0)
+        n_rows, stride = places.count(), SAMPLED_ROWS_PER_SLICE
+        slice_rows = max(min_slice_rows, n_rows // min(SLICES_PER_PARTITION * shuffle_width(table), MAX_SLICES))
+        if n_rows <= 2 * slice_rows:
+            return None, 0
+        sample = places.sample(min(1.0, stride / slice_rows), seed=0)
         largest = sample.groupBy(self.keys).count().orderBy(F.desc("count")).first()
-        if largest is None or largest["count"] <= 2 * SAMPLED_ROWS_PER_SLICE:
+        if largest is None or largest["count"] <= 2 * stride:
             return None, 0
 
-        slices = min(SLICES_PER_PARTITION * shuffle_width(table), MAX_SLICES)
-        stride = max(SAMPLED_ROWS_PER_SLICE, sample.count() // slices + 1)
         group = Window.partitionBy(self.keys)
         ranked = sample.withColumns(
             {"_rank": F.row_number().over(group.orderBy(self.order)), "_size": F.count("*").over(group)}

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from railcast.operators import ordered
-from railcast.operators.joins import absent_rows, broadcast_if_small, splittable_join
+from railcast.operators import joins, ordered
+from railcast.operators.joins import absent_rows, broadcast_if_small, possibly_among, splittable_join
 from railcast.operators.ordered import SLICE, OrderedGroups, number_rows
 from railcast.operators.relaxation import UNREACHED, settle
 from railcast.operators.rows import first_per_key, last_per_key, repeat_rows, with_lots
@@ -104,8 +104,31 @@ def test_broadcasts_depend_on_the_size(request, spark, configure, huge):
     if huge:
         request.getfixturevalue("as_if_huge")
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    offered, stored = spark.range(8, 12), spark.range(10)
-    absent = absent_rows(offered, stored, ["id"])
-    assert rows_of(absent) == [(10,), (11,)]
-    for joined in (absent, stored.join(broadcast_if_small(offered), "id")):
-        assert ("Broadcast" not in final_plan(joined)) == huge
+    joined = spark.range(10).join(broadcast_if_small(spark.range(8, 12)), "id")
+    assert ("Broadcast" not in final_plan(joined)) == huge
+
+
+@pytest.mark.parametrize("filter_words", [1, 1_024])
+def test_an_offer_too_large_to_broadcast_still_thins_the_stored_keys(spark, configure, monkeypatch, filter_words):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    offered, stored = spark.range(95_000, 100_002), spark.range(100_000)
+    assert rows_of(absent_rows(offered, stored, ["id"])) == [(100_000,), (100_001,)]
+    if filter_words > 1:
+        thinned = possibly_among(stored, offered, ["id"])
+        assert 5_000 <= thinned.count() < 7_500
+        assert "hashpartitioning(id" not in final_plan(thinned)
+
+
+def test_the_sample_for_cutting_groups_does_not_grow_with_the_table(spark, monkeypatch):
+    frames, sizes = type(spark.range(1)), []
+    sample = frames.sample
+
+    def measuring(rows, fraction, seed):
+        sizes.append(fraction * rows.count())
+        return sample(rows, fraction=fraction, seed=seed)
+
+    monkeypatch.setattr(frames, "sample", measuring)
+    assert all(OrderedGroups(spark.range(n_rows), [], ["id"]).is_split for n_rows in (10**6, 10**7))
+    assert sizes[0] == pytest.approx(sizes[1])
