@@ -1,16 +1,9 @@
 """The fewest connections between any two stops of the network."""
 
-from collections.abc import Iterator
-from itertools import count
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railcast.operators.joins import is_small
-from railcast.operators.rows import shuffle_width, union_all
+from railcast.operators.rows import union_all
 from railcast.storage.scratch import materialize
 
 # Pairs serve as strides while there are at most this many of them per link.
@@ -20,39 +13,11 @@ MAX_STRIDES_PER_LINK = 20
 def min_hops(connections: DataFrame) -> DataFrame:
     """The fewest ``hops`` for each ordered pair of different stops that are connected at all.
 
-    This is a breadth-first search from every stop over the distinct links. Those describe the track and do not
-    grow with the traffic, so they can usually be broadcast. If they cannot, the search advances by joins.
+    Breadth-first searches from all stops advance together over the distinct links. The nearest pairs double as
+    strides of several links per join.
     """
     links = connections.selectExpr("departurestop AS stationfrom", "arrivalstop AS stationto", "1 AS hops")
     links = materialize(links.where("stationfrom != stationto").distinct())
-    return _search_in_tasks(links) if is_small(links) else _search_by_joins(links)
-
-
-def _search_in_tasks(links: DataFrame) -> DataFrame:
-    """Deal the origins out to tasks. The pairs, by far the larger side, are never shuffled."""
-    spark, ends = links.sparkSession, links.select("stationfrom", "stationto").toArrow().to_pandas()
-    codes, stops = pd.factorize(ends.to_numpy().ravel())
-    sources, targets = codes[0::2], codes[1::2]
-    onward = np.split(targets[np.argsort(sources)], np.cumsum(np.bincount(sources, minlength=len(stops))))
-    network = spark.sparkContext.broadcast((pa.array(stops, pa.string()), onward))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, next_stops = network.value
-        for origin in (number for batch in batches for number in batch["id"].to_pylist()):
-            hops, frontier, depths = np.full(len(names), -1, np.int32), [origin], count()
-            while len(frontier):
-                hops[frontier] = next(depths)
-                ahead = np.concatenate([next_stops[stop] for stop in frontier])
-                frontier = np.unique(ahead[hops[ahead] < 0])
-            reached = np.flatnonzero(hops > 0)
-            columns = [pa.repeat(names[origin], len(reached)), names.take(reached), hops[reached]]
-            yield pa.record_batch(columns, names=["stationfrom", "stationto", "hops"])
-
-    return spark.range(len(stops), numPartitions=shuffle_width(links)).mapInArrow(search, links.schema)
-
-
-def _search_by_joins(links: DataFrame) -> DataFrame:
-    """Advance all searches together. The nearest pairs double as strides of several links per join."""
     layers, depth, room_for_strides = [links], 1, MAX_STRIDES_PER_LINK * links.count()
     while not (frontier := layers[-1].where(f"hops = {depth}")).isEmpty():
         room_for_strides -= layers[-1].count()

@@ -59,16 +59,20 @@ def delay_persistence(connections: DataFrame) -> DataFrame:
             F.array_join(in_order["digit"].cast("array<string>"), "").alias("digits")
         )
     )
-    within_blocks = blocks.selectExpr("digits AS earlier", "digits AS later", "0L AS shift")
-    further_blocks = blocks.where("start > 0").selectExpr(*RUN, "start AS later_start", "digits AS later")
+    width = shuffle_width(blocks)
+    within_blocks = blocks.groupBy("digits").count().repartition(width)
+    within_blocks = within_blocks.selectExpr("digits AS earlier", "digits AS later", "0L AS shift", "count")
+    # Pairs of blocks are dealt out as numbers and get their digits afterwards, so no task holds those of a whole run.
+    pairs = blocks.where("start > 0").select(*RUN, "start").repartition(width, *RUN, "start")
+    pairs = pairs.selectExpr("*", f"explode(sequence(0L, start - 1, {BLOCK_LENGTH}L)) AS earlier_start")
     across_blocks = (
-        blocks.join(further_blocks, RUN)
-        .selectExpr("digits AS earlier", "later", "later_start - start AS shift")
-        .where("shift > 0")
+        pairs.join(blocks.withColumnRenamed("digits", "later"), [*RUN, "start"])
+        .repartition(width, *RUN, "earlier_start")
+        .join(blocks.toDF(*RUN, "earlier_start", "earlier"), [*RUN, "earlier_start"])
+        .selectExpr("earlier", "later", "start - earlier_start AS shift", "1L AS count")
     )
-    patterns = within_blocks.union(across_blocks).groupBy("earlier", "later", "shift").count()
     return (
-        _correlate(patterns.repartition(shuffle_width(patterns)))
+        _correlate(within_blocks.union(across_blocks))
         .groupBy(
             F.expr("CAST(stops_ahead AS INT) AS stops_ahead"),
             delay_class_name(F.col("from_class")).alias("from_class"),
