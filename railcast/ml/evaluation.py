@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railcast.operators.joins import splittable_join
+from railcast.operators.rows import shuffle_width
 from railcast.storage.scratch import materialize
 
 
@@ -28,7 +29,8 @@ def confusion_matrix(
         F.array_union(F.collect_set("actual"), F.collect_set("predicted")).alias("labels"),
         F.expr("try_divide(sum(IF(actual = predicted, n, 0)), sum(n)) AS accuracy"),
     )
-    grid = overall.selectExpr("*", "explode(labels) AS actual").selectExpr("*", "explode(labels) AS predicted")
+    grid_rows = overall.selectExpr("*", "explode(labels) AS actual").repartition(shuffle_width(cells), "actual")
+    grid = grid_rows.selectExpr("*", "explode(labels) AS predicted")
     return grid.join(cells, ["actual", "predicted"], "left").selectExpr(
         "actual", "predicted", "coalesce(n, 0) AS n", "accuracy"
     )

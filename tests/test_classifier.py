@@ -1,5 +1,7 @@
 """Splitting, fitting, saving and loading, on rows whose label follows a known rule."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -85,10 +87,23 @@ def test_a_single_training_row_predicts_its_label(examples):
     assert set(rows_of(predicted, "predicted", "confidence")) == {("high", 1)}
 
 
-def test_a_flood_of_labels_is_refused(examples, monkeypatch):
-    monkeypatch.setattr(classifier, "MAX_LABELS", 2)
-    with pytest.raises(ValueError, match="more than 2"):
-        Classifier.fit(examples, SPEC)
+def test_every_one_of_a_flood_of_labels_is_a_class(spark, examples):
+    junk = spark.range(1_001).selectExpr("string(id)", "99L", "1", "'junk'", "'made up ' || id")
+    flooded = Classifier.fit(examples.union(junk), replace(SPEC, keep=4))
+    assert len(flooded.labels) == 1_004
+    assert flooded.predict(examples).agg(accuracy("label")).first()[0] == 1
+
+
+def test_the_forest_stops_growing_with_its_input_but_scores_every_row(spark):
+    spec = ModelSpec("label", keep=1, forest=ForestSpec(2), numeric=("x",), max_training_rows=12)
+    n_nodes = []
+    for n_rows in (12, 3_000, 30_000):
+        rows = spark.range(n_rows).selectExpr("hash(id) AS x", "string(id % 3) AS label")
+        bounded = Classifier.fit(rows, spec)
+        n_nodes.append(bounded.forest.totalNumNodes)
+        assert bounded.predict(rows).where("predicted IS NOT NULL").count() == n_rows
+    unbounded = Classifier.fit(rows, replace(spec, max_training_rows=n_rows))
+    assert max(n_nodes) <= 2 * (2 * 12 - 1) < unbounded.forest.totalNumNodes
 
 
 def test_shuffling_hurts_only_the_columns_that_matter(model, examples):
