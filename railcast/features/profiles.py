@@ -7,7 +7,8 @@ ones. A profile sums three weights over a boarding's hops between listed station
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railcast.features.runs import run_stops
+from railcast.features.runs import order_runs, run_stops
+from railcast.operators.joins import splittable_join
 from railcast.schemas import BOARDING_AS_CALL, CALL, RUN
 
 # The weights of a hop that leads ``distance`` stops ahead, to a station with ``freq`` departures.
@@ -27,6 +28,20 @@ def reported_profiles(connections: DataFrame, reports: DataFrame, traffic: DataF
     return _profiles(_with_whole_run(run_stops(connections, reports), traffic).where("is_seed"))
 
 
+def reported_connections(connections: DataFrame, reports: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Each report with each connection that it matches and their profile, if its boarding has one.
+
+    The connections ride along in the one shuffle that orders their runs. Only if a run is too large to be held as
+    lists are they joined to the profiles afterwards.
+    """
+    runs, boardings = order_runs(connections), reports.withColumnsRenamed(BOARDING_AS_CALL)
+    stops = run_stops(connections, reports, runs, with_legs=not runs.is_split)
+    seeds = _with_whole_run(stops, traffic).where("is_seed")
+    if runs.is_split:
+        return splittable_join(boardings.join(connections, CALL), _profiles(seeds), CALL)
+    return splittable_join(boardings, _profiles(seeds, "legs"), CALL).selectExpr("* EXCEPT (legs)", "inline(legs)")
+
+
 def all_profiles(connections: DataFrame, traffic: DataFrame, require_trip: bool = False) -> DataFrame:
     """The profile of every call at a listed station, or only of those that a report could be anchored to."""
     stops = _with_whole_run(run_stops(connections), traffic)
@@ -67,7 +82,7 @@ def _with_whole_run(stops: DataFrame, traffic: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(stops: DataFrame) -> DataFrame:
+def _profiles(stops: DataFrame, *keeping: str) -> DataFrame:
     """Fold over each stop's ``run``. No hop becomes a row, and the fixed order makes the sums repeatable."""
 
     def weighted(side: str) -> str:
@@ -76,7 +91,7 @@ def _profiles(stops: DataFrame) -> DataFrame:
 
     sides = stops.selectExpr("*", f"{weighted('>')} AS ahead", f"{weighted('<')} AS behind")
     sums = ["ahead + behind AS weighted_freqs", "ahead AS weighted_positive_freqs"]
-    return _without_noise(sides.selectExpr(*CALL, "absolute_freqs", *sums, "distance"))
+    return _without_noise(sides.selectExpr(*CALL, "absolute_freqs", *sums, "distance", *keeping))
 
 
 def _without_noise(profiles: DataFrame) -> DataFrame:

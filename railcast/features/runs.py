@@ -4,46 +4,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railcast.operators.ordered import SLICE, OrderedGroups
-from railcast.schemas import BOARDING_AS_CALL, CALL, RUN, RUN_ORDER
+from railcast.schemas import BOARDING_AS_CALL, CALL, CONNECTION, RUN, RUN_ORDER
 
 # Connections without a trip are too unreliable to anchor a report to, but still count as stops of their run.
 HAS_TRIP = "trip != ''"
 
+_LEG = [name for name in CONNECTION.names if name not in CALL]
+
 
 def order_runs(connections: DataFrame) -> OrderedGroups:
     """The runs of a connection table, each ordered by departure time, then id."""
     return OrderedGroups(connections, RUN, RUN_ORDER)
 
 
-def run_stops(connections: DataFrame, reports: DataFrame | None = None, runs: OrderedGroups | None = None) -> DataFrame:
+def run_stops(
+    connections: DataFrame, reports: DataFrame | None = None, runs: OrderedGroups | None = None, with_legs: bool = False
+) -> DataFrame:
     """One row per run and stop departed from: its ``position``, its number of ``calls`` and ``has_trip``.
 
     The position is the number of the stop's first departure in the run, from 0. However many connections a run
     has, it shrinks here to at most one row per stop of the network.
 
     With ``reports``, only runs that someone reported on are kept, and ``is_seed`` marks the stops where a
-    report matches a connection with a trip. ``runs`` spares measuring the connections a second time.
+    report matches a connection with a trip. ``with_legs`` then also lists the connections from each reported stop
+    as ``legs``, which is only safe if no run is oversized. ``runs`` spares measuring the connections a second time.
     """
     runs = runs or order_runs(connections)
-    departures = connections.selectExpr(*CALL, *RUN_ORDER, f"{HAS_TRIP} AS has_trip")
-    flags = ["has_trip"]
+    departures = connections.withColumn("has_trip", F.expr(HAS_TRIP))
+    facts = ["min(number) AS position", "count(*) AS calls", "bool_or(has_trip) AS has_trip"]
     if reports is not None:
         reported = reports.withColumnsRenamed(BOARDING_AS_CALL).groupBy(RUN)
         departures = (
             runs.join(departures, reported.agg(F.collect_set("departurestop").alias("boarded_at")))
-            .withColumn("is_seed", F.expr("has_trip AND array_contains(boarded_at, departurestop)"))
+            .withColumn("is_boarded", F.expr("array_contains(boarded_at, departurestop)"))
             .drop("boarded_at")
         )
-        flags.append("is_seed")
-    return (
-        runs.number(departures, "number")
-        .groupBy(CALL)
-        .agg(
-            F.min("number").alias("position"),
-            F.count("*").alias("calls"),
-            *[F.bool_or(flag).alias(flag) for flag in flags],
-        )
-    )
+        facts.append("bool_or(has_trip AND is_boarded) AS is_seed")
+    if with_legs:
+        facts.append(f"collect_list(IF(is_boarded, struct({', '.join(_LEG)}), NULL)) AS legs")
+    return runs.number(departures, "number").groupBy(CALL).agg(*map(F.expr, facts))
 
 
 def run_itineraries(connections: DataFrame) -> DataFrame:

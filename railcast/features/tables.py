@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railcast.features.hops import match_reports
-from railcast.features.profiles import PROFILE, all_profiles, reported_profiles
+from railcast.features.profiles import PROFILE, all_profiles, reported_connections
 from railcast.features.traffic import total_traffic
 from railcast.functions import clock
 from railcast.functions.delays import delay_category
 from railcast.functions.text import train_type
-from railcast.operators.joins import splittable_join
+from railcast.operators.joins import broadcast_if_small, splittable_join
 from railcast.schemas import CALL, CONNECTION
 
 FEATURES = [
@@ -48,24 +48,24 @@ def departure_features(connections: DataFrame, stations: DataFrame, profiles: Da
     """
     if profiles is None:
         profiles = all_profiles(connections, total_traffic(connections, stations))
-    return _describe(connections, stations, profiles).selectExpr(*DELAY_FEATURES)
+    return _describe(splittable_join(connections, profiles, CALL), stations).selectExpr(*DELAY_FEATURES)
 
 
 def _reported_departures(
     connections: DataFrame, stations: DataFrame, reports: DataFrame, profiles: DataFrame | None
 ) -> DataFrame:
     if profiles is None:
-        profiles = reported_profiles(connections, reports, total_traffic(connections, stations))
-    return _describe(match_reports(reports, connections), stations, profiles)
+        return _describe(reported_connections(connections, reports, total_traffic(connections, stations)), stations)
+    return _describe(splittable_join(match_reports(reports, connections), profiles, CALL), stations)
 
 
-def _describe(departures: DataFrame, stations: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add every feature to rows that hold a connection. Calendar fields use the time as stored."""
+def _describe(departures: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add the other features to connections with a profile. Calendar fields use the time as stored."""
     time = "departuretime"
+    names = broadcast_if_small(stations.select("id", "stationname"))
     described = (
-        splittable_join(departures, profiles, CALL)
-        .join(stations.selectExpr("id AS departurestop", "stationname AS departurename"), "departurestop", "left")
-        .join(stations.selectExpr("id AS arrivalstop", "stationname AS arrivalname"), "arrivalstop", "left")
+        departures.join(names.toDF("departurestop", "departurename"), "departurestop", "left")
+        .join(names.toDF("arrivalstop", "arrivalname"), "arrivalstop", "left")
         .withColumns(
             {
                 "month": F.month(time),
