@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railcast.operators.rows import use_all_cores
-from railcast.sources.landing import LOG_FOLDER, Landing
+from railcast.sources.landing import LOG_FOLDER, NUMBERED_LOG_FOLDER, RESTORED_STATIONS, Landing
 
 # What must be escaped for a path to stay inside its folder and be seen by Spark: unusual characters, a dot or
 # underscore that starts a name, and a slash without a name on both sides.
@@ -21,8 +21,9 @@ def restore_pages(pages: DataFrame, landing: Landing) -> None:
 
 
 def restore_station_documents(documents: DataFrame, landing: Landing) -> None:
-    """Write each archived station list to its ``document_path``."""
-    _write_files(documents.select("document_path", "document_json"), landing)
+    """Write each archived station list to its ``document_path``, below a folder in which every file counts as one."""
+    unescaped, folder = RESTORED_STATIONS[0], RESTORED_STATIONS[1:]
+    _write_files(documents.selectExpr(f"'{folder}/' || document_path", "document_json"), landing, unescaped)
 
 
 def restore_log_lines(lines: DataFrame, landing: Landing) -> None:
@@ -32,8 +33,13 @@ def restore_log_lines(lines: DataFrame, landing: Landing) -> None:
     lines.sortWithinPartitions("line_no").select(text).write.mode("append").text(f"{landing.path}/{LOG_FOLDER}")
 
 
-def _write_files(files: DataFrame, landing: Landing) -> None:
-    """Write rows of (relative path, text) from the executors. A retried task writes the same files again."""
+def restore_numbered_lines(lines: DataFrame, landing: Landing) -> None:
+    """Add archived lines to the feedback log with their numbers, so that they can be corrected one by one."""
+    lines.select("line_no", "line_json").write.mode("append").json(f"{landing.path}/{NUMBERED_LOG_FOLDER}")
+
+
+def _write_files(files: DataFrame, landing: Landing, prefix: str = "") -> None:
+    """Write rows of (path after ``prefix``, text) from the executors. A retried task writes the same files again."""
     filesystem, root = landing.folder.for_tasks()
 
     def escape(unsafe: re.Match) -> str:
@@ -41,7 +47,7 @@ def _write_files(files: DataFrame, landing: Landing) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = [f"{root}/{_UNSAFE.sub(escape, path)}" for path in batch["path"].to_pylist()]
+            paths = [f"{root}/{prefix}{_UNSAFE.sub(escape, path)}" for path in batch["path"].to_pylist()]
             for folder in {path.rpartition("/")[0] for path in paths}:
                 filesystem.create_dir(folder)
             for path, text in zip(paths, batch["text"]):

@@ -3,11 +3,14 @@
     FEED/connections/YYYY-MM-DDTHH-MM.json    timetable pages, one multi-line JSON document each
     REGION/stations/stations.json             station lists, likewise
     feedback/*                                the passengers' log, one JSON object per line
+    numbered-feedback/*                       the same, as JSON lines of ``line_no`` and the text ``line_json``
+    @stations/PATH                            restored station lists, whatever their own path
 
-The ``FEED`` and ``REGION`` levels are optional. Names may be percent-escaped.
+``FEED`` and ``REGION`` are any number of levels, or none. Names may be percent-escaped; those that start with a dot
+or an underscore are hidden.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import datetime
 
 import pyarrow as pa
@@ -17,13 +20,22 @@ from pyspark.sql import functions as F
 
 from railcast.functions.clock import wall_clock
 from railcast.functions.slots import page_slot
+from railcast.operators.rows import shuffle_width
+from railcast.schemas import LOG_LINE
 from railcast.sources import records
 from railcast.sources.records import DEFAULT_PREFIXES, Prefixes
 from railcast.storage.files import Folder
 
 LOG_FOLDER = "feedback"
+NUMBERED_LOG_FOLDER = "numbered-feedback"
 
-# How to scan whole documents and log lines. ``binaryFile`` opens a file much faster than ``wholetext`` does.
+# Restored paths have their at signs escaped, so no page can land here.
+RESTORED_STATIONS = "@stations"
+
+# A task hands on the documents that it has read whenever they reach this size.
+_BATCH_BYTES = 16 << 20
+
+# How to stream whole documents, and scan log lines. ``binaryFile`` opens a file much faster than ``wholetext`` does.
 _DOCUMENTS = {
     "format": "binaryFile",
     "schema": "path string, modificationTime timestamp, length bigint, content binary",
@@ -52,27 +64,44 @@ class Landing:
 
     def connections(self, since: datetime | None = None) -> DataFrame:
         """The entries of all pages, or of those whose slot is not before ``since``. Others are not opened."""
-        files = self.spark.read.load(self.path, **_DOCUMENTS)
-        pages = self._texts(files, "page_path", "page_json").unionByName(self._empty_files())
+        files = self._page_files()
         if since is not None:
-            pages = pages.where(page_slot("page_path") >= wall_clock(since))
-        return records.check_pages(pages, self.prefixes)
+            files = files.where(F.col("slot") >= wall_clock(since))
+        return records.check_pages(self._open(files, "page_path", "page_json"), self.prefixes)
+
+    def page_texts(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The ``page_path`` and ``page_json`` of all pages, or of those whose path is in ``wanted``."""
+        files = self._page_files() if wanted is None else self._page_files().join(wanted, "page_path", "left_semi")
+        return self._open(files, "page_path", "page_json")
 
     def stations(self) -> DataFrame:
         """The entries of all station lists."""
-        folders = self.folder.glob("{stations,*/stations}")
-        documents = self._texts(self.spark.read.load(folders, **_DOCUMENTS), "document_path", "document_json")
-        empty = self._empty_files([folder.removeprefix(f"{self.path}/") for folder in folders])
-        return records.check_station_documents(documents.union(empty), self.prefixes)
+        is_restored = F.col("name").startswith(RESTORED_STATIONS)
+        has_landed = F.col("name").rlike(r"(?s)(\A|/)stations/.*\.json\z") & page_slot("path").isNull()
+        path = F.when(is_restored, F.substr("path", F.lit(len(RESTORED_STATIONS) + 2))).otherwise(F.col("path"))
+        files = self._listing().where(is_restored | has_landed).withColumn("document_path", path)
+        return records.check_station_documents(self._open(files, "document_path", "document_json"), self.prefixes)
 
     def reports(self) -> DataFrame:
         """The lines of the feedback log."""
-        lines = self.spark.read.load(self.folder.glob(LOG_FOLDER), **_LINES)
-        return records.check_log_lines(self._texts(lines, "log_path", "line_json"), self.prefixes)
+        return records.check_log_lines(self.log_lines(), self.prefixes)
+
+    def log_lines(self) -> DataFrame:
+        """Each ``line_json`` with its ``log_path``: its number if it has one, or else its file."""
+        folders = [f"{self.path}/{name}" for name in self.folder.glob(LOG_FOLDER)]
+        lines = self._texts(self.spark.read.load(folders, **_LINES), "log_path", "line_json")
+        return lines.union(self.numbered_lines()) if self.folder.exists(NUMBERED_LOG_FOLDER) else lines
+
+    def numbered_lines(self) -> DataFrame:
+        """The log lines that have a number, by which a later version of each can be found."""
+        folders = [f"{self.path}/{name}" for name in self.folder.glob(NUMBERED_LOG_FOLDER)]
+        lines = self.spark.read.load(folders, format="json", schema=LOG_LINE)
+        return lines.selectExpr(f"coalesce(string(line_no), '{NUMBERED_LOG_FOLDER}') AS log_path", "line_json")
 
     def empty_pages(self) -> DataFrame:
         """The unreadable rows of pages without a single byte, which no stream delivers."""
-        return records.check_pages(self._empty_files(), self.prefixes)
+        empty = self._page_files().where("size = 0").selectExpr("page_path", "'' AS page_json")
+        return records.check_pages(empty, self.prefixes)
 
     def connection_stream(self, files_per_batch: int) -> DataFrame:
         """The entries of pages as they land, oldest file first, with the file's time as ``landed_at``."""
@@ -86,11 +115,18 @@ class Landing:
         lines = self._stream(f"{self.path}/{LOG_FOLDER}", files_per_batch, _LINES)
         return records.check_log_lines(self._texts(lines, "log_path", "line_json"), self.prefixes)
 
-    def files(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The ``page_path`` and ``size`` of every file, or of those in ``folders``. Tasks list them in parallel."""
+    def files(self) -> DataFrame:
+        """The ``page_path`` and ``size`` of every file."""
+        return self._listing().selectExpr("path AS page_path", "size")
+
+    def _page_files(self) -> DataFrame:
+        files = self._listing().where(~F.col("name").startswith(RESTORED_STATIONS))
+        return records.only_pages(files.withColumnRenamed("path", "page_path"))
+
+    def _listing(self) -> DataFrame:
+        """Each visible file's ``name`` as stored, unescaped ``path`` and ``size``. Tasks list folders in parallel."""
         filesystem, root = self.folder.for_tasks()
-        if folders is None:
-            folders = [info.base_name for info in filesystem.get_file_info(arrow_fs.FileSelector(root))]
+        folders = [info.base_name for info in filesystem.get_file_info(arrow_fs.FileSelector(root))]
 
         def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for name in (name for batch in batches for name in batch["name"].to_pylist()):
@@ -102,12 +138,29 @@ class Landing:
 
         tops = self.spark.createDataFrame(pa.table({"name": pa.array(folders, pa.string())}))
         listed = tops.mapInArrow(list_files, "name string, size bigint")
-        return listed.select(_unescape(F.col("name")).alias("page_path"), "size")
+        return listed.where(~F.col("name").rlike(r"(\A|/)[._]")).withColumn("path", _unescape(F.col("name")))
+
+    def _open(self, files: DataFrame, path: str, text: str) -> DataFrame:
+        """The column ``path`` and the whole ``text`` of listed files.
+
+        Spark's own file sources would list the folder again, all of it in one process, and skip empty files.
+        """
+        filesystem, root = self.folder.for_tasks()
 
-    def _empty_files(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """Spark's file sources pass over documents of length 0, so these come from a listing."""
-        empty = self.files(folders).where("size = 0 AND page_path LIKE '%.json'")
-        return empty.selectExpr("page_path", "'' AS page_json")
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                contents, size = [], 0
+                for end, name in enumerate(batch["name"].to_pylist(), start=1):
+                    with filesystem.open_input_stream(f"{root}/{name}", compression=None) as file:
+                        contents.append(file.readall())
+                    size += len(contents[-1])
+                    if size >= _BATCH_BYTES or end == len(batch):
+                        yield pa.record_batch({path: batch[path][end - len(contents) : end], text: contents})
+                        contents, size = [], 0
+
+        dealt = files.select("name", path).repartition(shuffle_width(files), "name")
+        opened = dealt.mapInArrow(read_files, f"{path} string, {text} binary")
+        return opened.withColumn(text, F.col(text).cast("string"))
 
     def _stream(self, path: str, files_per_batch: int, scan: dict) -> DataFrame:
         return self.spark.readStream.load(path, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, **scan)
