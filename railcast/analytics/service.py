@@ -1,11 +1,11 @@
-"""The service as a passenger meets it: whole journeys, and the waits between trains."""
+"""The service as a passenger meets it: whole journeys, the waits between trains, and trains that never came."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railcast.functions.clock import epoch_micros, in_micros, seconds_between
+from railcast.functions.clock import calendar_day, epoch_micros, in_micros, seconds_between
 from railcast.schemas import RUN_ORDER
 
 # A longer pause between two departures of a route starts a new journey.
@@ -73,3 +73,22 @@ def station_headways(connections: DataFrame) -> DataFrame:
         F.expr("IF(sum(n) > 1, max(gap), NULL) AS max_gap"),
         F.expr("try_divide(sum(gap * gap), 2 * sum(gap)) AS mean_wait"),
     )
+
+
+def missing_runs(connections: DataFrame) -> DataFrame:
+    """The days on which a route did not run although it does on most such weekdays between its first and last day.
+
+    ``n_days`` counts those weekdays, ``n_served`` the ones with departures, and ``usual_connections`` is the mean
+    over these. Connections are first counted per day, so the calendar bounds what is held for one route.
+    """
+    served = connections.groupBy("route", calendar_day("departuretime").alias("day")).count()
+    whole_route = Window.partitionBy("route")
+    usual_weekdays = (
+        served.withColumns({"opened": F.min("day").over(whole_route), "closed": F.max("day").over(whole_route)})
+        .groupBy("route", F.expr("opened + datediff(day, opened) % 7 AS first_day"), "closed")
+        .agg(F.collect_list("day").alias("served"), F.avg("count").alias("usual_connections"))
+        .selectExpr("*", "datediff(closed, first_day) DIV 7 + 1 AS n_days", "bigint(size(served)) AS n_served")
+        .where("2 * n_served > n_days")
+    )
+    missed = "explode(array_except(sequence(first_day, closed, INTERVAL 7 DAYS), served)) AS travel_day"
+    return usual_weekdays.selectExpr("route", missed, "n_days", "n_served", "usual_connections")

@@ -1,6 +1,7 @@
 """Load, maintain and learn from a rail warehouse."""
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -25,11 +26,12 @@ from railcast.sources.records import Prefixes
 from railcast.storage.table import Table
 from railcast.streaming.pages import insert_if_absent, quarantine_empty_pages
 from railcast.streaming.runner import FILES_PER_BATCH, Schedule, run_to_end
-from railcast.warehouse import maintenance
+from railcast.warehouse import corrections, maintenance, retention
 from railcast.warehouse.catalog import Warehouse
 from railcast.warehouse.exchange import send_tables
 from railcast.warehouse.load import load_warehouse
 from railcast.warehouse.quarantine import count_violations
+from railcast.warehouse.reader import WarehouseReader
 from railcast.warehouse.status import table_status
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -55,6 +57,10 @@ def _prefix(text: str) -> tuple[str, str]:
 _REPEATABLE = {"action": "append", "default": []}
 _OPTIONS = {
     "job": {"choices": sorted(jobs()), "metavar": "JOB", "help": "one of: %(choices)s"},
+    "query": {"help": "SQL over the published tables and views"},
+    "--keep": {"help": "folder for the tables, models and exports that the job stores; otherwise they are scratch"},
+    "--view": {**_REPEATABLE, "type": _assignment, "help": "NAME=QUERY of a view to publish beside the standard ones"},
+    "--refetched": {"required": True, "help": "folder where a second fetch of the files has landed"},
     "--data": {"required": True, "help": "folder of a data set's Parquet tables"},
     "--landing": {"required": True, "help": "folder where the raw files land"},
     "--prefix": {**_REPEATABLE, "type": _prefix, "help": "a prefix of the feeds' identifiers, as KIND=URI"},
@@ -137,6 +143,34 @@ def deduplicate(spark: SparkSession, args: Namespace) -> None:
     maintenance.remove_duplicate_connections(Warehouse(spark, args.warehouse))
 
 
+def replay(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load quarantined pages and lines again from their corrected versions."""
+    return corrections.replay_quarantine(*_both_fetches(spark, args), Warehouse(spark, args.warehouse))
+
+
+def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Carry corrected pages, withdrawn connections and the whole refetched log into the warehouse."""
+    return corrections.reconcile(*_both_fetches(spark, args), Warehouse(spark, args.warehouse))
+
+
+def obsolete(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the folders that hold no current rows and can be removed."""
+    return retention.obsolete_folders(Warehouse(spark, args.warehouse))
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Store the names of all tables and views with the warehouse, for readers in other sessions."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.publish()
+    for name, query in args.view:
+        warehouse.publish_sql(name, query)
+
+
+def sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Query the published tables and views."""
+    return WarehouseReader(spark, args.warehouse).sql(args.query)
+
+
 def status(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show each table's size and the high-water mark."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -147,7 +181,8 @@ def status(spark: SparkSession, args: Namespace) -> DataFrame:
 def send(spark: SparkSession, args: Namespace) -> None:
     """Append the stored rows that an external SQL database lacks."""
     warehouse = Warehouse(spark, args.warehouse)
-    send_tables(Database(spark, args.url), warehouse.connections(), warehouse.stations(), warehouse.reports())
+    tables = (warehouse.connections(), warehouse.stations(), warehouse.reports(), warehouse.hops())
+    send_tables(Database(spark, args.url), *tables)
 
 
 def train_delay(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -176,7 +211,12 @@ def crowding_experiment(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made job on a data set."""
-    return jobs()[args.job](spark, args.data)
+    job = jobs()[args.job]
+    if not args.keep:
+        return job(spark, args.data)
+    if "output_dir" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.job} stores nothing beside its result; use --output to keep that.")
+    return job(spark, args.data, output_dir=args.keep)
 
 
 _COMMANDS: dict[Command, tuple[str, ...]] = {
@@ -190,13 +230,18 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     merge_stations: (*_FILES_INTO_WAREHOUSE, "--output"),
     refresh_hops: _FILES_INTO_WAREHOUSE,
     deduplicate: ("--warehouse",),
+    replay: (*_FILES_INTO_WAREHOUSE, "--refetched", "--output"),
+    reconcile: (*_FILES_INTO_WAREHOUSE, "--refetched", "--output"),
+    obsolete: ("--warehouse", "--output"),
+    publish: ("--warehouse", "--view"),
+    sql: ("query", "--warehouse", "--output"),
     status: ("--warehouse", "--output"),
     send: ("--warehouse", "--url"),
     train_delay: ("--warehouse", "--model", "--output"),
     score_delay: ("--warehouse", "--model", "--output"),
     score_new: ("--warehouse", "--model", "--predictions"),
     crowding_experiment: ("--warehouse", "--output"),
-    run: ("job", "--data", "--output"),
+    run: ("job", "--data", "--keep", "--output"),
 }
 
 
@@ -228,3 +273,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _landing(spark: SparkSession, args: Namespace) -> Landing:
     return Landing(spark, args.landing, Prefixes(**dict(args.prefix)))
+
+
+def _both_fetches(spark: SparkSession, args: Namespace) -> tuple[Landing, Landing]:
+    original = _landing(spark, args)
+    return original, Landing(spark, args.refetched, original.prefixes)

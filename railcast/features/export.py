@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railcast.operators.rows import shuffle_width
 from railcast.storage.scratch import materialize
+from railcast.storage.versions import Versions
 
 FEATURE_EXPORT_ORDER = ["occupancy", "trip", "departuretime"]
 
@@ -14,18 +15,30 @@ FEATURE_EXPORT_ORDER = ["occupancy", "trip", "departuretime"]
 MAX_EXPORT_FILES = 100_000
 
 
-def export_sorted(rows: DataFrame, order: Sequence[str], path: str) -> None:
-    """Write a new folder whose Parquet files, in name order, hold ``rows`` sorted by ``order``."""
+def export_sorted(rows: DataFrame, order: Sequence[str], path: str) -> str:
+    """Write and return a folder whose Parquet files, in name order, hold ``rows`` sorted by ``order``.
+
+    Each export is a new version below ``path``, so one that was stopped can simply be run again.
+    """
     # Stored first, because choosing ranges reads the rows an extra time. A row's place there breaks ties,
     # which lets a very common sort key span several files.
     placed = materialize(rows).selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS _tie")
     ranges = placed.repartitionByRange(min(shuffle_width(rows), MAX_EXPORT_FILES), *order, "_tie")
-    ranges.sortWithinPartitions(*order).drop("_tie").write.option("maxRecordsPerFile", 0).parquet(path)
+    exports = Versions(rows.sparkSession, path)
+    number = exports.begin()
+    writer = ranges.sortWithinPartitions(*order).drop("_tie").write.option("maxRecordsPerFile", 0)
+    writer.mode("append").parquet(exports.folder(number))
+    exports.complete(number, {"order": list(order)})
+    return exports.folder(number)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of an export with their ``position``, from 1 through the files in name order."""
-    rows = spark.read.parquet(path).selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
+    """The rows of the last complete export with their ``position``, from 1 through the files in name order."""
+    exports = Versions(spark, path)
+    if not (latest := exports.latest()):
+        raise FileNotFoundError(f"Nothing has been exported to {path}")
+    files = spark.read.parquet(exports.folder(latest.number))
+    rows = files.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
     # One row per file, so MAX_EXPORT_FILES bounds both the window and the broadcast.
     rows_before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
     offsets = rows.groupBy("_file").count().select("_file", rows_before.alias("_offset"))

@@ -6,21 +6,18 @@ An empty cell is null, never 0, which would mean "this very stop".
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railcast.functions.literals import array_literal
 from railcast.operators.joins import splittable_join
 from railcast.operators.ordered import number_rows
 from railcast.operators.rows import shuffle_width
 from railcast.schemas import BOARDING, BOARDING_AS_CALL, CALL
 from railcast.storage.scratch import materialize
 
-# Beyond this many columns a table is no longer workable, and matrix rows are written as maps instead.
-MAX_WIDE_COLUMNS = 5_000
-
 
 def hop_cells(hops: DataFrame, stations: DataFrame) -> DataFrame:
     """The filled cells: each boarding's ``mean_distance`` to each ``stationname``. Namesakes share a cell.
@@ -46,10 +43,7 @@ def attach_cells(features: DataFrame, cells: DataFrame, column: str = "stationna
 
 @dataclass(frozen=True)
 class HopMatrix:
-    """The filled ``cells`` with their ``column_index``, and the ``vocabulary`` that names the columns.
-
-    Station names make poor column names (dots, commas, case), so written columns are called ``station_N``.
-    """
+    """The filled ``cells`` with their ``column_index``, and the ``vocabulary`` that names the columns."""
 
     cells: DataFrame
     vocabulary: DataFrame
@@ -59,34 +53,23 @@ class HopMatrix:
         """Number the names that the hops reach in code point order, from 0."""
         cells = materialize(hop_cells(hops, stations))
         numbered = number_rows(cells.select("stationname").distinct(), ["stationname"], "number")
-        vocabulary = materialize(
-            numbered.selectExpr(
-                "CAST(number AS INT) AS column_index", "concat('station_', number) AS column_name", "stationname"
-            )
-        )
+        vocabulary = materialize(numbered.selectExpr("CAST(number AS INT) AS column_index", "stationname"))
         cells = cells.join(vocabulary, "stationname")
         return cls(cells.select(*BOARDING, "stationname", "column_index", "mean_distance"), vocabulary)
 
     def wide(self) -> DataFrame:
-        """One row per boarding and one column per station name."""
+        """One row per boarding, whose ``distances`` have an element per station name."""
         return widen(matrix_rows(self.cells, "column_index"), self.vocabulary)
 
 
 def widen(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Replace the map ``cells``, keyed by ``column_index``, with the columns that ``vocabulary`` lists.
+    """Replace the map ``cells`` with the array ``distances``: the columns of ``vocabulary`` by ``column_index``.
 
-    Empty cells take the vocabulary's ``fill_value`` if it has one. A vocabulary of more than
-    ``MAX_WIDE_COLUMNS`` leaves the map in place; together they hold the same information.
+    Empty cells take the vocabulary's ``fill_value`` if it has one. Unlike separate table columns, an array works
+    at any width. The vocabulary is no larger than one row of the result.
     """
-    columns = [row.asDict() for row in vocabulary.orderBy("column_index").take(MAX_WIDE_COLUMNS + 1)]
-    if len(columns) > MAX_WIDE_COLUMNS:
-        return rows
+    listed = vocabulary.drop("stationname").toArrow().sort_by("column_index").to_pylist()
+    columns = array_literal(listed, "struct<column_index: int, fill_value: double>")
+    distances = F.transform(columns, lambda one: F.coalesce(F.col("cells")[one["column_index"]], one["fill_value"]))
     # The rows grow a hundredfold here, which the size of their input does not tell Spark.
-    return rows.repartition(shuffle_width(rows)).selectExpr("* EXCEPT (cells)", *map(_cell_sql, columns))
-
-
-def _cell_sql(column: Mapping) -> str:
-    cell = f"cells[{column['column_index']}]"
-    if "fill_value" in column:
-        cell = f"coalesce({cell}, {column['fill_value']!r}D)"
-    return f"{cell} AS {column['column_name']}"
+    return rows.repartition(shuffle_width(rows)).withColumn("distances", distances).drop("cells")

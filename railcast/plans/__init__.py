@@ -1,6 +1,5 @@
 """Ready-made jobs. Each is a function of ``(spark, data_dir)`` that returns its result as a DataFrame.
 
 ``data_dir`` holds the tables of :class:`railcast.sources.dataset.Dataset` and is only read. Jobs that store
-something do so in a fresh :class:`railcast.plans.workspace.Workspace`. To keep the output, call the library
-function behind the job with your own locations, or use the command line.
+tables, models or exports take an ``output_dir`` to keep them in; see :class:`railcast.plans.workspace.Workspace`.
 """

@@ -113,6 +113,11 @@ def station_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.station_headways(Dataset(spark, data_dir).connections)
 
 
+def missing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find trains that are absent on a weekday when they usually run: cancellations, or lost data."""
+    return service.missing_runs(Dataset(spark, data_dir).connections)
+
+
 def missed_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per stop the planned changes that delays break."""
     return transfers.missed_transfers(Dataset(spark, data_dir).connections)
@@ -157,9 +162,9 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.delay_quantiles(Dataset(spark, data_dir).connections)
 
 
-def approx_station_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_station_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of routes per stop and day, and estimate weekly and overall counts from those."""
-    space = Workspace(spark, data_dir)
+    space = Workspace(spark, data_dir, output_dir)
     daily = space.store("route_sketches", sketches.daily_route_sketches(space.data.connections))
     return sketches.station_routes(daily)
 

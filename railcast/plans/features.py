@@ -32,15 +32,15 @@ def connection_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.read_view(spark, views.CONNECTION_EVENTS)
 
 
-def all_departure_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_departure_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the delay features of the whole timetable, reported or not."""
-    space = Workspace(spark, data_dir)
+    space = Workspace(spark, data_dir, output_dir)
     return space.store("departure_features", tables.departure_features(space.data.connections, space.data.stations))
 
 
-def export_sorted_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_sorted_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the crowding features by label, trip and time, and list the exported rows with their position."""
-    folder = Workspace(spark, data_dir).path("export")
+    folder = Workspace(spark, data_dir, output_dir).path("export")
     export.export_sorted(occupancy_features(spark, data_dir), export.FEATURE_EXPORT_ORDER, folder)
     return export.read_export(spark, folder).select("position", *export.FEATURE_EXPORT_ORDER, "id", "useragent")
 
@@ -68,9 +68,9 @@ def stop_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_stops(Dataset(spark, data_dir).connections)
 
 
-def hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def hop_distances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the signed number of stops from each reported boarding to every stop of its run."""
-    space = Workspace(spark, data_dir)
+    space = Workspace(spark, data_dir, output_dir)
     space.warehouse.distance.replace(hops.hop_distances(space.data.connections, space.data.reports))
     return space.warehouse.hops()
 
@@ -105,12 +105,12 @@ def station_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return hop_matrix(Dataset(spark, data_dir)).vocabulary
 
 
-def distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the wide hop matrix with its vocabulary, and list its filled cells."""
-    space = Workspace(spark, data_dir)
+    space = Workspace(spark, data_dir, output_dir)
     matrix = hop_matrix(space.data)
-    space.table("distance_matrix").replace(matrix.wide())
-    space.table("distance_matrix_vocabulary").replace(matrix.vocabulary)
+    space.store("distance_matrix", matrix.wide())
+    space.store("distance_matrix_vocabulary", matrix.vocabulary)
     return matrix.cells
 
 

@@ -13,6 +13,7 @@ from railcast.ml.importance import permutation_importance
 from railcast.ml.imputation import learn_fill_values
 from railcast.ml.specs import CATEGORICAL_INPUTS, DEFAULT_SEED, DELAY_MODEL, OCCUPANCY_MODEL
 from railcast.ml.training import fit_and_evaluate, report_evaluation, stored_examples
+from railcast.operators.ordered import number_rows
 from railcast.plans.features import delay_features, hop_matrix, occupancy_features
 from railcast.plans.workspace import Workspace
 from railcast.schemas import CALL, CALL_AS_BOARDING
@@ -22,11 +23,11 @@ from railcast.storage.scratch import materialize
 from railcast.warehouse.load import load_warehouse
 
 
-def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the categorical crowding inputs by indicators, and store the vocabulary that names them."""
     rows = _categorical_rows(spark, data_dir)
     vocabulary = encoding.Vocabulary.of(rows, CATEGORICAL_INPUTS)
-    Workspace(spark, data_dir).table("indicators").replace(vocabulary.indicators())
+    Workspace(spark, data_dir, output_dir).store("indicators", vocabulary.indicators())
     return encoding.one_hot_encode(rows, vocabulary).select("id", "useragent", "hot", "width")
 
 
@@ -44,16 +45,17 @@ def train_test_split(
     return marked.select("id", "useragent", "occupancy", "is_train")
 
 
-def mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_impute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the hop matrix filled with the means from before the last week, and describe each column."""
-    space = Workspace(spark, data_dir)
+    space = Workspace(spark, data_dir, output_dir)
     matrix = hop_matrix(space.data)
     rows = attach_cells(occupancy_features(spark, data_dir), matrix.cells, "column_index")
     is_train = split.before_last_week(space.data.connections).alias("is_train")
     rows = materialize(rows.select("id", "useragent", "occupancy", is_train, "cells"))
-    columns = space.store("filled_matrix_vocabulary", matrix.vocabulary.join(learn_fill_values(rows), "column_index"))
-    space.table("filled_matrix").replace(widen(rows, columns))
-    return columns.drop("column_index", "column_name")
+    kept = materialize(matrix.vocabulary.join(learn_fill_values(rows), "column_index"))
+    columns = space.store("filled_matrix_vocabulary", number_rows(kept, ["column_index"], "element"))
+    space.store("filled_matrix", widen(rows, columns))
+    return columns.drop("column_index", "element")
 
 
 def delay_select_k_best(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +79,11 @@ def baseline_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_matrix(guessed, "occupancy")
 
 
-def occupancy_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def occupancy_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the crowding model on 70% of the feature rows, report how it does on the rest, and label them all."""
     examples = split.mark_training_rows(_occupancy_examples(spark, data_dir))
     training = fit_and_evaluate(examples, OCCUPANCY_MODEL)
-    report_evaluation(training.evaluation, Workspace(spark, data_dir).table("evaluation"))
+    report_evaluation(training.evaluation, Workspace(spark, data_dir, output_dir).table("evaluation"))
     return training.model.predict(examples).select("id", "useragent", "occupancy", "is_train", "predicted")
 
 
@@ -92,10 +94,10 @@ def occupancy_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.distance_experiment(occupancy_features(spark, data_dir), hops, data.stations)
 
 
-def top_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate several crowding forests, store every fold's score and report the best three."""
     fold_scores = tuning.cross_validate(_occupancy_examples(spark, data_dir), OCCUPANCY_MODEL)
-    return tuning.top_models(Workspace(spark, data_dir).store("fold_scores", fold_scores))
+    return tuning.top_models(Workspace(spark, data_dir, output_dir).store("fold_scores", fold_scores))
 
 
 def occupancy_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,24 +106,24 @@ def occupancy_input_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return permutation_importance(Classifier.fit(train, OCCUPANCY_MODEL), test, OCCUPANCY_MODEL)
 
 
-def crowding_for_all_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+def crowding_for_all_departures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the predicted crowding of every departure, including those that nobody reported."""
-    space = Workspace(spark, data_dir)
+    space = Workspace(spark, data_dir, output_dir)
     departures = departure_features(space.data.connections, space.data.stations)
     predictions = occupancy.predict_all_departures(occupancy_features(spark, data_dir), departures, space.path("model"))
     return space.store("predictions", predictions)
 
 
-def delay_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the delay model on 70% of its view, save it, and return its confusion matrix on the rest."""
     training = fit_and_evaluate(split.mark_training_rows(_delay_examples(spark, data_dir)), DELAY_MODEL)
-    training.model.save(spark, Workspace(spark, data_dir).path("model"))
+    training.model.save(spark, Workspace(spark, data_dir, output_dir).path("model"))
     return training.evaluation
 
 
-def delay_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_train_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the delay features, train, save the model, and label every row with the loaded copy."""
-    space = Workspace(spark, data_dir)
+    space = Workspace(spark, data_dir, output_dir)
     examples = split.mark_training_rows(_delay_examples(spark, data_dir, *CALL))
     training = fit_and_evaluate(examples, DELAY_MODEL)
     report_evaluation(training.evaluation, space.table("evaluation"))
@@ -130,18 +132,18 @@ def delay_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("id", "stationfrom", "traveldate", "vehicle", "delay_category", "is_train", "predicted")
 
 
-def delay_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_forward_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure the delay model as a true forecast: train on the past and predict the last week."""
-    space = Workspace(spark, data_dir)
+    space = Workspace(spark, data_dir, output_dir)
     data = space.data
     forecast = space.store("forecast", delay.forward_backtest(data.connections, data.stations, data.reports))
     report_evaluation(delay.backtest_evaluation(forecast), space.table("evaluation"))
     return forecast
 
 
-def delay_score_new_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_score_new_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The daily job: with a saved delay model, load the new pages and predict each new departure's class."""
-    space = Workspace(spark, data_dir)
+    space = Workspace(spark, data_dir, output_dir)
 
     def train() -> None:
         Classifier.fit(_delay_examples(spark, data_dir), DELAY_MODEL).save(spark, space.path("model"))

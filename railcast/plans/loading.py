@@ -1,105 +1,108 @@
 """Jobs that fill and maintain the warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railcast.operators.rows import use_all_cores
+from railcast.features.hops import hop_distances
+from railcast.operators.rows import union_all, use_all_cores
 from railcast.plans.workspace import Workspace
 from railcast.schemas import CONNECTION, SEQUENCED_CONNECTION
-from railcast.session import side_by_side
+from railcast.session import sibling_session, side_by_side
 from railcast.sources import records
 from railcast.sources.database import Database
 from railcast.sources.dataset import Dataset
 from railcast.storage.scratch import cached
-from railcast.warehouse import exchange, load, maintenance, status
+from railcast.warehouse import corrections, exchange, load, maintenance, retention, status
 from railcast.warehouse.catalog import Warehouse
 from railcast.warehouse.quarantine import count_violations
+from railcast.warehouse.reader import WarehouseReader
 
 
-def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_full_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild all four tables from the landed files and count what each holds and rejected."""
-    return status.load_summary(_fully_loaded(Workspace(spark, data_dir)))
+    return status.load_summary(_fully_loaded(Workspace(spark, data_dir, output_dir)))
 
 
-def feed_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_to_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from landed JSON through the warehouse to the crowding model's training table."""
-    return _fully_loaded(Workspace(spark, data_dir)).occupancy_features()
+    return _fully_loaded(Workspace(spark, data_dir, output_dir)).occupancy_features()
 
 
-def load_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_connections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the timetable pages into the connection table, keeping the first copy of each id."""
-    space = Workspace(spark, data_dir)
+    space = Workspace(spark, data_dir, output_dir)
     space.land_pages()
     with cached(space.landing.connections()) as checked:
         load.replace_connections(space.warehouse, checked)
     return space.warehouse.connections()
 
 
-def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_stations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the station lists into the station table."""
-    space = Workspace(spark, data_dir)
+    space = Workspace(spark, data_dir, output_dir)
     space.land_stations()
     with cached(space.landing.stations()) as checked:
         load.replace_stations(space.warehouse, checked)
     return space.warehouse.stations()
 
 
-def load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the feedback log into the report table."""
-    space = Workspace(spark, data_dir)
+    space = Workspace(spark, data_dir, output_dir)
     space.land_reports()
     with cached(space.landing.reports()) as checked:
         load.replace_reports(space.warehouse, checked)
     return space.warehouse.reports()
 
 
-def scan_new_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_new_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Preview the routine load: every valid entry of the page files at or after the high-water mark."""
-    space = Workspace(spark, data_dir)
+    space = Workspace(spark, data_dir, output_dir)
     space.land_pages()
     checked = space.landing.connections(since=load.high_water_mark(space.data.connections))
     return records.valid(checked).selectExpr(*records.PUBLICATION_ORDER, *CONNECTION.names)
 
 
-def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the routine load on the stored connections and return the table, with the added rows marked."""
-    space = _with_connections_and_pages(spark, data_dir)
+    space = _with_connections_and_pages(Workspace(spark, data_dir, output_dir))
     warehouse = load.load_warehouse(spark, space.landing.path, space.warehouse.location, wipe=False)
     return warehouse.connection.read().selectExpr(*CONNECTION.names, "source_page IS NOT NULL AS is_new")
 
 
-def late_page_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_page_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recover the connections whose pages all lie behind the high-water mark."""
-    space = _with_connections_and_pages(spark, data_dir)
+    space = _with_connections_and_pages(Workspace(spark, data_dir, output_dir))
     recovered = maintenance.backfill_late_pages(space.landing, space.warehouse)
     return recovered.selectExpr(*CONNECTION.names, "source_page AS page_path")
 
 
-def upsert_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_connections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the pages into the stored connections, latest copy first, and return every row's outcome."""
-    space = _with_connections_and_pages(spark, data_dir)
+    space = _with_connections_and_pages(Workspace(spark, data_dir, output_dir))
     changes = maintenance.upsert_connections(space.landing, space.warehouse)
     return space.warehouse.connections().join(changes, "id", "left").fillna({"outcome": "unchanged"})
 
 
-def dedup_last_physical(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_last_physical(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Remove the connections that repeat a later stored one's stops and times."""
-    space = Workspace(spark, data_dir)
+    space = Workspace(spark, data_dir, output_dir)
     space.copy_connections()
     maintenance.remove_duplicate_connections(space.warehouse)
     return space.warehouse.connection.read().selectExpr(*SEQUENCED_CONNECTION.names)
 
 
-def station_list_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_list_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored station list from the landed ones and return every station's outcome."""
-    space = Workspace(spark, data_dir)
+    space = Workspace(spark, data_dir, output_dir)
     side_by_side(spark, space.copy_stations, space.land_stations)
     outcomes = maintenance.merge_stations(space.landing, space.warehouse)
     return space.warehouse.stations().join(outcomes, "id")
 
 
-def hop_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def hop_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load new pages and reports into a filled warehouse, then update only the hops that they affect."""
-    space = Workspace(spark, data_dir)
+    space = Workspace(spark, data_dir, output_dir)
     side_by_side(spark, space.copy_connections, space.copy_reports, space.land_pages, space.land_reports)
     load.rebuild_hops(space.warehouse)
     side_by_side(
@@ -111,6 +114,50 @@ def hop_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return space.warehouse.hops()
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load pages and log, then replay what was rejected from their second fetch; show what became of each entry."""
+    space = Workspace(spark, data_dir, output_dir)
+    refetched, *_ = side_by_side(spark, space.land_refetch, space.land_pages, space.land_numbered_reports)
+    with cached(space.landing.connections()) as connections, cached(space.landing.reports()) as reports:
+        load.replace_connections(space.warehouse, connections)
+        load.replace_reports(space.warehouse, reports)
+    return corrections.replay_quarantine(space.landing, refetched, space.warehouse)
+
+
+def refetch_reconcile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """After a full load, carry a second fetch's corrections and withdrawals in; count the changes per run."""
+    space = Workspace(spark, data_dir, output_dir)
+    warehouse, refetched = side_by_side(spark, lambda: _fully_loaded(space), space.land_refetch)
+    return corrections.reconcile(space.landing, refetched, warehouse)
+
+
+def warehouse_shared_access(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show what a reader in another session sees of each table and view, before and after a routine load."""
+    space = Workspace(spark, data_dir, output_dir)
+    warehouse, _ = side_by_side(spark, lambda: _copied_warehouse(space), space.land_pages)
+    warehouse.publish()
+    reader, seen = WarehouseReader(sibling_session(spark), warehouse.location), space.table("seen_by_reader")
+    seen.append(_in_stage("before", status.reader_summary(reader)))
+    load.load_warehouse(spark, space.landing.path, warehouse.location)
+    seen.append(_in_stage("after", status.reader_summary(reader)))
+    return seen.read()
+
+
+def warehouse_retention(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Deduplicate, merge and reload a warehouse, freeing what each step supersedes; compare rows with those on disk."""
+    space = Workspace(spark, data_dir, output_dir)
+    side_by_side(spark, lambda: _copied_warehouse(space), space.land_pages, space.land_stations, space.land_reports)
+    warehouse, freed = space.warehouse, {}
+    maintenance.remove_duplicate_connections(warehouse)
+    load.rebuild_hops(warehouse)
+    freed["dedup"] = retention.free_storage(warehouse)
+    maintenance.upsert_connections(space.landing, warehouse)
+    freed["merge"] = retention.free_storage(warehouse)
+    load.load_warehouse(spark, space.landing.path, warehouse.location, wipe=True)
+    freed["wipe"] = retention.free_storage(warehouse)
+    return union_all([_in_stage(stage, rows) for stage, rows in freed.items()])
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what the landed files would violate, without writing anything."""
     data = Dataset(spark, data_dir)
@@ -131,7 +178,8 @@ def warehouse_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the configured SQL database the stored rows that it lacks, and describe each station from its copy."""
     data, database = Dataset(spark, data_dir), Database.configured(spark)
-    exchange.send_tables(database, data.connections, data.stations, data.reports)
+    hops = hop_distances(data.connections, data.reports)
+    exchange.send_tables(database, data.connections, data.stations, data.reports, hops)
     return exchange.station_overview(database)
 
 
@@ -140,7 +188,16 @@ def _fully_loaded(space: Workspace) -> Warehouse:
     return load.load_warehouse(space.spark, space.landing.path, space.warehouse.location, wipe=True)
 
 
-def _with_connections_and_pages(spark: SparkSession, data_dir: str) -> Workspace:
-    space = Workspace(spark, data_dir)
-    side_by_side(spark, space.copy_connections, space.land_pages)
+def _copied_warehouse(space: Workspace) -> Warehouse:
+    side_by_side(space.spark, space.copy_connections, space.copy_stations, space.copy_reports)
+    load.rebuild_hops(space.warehouse)
+    return space.warehouse
+
+
+def _with_connections_and_pages(space: Workspace) -> Workspace:
+    side_by_side(space.spark, space.copy_connections, space.land_pages)
     return space
+
+
+def _in_stage(stage: str, rows: DataFrame) -> DataFrame:
+    return rows.select(F.lit(stage).alias("stage"), "*")

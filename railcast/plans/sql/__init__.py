@@ -2,13 +2,15 @@
 
 They favour the obvious formulation, pairs and grids included, and share no code with the Spark jobs.
 A file names the others that it reads on lines like ``-- uses: first, second as table``; with ``as``, the other
-file's rows stand in for one of the data set's tables.
+file's rows stand in for one of the data set's tables. Files on a line ``-- nests: ...`` keep their stand-ins to
+themselves.
 """
 
 import re
 from importlib.resources import files
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_NESTS = re.compile(r"^-- nests: (.+)$", re.MULTILINE)
 
 
 def statement(name: str) -> str:
@@ -21,7 +23,7 @@ def statement(name: str) -> str:
 
 def _with_dependencies(name: str, alias: str) -> dict[str, str]:
     text = files(__name__).joinpath(f"{name}.sql").read_text()
-    parts: dict[str, str] = {}
+    parts = {nested: statement(nested) for line in _NESTS.findall(text) for nested in line.split(", ")}
     for line in _USES.findall(text):
         for use in line.split(", "):
             used, _, known_as = use.partition(" as ")

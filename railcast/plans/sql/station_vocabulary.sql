@@ -1,2 +1,2 @@
 -- uses: distance_matrix
-SELECT DISTINCT column_index, 'station_' || column_index AS column_name, stationname FROM distance_matrix
+SELECT DISTINCT column_index, stationname FROM distance_matrix

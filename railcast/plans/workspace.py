@@ -11,27 +11,38 @@ from railcast.warehouse.catalog import Warehouse
 
 
 class Workspace:
-    """An empty landing folder, an empty warehouse and room for results, all in shared scratch space."""
+    """An empty landing folder in shared scratch space, a warehouse, and room for results.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Warehouse and results go to ``output_dir``, where they replace those of an earlier run. Without one they are
+    scratch too, and last as long as the application.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
         self.data = Dataset(spark, data_dir)
-        self._root = scratch_folder(spark, "workspace")
+        self._scratch = scratch_folder(spark, "workspace")
+        self._output = output_dir or self._scratch
         self.warehouse = Warehouse(spark, self.path("warehouse"))
-        self.landing = Landing(spark, self.path("landing"))
-        self.landing.folder.create()
+        self.landing = self._new_landing("landing")
 
     def path(self, name: str) -> str:
-        """A location for a result, a model or a stream's checkpoint."""
-        return f"{self._root}/{name}"
+        """A location for a result or a model."""
+        return f"{self._output}/{name}"
+
+    def scratch(self, name: str) -> str:
+        """A location for what only this run needs, such as a stream's input and checkpoint."""
+        return f"{self._scratch}/{name}"
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
-        """A result table."""
-        return Table(self.spark, self.path(name), partition_by)
+        """A result table to append to, without the rows of an earlier run."""
+        table = Table(self.spark, self.path(name), partition_by)
+        if table.exists():
+            table.replace(table.read().limit(0))
+        return table
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a result table and read it back."""
-        table = self.table(name)
+        table = Table(self.spark, self.path(name))
         table.replace(rows)
         return table.read()
 
@@ -47,6 +58,17 @@ class Workspace:
         """Restore the archived feedback log as files."""
         archive.restore_log_lines(self.data.log_lines, self.landing)
 
+    def land_numbered_reports(self) -> None:
+        """Restore the archived feedback log as files that keep each line's number."""
+        archive.restore_numbered_lines(self.data.log_lines, self.landing)
+
+    def land_refetch(self) -> Landing:
+        """Restore the pages and the numbered log of the second fetch, in a landing folder of their own."""
+        refetched = self._new_landing("refetched")
+        archive.restore_pages(self.data.table("refetched_pages"), refetched)
+        archive.restore_numbered_lines(self.data.table("refetched_lines"), refetched)
+        return refetched
+
     def copy_connections(self) -> None:
         """Fill the warehouse's connection table with the data set's stored connections."""
         self.warehouse.import_connections(self.data.connections)
@@ -58,3 +80,8 @@ class Workspace:
     def copy_reports(self) -> None:
         """Fill the warehouse's report table with the data set's stored reports."""
         self.warehouse.import_reports(self.data.reports)
+
+    def _new_landing(self, name: str) -> Landing:
+        landing = Landing(self.spark, self.scratch(name))
+        landing.folder.create()
+        return landing

@@ -21,6 +21,10 @@ SETTINGS = {
     # Hub stations and popular trains skew joins; adaptive execution splits their partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The live boards never forget a period, so their state must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Timetable pages are small, and the default would give a task only some thirty of them.
     "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression costs milliseconds apiece.
@@ -36,6 +40,15 @@ def build_session(app_name: str = "railcast", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session on the same executors with the same SQL settings, but none of the views."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        if spark.conf.isModifiable(name) or name.startswith("spark.railcast."):
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], _Result]) -> list[_Result]:
     """Run independent jobs at once, so that one uses the cores that another leaves idle between its stages."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -102,6 +103,16 @@ class Database:
                 if attempt == INSERT_ATTEMPTS:
                     raise
 
+    def delete_others(self, table: str, rows: DataFrame, key: str = "id", split_by: str | None = None) -> None:
+        """Delete the stored rows whose ``key`` is not among ``rows``. Their keys reach the database as a table."""
+        stale = materialize(self.read(table, split_by).select(key).join(rows, key, "left_anti"))
+        if not stale.isEmpty():
+            staging = f"{table}_stale_{uuid.uuid4().hex[:8]}"
+            self.ensure_table(staging, stale, key)
+            self.insert_if_absent(staging, stale, key)
+            self.execute(f'DELETE FROM {table} WHERE "{key}" IN (SELECT "{key}" FROM {staging})')
+            self.execute(f"DROP TABLE {staging}")
+
     def _connect(self) -> closing:
         java = self.spark._jvm.java
         properties = java.util.Properties()

@@ -15,6 +15,8 @@ TABLES = {
     "timetable_pages": schemas.PAGE,
     "station_documents": schemas.STATION_DOCUMENT,
     "feedback_lines": schemas.LOG_LINE,
+    "refetched_pages": schemas.PAGE,
+    "refetched_lines": schemas.LOG_LINE,
 }
 
 

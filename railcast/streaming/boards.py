@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railcast.functions.delays import is_late
+from railcast.operators.joins import possibly_among
 from railcast.operators.rows import last_per_key
 from railcast.sources import records
 from railcast.storage.table import Table
@@ -16,8 +17,6 @@ from railcast.streaming.runner import Batch, Schedule, start
 STATION_HOUR = ["departurestop", "hour_start"]
 REPORT_PERIOD = ["period_start", "stationfrom", "occupancy"]
 
-BATCHES_PER_COMPACTION = 50
-
 
 class Board:
     """A stored aggregate with one current row per ``key``.
@@ -38,6 +37,15 @@ class Board:
         """The current rows."""
         return self._newest(self.table.read_versioned()).drop(VERSION)
 
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``, from only their partitions of a partitioned table."""
+        nearby = self.table.read_versioned().where(self.table.in_partitions_of(wanted))
+        return self._newest(possibly_among(nearby, wanted, self.key)).join(wanted, self.key, "left_semi").drop(VERSION)
+
+    def write(self, batch: Batch, changed: DataFrame) -> None:
+        """Make ``changed`` the current rows of their keys, unless this batch already did."""
+        batch.append(self.table, changed, keep=self._newest)
+
     def _newest(self, versioned: DataFrame) -> DataFrame:
         return last_per_key(versioned, self.key, [VERSION])
 
@@ -45,9 +53,7 @@ class Board:
         if batch.is_in(self.table):
             # Spark commits the aggregate's state only once the batch has been read to its end.
             batch.rows.write.format("noop").mode("append").save()
-        batch.append(self.table, batch.rows)
-        if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
-            self.table.compact(keep=self._newest)
+        self.write(batch, batch.rows)
 
 
 def hourly_station_delays(connections: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railcast.features.hops import match_reports
+from railcast.operators.joins import possibly_among
 from railcast.operators.rows import union_all
-from railcast.schemas import CALL, REPORT
+from railcast.schemas import BOARDING, CALL, REPORT
+from railcast.storage.scratch import cached
 from railcast.storage.table import Table
-from railcast.storage.versions import VERSION
 from railcast.streaming.runner import Batch, Schedule, start
 
 _DEPARTURE = ["id", "departuretime", "departuredelay"]
@@ -18,32 +19,36 @@ def match_streams(connections: DataFrame, reports: DataFrame, pairs: Table, sche
     """Append each pair of a report and its connection to ``pairs`` once, as soon as both have arrived.
 
     Either may take any time, so nothing can be forgotten. A stream-stream join would keep both histories in
-    the state store; here they are a table beside the checkpoint, of which a batch reads the days it names.
+    the state store; here they are a table beside the checkpoint, of which a batch reads the days that it names
+    and joins only the calls that it names.
     """
     arrivals = union_all(
         [
-            connections.select(_day("departuredate"), F.lit(False).alias("is_report"), *CALL, *_DEPARTURE),
-            reports.select(_day("traveldate"), F.lit(True).alias("is_report"), *REPORT.names),
+            connections.select(*_filing(CALL), F.lit(False).alias("is_report"), *CALL, *_DEPARTURE),
+            reports.select(*_filing(BOARDING), F.lit(True).alias("is_report"), *REPORT.names),
         ]
     )
     history = Table(pairs.spark, f"{schedule.checkpoint}/arrivals", partition_by="day")
-    history.ensure(arrivals.schema)
+    history.ensure(_in_batch(arrivals, 0).schema)
     pairs.ensure(_pairs(arrivals, arrivals).schema)
 
     def match(batch: Batch) -> None:
-        # Spark repeats only its last batch, so this batch is always the history's newest version.
-        batch.append(history, batch.rows)
-        stored, is_new = history.read_versioned(), F.col(VERSION) == history.version()
-        new = stored.where(is_new)
-        same_days = stored.where(F.col("day").isin(history.partitions_of(new)))
-        batch.append(pairs, _pairs(new, same_days).union(_pairs(same_days.where(~is_new), new)))
+        with cached(batch.rows) as new:
+            earlier = possibly_among(history.read_partitions(new).where(f"batch < {batch.number}"), new, ["call"])
+            batch.append(pairs, _pairs(new, union_all([new, earlier])).union(_pairs(earlier, new)))
+            batch.append(history, _in_batch(new, batch.number))
 
     return start(arrivals, match, schedule)
 
 
-def _day(date: str) -> Column:
-    """A partition for any date text: the text itself if it is a date key, else one for all the rest."""
-    return F.when(F.col(date).rlike(r"\A\d{8}\z"), F.col(date)).otherwise("other").alias("day")
+def _filing(call: list[str]) -> list[Column]:
+    """A hash of the ``call``, and its ``day``: the date text if that is a date key, else one value for all the rest."""
+    date = F.col(call[-1])
+    return [F.xxhash64(*call).alias("call"), F.when(date.rlike(r"\A\d{8}\z"), date).otherwise("other").alias("day")]
+
+
+def _in_batch(rows: DataFrame, number: int) -> DataFrame:
+    return rows.withColumn("batch", F.lit(number).cast("long"))
 
 
 def _pairs(with_reports: DataFrame, with_connections: DataFrame) -> DataFrame:

@@ -6,25 +6,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railcast.operators.rows import top_per_key, union_all
 from railcast.schemas import RUN, RUN_ORDER
-from railcast.storage.table import Table
+from railcast.storage.scratch import cached
+from railcast.streaming.boards import Board
 from railcast.streaming.runner import Batch, Schedule, start
 
 _SIGHTING = [*RUN_ORDER, "departurestop", "arrivalstop", "departuredelay"]
 
 
-def track_runs(connections: DataFrame, runs: Table, schedule: Schedule) -> StreamingQuery:
-    """Keep one row per run in ``runs``, a table partitioned by ``departuredate``.
+def track_runs(connections: DataFrame, runs: Board, schedule: Schedule) -> StreamingQuery:
+    """Keep one row per run in ``runs``, a board by ``RUN`` whose table is partitioned by ``departuredate``.
 
     The row holds the run's number of connections and the ``latest`` two, which is all that any later arrival
-    has to be compared with. A batch rewrites only the dates that it touches.
+    has to be compared with. A batch writes only the runs that it changes.
     """
     sightings = connections.select(*RUN, *_SIGHTING)
-    runs.ensure(_merge(_contributions(sightings)).schema)
+    runs.table.ensure(_merge(_contributions(sightings)).schema)
 
     def update(batch: Batch) -> None:
-        dates = runs.partitions_of(batch.rows)
-        stored = runs.read().where(F.col("departuredate").isin(dates))
-        batch.replace_partitions(runs, dates, _merge(_contributions(batch.rows).unionByName(stored)))
+        with cached(batch.rows) as arrived:
+            known = runs.look_up(arrived.select(RUN).distinct())
+            runs.write(batch, _merge(_contributions(arrived).unionByName(known)))
 
     return start(sightings, update, schedule)
 

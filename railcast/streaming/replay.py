@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from railcast.operators.ordered import number_rows
 from railcast.session import side_by_side
+from railcast.storage.scratch import materialize
 from railcast.streaming.runner import parquet_stream, run_to_end
 
 DELIVERIES = 3
@@ -23,6 +25,10 @@ class Replay:
     land: Callable[[DataFrame], None]
     stream: DataFrame
 
+    def least_deliveries(self) -> int:
+        """How many parts the rows need at least."""
+        return 1
+
     def deliveries(self, count: int) -> list[DataFrame]:
         """The rows in ``count`` successive parts of similar size. Rows that arrived together stay together."""
         shares = [part / count for part in range(1, count + 1)]
@@ -32,6 +38,31 @@ class Replay:
         return [self.rows.where(lower & upper) for lower, upper in zip(after, up_to)]
 
 
+@dataclass(frozen=True)
+class OrderedReplay(Replay):
+    """A replay of files whose order matters, so that no delivery may hold more than the ``files_per_batch``.
+
+    The files of a delivery are written in parallel, and a stream would cut it by the times at which they happen to
+    appear. Within one batch, a job can restore the order itself.
+    """
+
+    files_per_batch: int
+
+    @classmethod
+    def of(
+        cls, files: DataFrame, order: Sequence[str], land: Callable, stream: DataFrame, files_per_batch: int
+    ) -> "OrderedReplay":
+        """Replay stored rows, one per file, in ``order``."""
+        return cls(materialize(number_rows(files, order, "arrival")), F.col("arrival"), land, stream, files_per_batch)
+
+    def least_deliveries(self) -> int:
+        return -(-self.rows.count() // self.files_per_batch)
+
+    def deliveries(self, count: int) -> list[DataFrame]:
+        size = -(-self.rows.count() // count)
+        return [self.rows.where(self.arrival.between(part * size, (part + 1) * size - 1)) for part in range(count)]
+
+
 def replay_table(rows: DataFrame, arrival: Column, inbox: str) -> Replay:
     """Replay a table as Parquet files that appear in the folder ``inbox``."""
     stream = parquet_stream(rows.sparkSession, inbox, rows.schema)
@@ -41,6 +72,7 @@ def replay_table(rows: DataFrame, arrival: Column, inbox: str) -> Replay:
 def play(replays: Sequence[Replay], *jobs: Callable[[], StreamingQuery], deliveries: int = DELIVERIES) -> None:
     """Land one delivery of each replay, run the ``jobs`` until they have taken it, and so on to the last."""
     spark = replays[0].rows.sparkSession
-    for parts in zip(*[replay.deliveries(deliveries) for replay in replays]):
+    count = max(deliveries, *[replay.least_deliveries() for replay in replays])
+    for parts in zip(*[replay.deliveries(count) for replay in replays]):
         side_by_side(spark, *[partial(replay.land, part) for replay, part in zip(replays, parts)])
         run_to_end(spark, *jobs)

@@ -1,6 +1,6 @@
 """The tables of one warehouse and the views on them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +9,15 @@ from railcast.features import tables as features
 from railcast.features.events import connection_events
 from railcast.features.profiles import stored_profiles
 from railcast.features.traffic import total_traffic
+from railcast.functions.clock import date_key
 from railcast.schemas import CONNECTION, HOP, REPORT
 from railcast.storage.table import Table
 from railcast.storage.versions import Versions
 from railcast.warehouse import views
 
+# Noted with imported connections if any has a date that is not the day of its departure time.
+_MISDATED = "misdated"
+
 
 class Warehouse:
     """The tables ``connection``, ``station``, ``occupancy`` (reports) and ``distance`` (hops) in one folder.
@@ -27,6 +31,7 @@ class Warehouse:
         self.spark = spark
         self.full_loads = Versions(spark, f"{location}/_full_loads")
         self.location = self.full_loads.path.rpartition("/")[0]
+        self._published = Versions(spark, f"{location}/_views")
         self.connection = self._table("connection", partition_by="departuredate")
         self.station = self._table("station")
         self.occupancy = self._table("occupancy")
@@ -44,6 +49,12 @@ class Warehouse:
         """The stored connections without lineage."""
         return self.connection.read().selectExpr(*CONNECTION.names)
 
+    def latest_connections(self) -> DataFrame:
+        """Stored connections among which is the last to depart: those of the newest date, if dates can be trusted."""
+        if self.connection.progress(_MISDATED) > 0:
+            return self.connections()
+        return self.connections().where(F.col("departuredate").isin(self.connection.partitions()[-1:]))
+
     def stations(self) -> DataFrame:
         """The stored stations."""
         return self.station.read()
@@ -70,7 +81,9 @@ class Warehouse:
 
     def import_connections(self, connections: DataFrame) -> None:
         """Replace the connection table with rows that another system stored, in their ``load_seq`` order."""
-        self.connection.replace(self.with_lineage(connections, "CAST(NULL AS STRING)", "load_seq"))
+        n_misdated = connections.where(F.col("departuredate") != date_key("departuretime")).count()
+        rows = self.with_lineage(connections, "CAST(NULL AS STRING)", "load_seq")
+        self.connection.replace(rows, {_MISDATED: n_misdated})
 
     def import_reports(self, reports: DataFrame) -> None:
         """Replace the report table with rows that another system stored."""
@@ -82,10 +95,33 @@ class Warehouse:
         return rows.withColumn("load_no", F.lit(self.connection.version() + 1))
 
     def publish(self, *names: str) -> None:
-        """Publish views by name, or all of them. They follow every later write of this session."""
-        queries = self._view_queries()
-        for name in names or queries:
-            views.publish_view(name, queries[name](), self.location)
+        """Publish standard tables and views by name, or all of them, for this session and for readers in others."""
+        self._publish({name: {"standard": name} for name in names or self._view_queries()})
+
+    def publish_sql(self, name: str, query: str) -> None:
+        """Publish a query over the published standard tables and views, replacing an older definition."""
+        self._publish({name: {"sql": query}})
+
+    def published(self) -> dict[str, dict[str, str]]:
+        """The stored definition of each published name."""
+        latest = self._published.latest()
+        return latest.notes if latest else {}
+
+    def define_views(self, definitions: Mapping[str, Mapping[str, str]]) -> None:
+        """Make ``definitions`` views of this session. They follow the writes of this session, and store nothing."""
+        for name, definition in sorted(definitions.items(), key=lambda item: "sql" in item[1]):
+            if "sql" in definition:
+                query = self.spark.sql(definition["sql"])
+            else:
+                query = self._view_queries()[definition["standard"]]()
+            views.publish_view(name, query, self.location)
+
+    def _publish(self, definitions: dict[str, dict[str, str]]) -> None:
+        stored = self.published()
+        needed = stored if any("sql" in definition for definition in definitions.values()) else {}
+        self.define_views(needed | definitions)
+        if stored | definitions != stored:
+            self._published.complete(self._published.begin(), stored | definitions)
 
     def _view_queries(self) -> dict[str, Callable[[], DataFrame]]:
         return {
@@ -98,8 +134,8 @@ class Warehouse:
         }
 
     def _republish(self) -> None:
-        for name in views.views_on(self.spark, self.location):
-            self.publish(name)
+        if in_use := views.views_on(self.spark, self.location):
+            self.define_views({name: definition for name, definition in self.published().items() if name in in_use})
 
     def _table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, f"{self.location}/{name}", partition_by, on_change=self._republish)

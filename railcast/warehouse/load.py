@@ -114,7 +114,7 @@ def _load_everything(landing: Landing, warehouse: Warehouse, strict: bool) -> No
 
 
 def _load_new_pages(landing: Landing, warehouse: Warehouse, strict: bool) -> None:
-    with cached(landing.connections(since=high_water_mark(warehouse.connections()))) as checked:
+    with cached(landing.connections(since=high_water_mark(warehouse.latest_connections()))) as checked:
         if strict:
             require_valid(checked, "page_path")
         # The rejects go first: storing the connections moves the mark past their pages.

@@ -25,7 +25,7 @@ MOVEMENT = ["departurestop", "departuretime", "arrivalstop", "arrivaltime"]
 
 def backfill_late_pages(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Add and return the connections that the routine load misses, as all their pages lie behind the mark."""
-    before, mark = warehouse.connection.version(), high_water_mark(warehouse.connections())
+    before, mark = warehouse.connection.version(), high_water_mark(warehouse.latest_connections())
     if mark is not None:
         with cached(landing.connections()) as checked:
             is_behind = F.col("slot") < wall_clock(mark)
@@ -62,9 +62,12 @@ def upsert_connections(landing: Landing, warehouse: Warehouse) -> DataFrame:
 
 def remove_duplicate_connections(warehouse: Warehouse) -> None:
     """Of connections with the same stops and times, keep only the one stored last."""
-    stored = warehouse.connection.read().withColumn("slot", page_slot("source_page"))
-    survivors = last_per_key(stored, MOVEMENT, ["load_no", "slot", "source_page", "load_seq", "id"])
-    warehouse.connection.replace(survivors.drop("slot"))
+
+    def survivors(stored: DataFrame) -> DataFrame:
+        dated = stored.withColumn("slot", page_slot("source_page"))
+        return last_per_key(dated, MOVEMENT, ["load_no", "slot", "source_page", "load_seq", "id"]).drop("slot")
+
+    warehouse.connection.compact(keep=survivors)
 
 
 def merge_stations(landing: Landing, warehouse: Warehouse) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railcast.operators.rows import union_all
 from railcast.warehouse.catalog import Warehouse
+from railcast.warehouse.reader import WarehouseReader
 
 _STOP_COLUMN = {"connection": "departurestop", "station": "id", "occupancy": "stationfrom", "distance": "stationfrom"}
 
@@ -37,3 +38,19 @@ def load_summary(warehouse: Warehouse) -> DataFrame:
         return counted.select(F.lit(name).alias("table_name"), "*", n_rejected.alias("n_rejected"))
 
     return union_all([summary(name, table.read()) for name, table in warehouse.tables().items()])
+
+
+def reader_summary(reader: WarehouseReader) -> DataFrame:
+    """What a reader sees in each standard table and view: rows, stops, the last departure and the traffic ahead."""
+
+    def summary(name: str) -> str:
+        columns = reader.spark.table(name).columns
+        last = "max(departuretime)" if "departuretime" in columns else "CAST(NULL AS TIMESTAMP_NTZ)"
+        ahead = "sum(absolute_freqs)" if "absolute_freqs" in columns else "CAST(NULL AS DOUBLE)"
+        return f"""
+            SELECT '{name}' AS table_name, count(*) AS n_rows,
+                count(DISTINCT {_STOP_COLUMN.get(name, "departurestop")}) AS n_stops,
+                {last} AS last_departure, {ahead} AS traffic_ahead
+            FROM {name}"""
+
+    return reader.sql(" UNION ALL ".join(map(summary, reader.names())))

@@ -18,14 +18,31 @@ def awkward_tables() -> dict[str, list[dict]]:
     chance = random.Random(11)
     stored = _connections(chance, days=[-9, -8, -1, 0])
     landed = _connections(chance, days=[0, 1]) + chance.sample(stored, 30)
-    return {
-        "rail_connections": stored,
+    tables = {
+        "rail_connections": stored + _weekly_route(),
         "rail_stations": _stations(),
         "crowding_reports": _reports(chance, stored),
         "timetable_pages": _pages(chance, landed),
         "station_documents": _station_documents(),
         "feedback_lines": _log_lines(chance, landed),
     }
+    return tables | {
+        "refetched_pages": _second_fetch(chance, _pages(chance, landed), "page_json", page_path=page_path(at("05:00"))),
+        "refetched_lines": _second_fetch(chance, tables["feedback_lines"], "line_json", line_no=1),
+    }
+
+
+def _weekly_route() -> list[dict]:
+    """It misses two of five Sundays, which is a gap, and two of four Mondays, which is none."""
+    days = [-43, -43, -42, -36, -21, -15]
+    return [connection("A", "B", at("23:59", day), "WK1", id=f"weekly/{n}") for n, day in enumerate(days)]
+
+
+def _second_fetch(chance: random.Random, files: list[dict], text: str, **new_key) -> list[dict]:
+    """Most of ``files``, half of them with the text of another, and one that is new."""
+    texts = [row[text] for row in files]
+    again = [row | {text: chance.choice([row[text], chance.choice(texts)])} for row in files if chance.random() < 0.8]
+    return [*again, files[0] | new_key]
 
 
 def _connections(chance: random.Random, days: list[int]) -> list[dict]:
@@ -114,7 +131,10 @@ def _station_documents() -> list[dict]:
         "lost": None,
         "cut": document(first)[:40],
     }
-    return [{"document_path": f"{name}/stations/stations.json", "document_json": text} for name, text in texts.items()]
+    paths = {f"{name}/stations/stations.json": text for name, text in texts.items()}
+    for n, unusual in enumerate(["eu/region-1/stations/stations.json", "_list.txt", page_path(at("08:00")), ""]):
+        paths[unusual] = document(station_entry(station(f"elsewhere {n}")))
+    return [{"document_path": path, "document_json": text} for path, text in paths.items()]
 
 
 def _log_lines(chance: random.Random, connections: list[dict]) -> list[dict]:

@@ -1,22 +1,37 @@
 """Ways to run jobs under test: many at once, as if the data were huge, or with a stop midway."""
 
+import inspect
 from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from railcast.analytics import propagation, rides
 from railcast.operators import joins, ordered, relaxation, rows
 from railcast.plans.catalog import jobs
+from railcast.session import sibling_session
+from railcast.storage import table
 from railcast.storage.versions import Versions
+from railcast.streaming import runner
 
 
-def run_jobs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
-    """Each job's rows as an Arrow table, or its error. Small jobs mostly wait, so several run at a time."""
+def run_jobs(spark: SparkSession, data_dir: str, names: Iterable[str], keep: Path | None = None) -> dict[str, Future]:
+    """Each job's rows as an Arrow table, or its error. What a job stores goes to its own folder in ``keep``.
+
+    Small jobs mostly wait, so several run at a time, each in a session of its own to keep their views apart.
+    """
+
+    def run(name: str) -> pa.Table:
+        job = jobs()[name]
+        options = {"output_dir": str(keep / name)} if keep and "output_dir" in inspect.signature(job).parameters else {}
+        return job(sibling_session(spark), data_dir, **options).toArrow()
+
     with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), jobs()[name]) for name in names}
+        return {name: pool.submit(run, name) for name in names}
 
 
 @contextmanager
@@ -30,6 +45,10 @@ def lowered_limits() -> Iterator[None]:
         patch.setattr(rows, "COPIES_PER_CHUNK", 3)
         patch.setattr(propagation, "BLOCK_LENGTH", 8)
         patch.setattr(rides, "BLOCK_LENGTH", 4)
+        patch.setattr(joins, "FILTER_WORDS", 2)
+        patch.setattr(runner, "FILES_PER_BATCH", 7)
+        patch.setattr(table, "WRITES_PER_COMPACTION", 2)
+        patch.setattr(table, "MAX_LISTED_PARTITIONS", 2)
         yield
 
 

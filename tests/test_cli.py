@@ -79,6 +79,16 @@ def test_maintain_the_warehouse_and_send_it_on(spark, tmp_path, options, output_
     assert database.read("rail_connections").count() == 3
 
 
+def test_correct_the_warehouse_and_query_it_by_name(tmp_path, options, output_of):
+    land(tmp_path / "refetched", {page_path(at("08:10")): page(FIRST, SECOND, THIRD)})
+    assert output_of("replay", *options("landing", "refetched", "warehouse")).empty
+    changes = output_of("reconcile", *options("landing", "refetched", "warehouse")).set_index("table_name")
+    assert changes["n_rows"].to_dict() == {"connection": 3, "occupancy": 0, "distance": 0}
+    assert sorted(output_of("obsolete", *options("warehouse"))["table_name"]) == ["connection", "distance", "occupancy"]
+    main(["publish", *options("warehouse"), "--view=legs=SELECT count(*) AS n FROM connection"])
+    assert list(output_of("sql", "SELECT n FROM legs", *options("warehouse"))["n"]) == [3]
+
+
 def test_fetch_downloads_what_is_missing_and_lists_what_failed(tmp_path, output_of):
     # Local files stand in for the feed. It has no page for 08:20.
     remote = Path(land(tmp_path / "remote", {"2024-10-07T08:00": "a", "2024-10-07T08:10": "b", "list": "c"})).as_uri()
@@ -100,6 +110,16 @@ def test_a_ready_made_job_is_shown(small_dir, capsys):
     assert "rail_connections" in capsys.readouterr().out
 
 
+def test_what_a_job_stores_can_be_kept_and_is_replaced_by_the_next_run(spark, small_dir, tmp_path):
+    sizes = []
+    for _ in range(2):
+        main(["run", "approx_station_routes", "--data", small_dir, "--keep", str(tmp_path)])
+        sizes.append(Table(spark, str(tmp_path / "route_sketches")).read().count())
+    assert sizes[0] == sizes[1] > 0
+    with pytest.raises(SystemExit, match="stores nothing"):
+        main(["run", "warehouse_status", "--data", small_dir, "--keep", str(tmp_path)])
+
+
 def test_an_unknown_kind_of_prefix_is_explained(capsys):
     with pytest.raises(SystemExit):
         main(["check", "--landing=anywhere", "--prefix=platform=p://"])

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from railcast.features.hops import hop_distances
 from railcast.sources.database import URL_SETTING, Database
 from railcast.sources.dataset import Dataset
 from railcast.warehouse import exchange
@@ -17,11 +18,12 @@ def database(spark):
 
 def test_overlapping_sends_come_back_once_and_unchanged(spark, database, awkward_dir):
     data = Dataset(spark, awkward_dir)
-    tables = (data.connections, data.stations, data.reports)
-    exchange.send_tables(database, *[rows.sample(0.5, seed=1) for rows in tables])
-    exchange.send_tables(database, *tables)
-    for table in exchange.SPLIT_COLUMNS:
-        assert_same_rows(exchange.read_table(database, table), data.table(table))
+    for share in (0.5, 1.0):
+        tables = [rows.sample(share, seed=1) for rows in (data.connections, data.stations, data.reports)]
+        tables.append(hop_distances(tables[0], tables[2]))
+        exchange.send_tables(database, *tables)
+    for table, rows in zip(exchange.SPLIT_COLUMNS, tables, strict=True):
+        assert_same_rows(exchange.read_table(database, table), rows)
     assert exchange.read_table(database, "rail_connections").rdd.getNumPartitions() == database.max_connections
     assert database.read("rail_connections", split_by="load_seq").count() == data.connections.count()
 

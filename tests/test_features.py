@@ -1,6 +1,7 @@
 """Hop counts and features against cases worked out by hand, and the shape of their plans."""
 
 import re
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,11 +14,26 @@ from railcast.features import export, matrix, tables
 from railcast.features.events import connection_events
 from railcast.features.hops import hop_distances
 from railcast.plans import features as jobs
+from railcast.plans.learning import mean_impute
 from railcast.schemas import PAGE
 from railcast.sources.dataset import Dataset
+from railcast.storage.table import Table
 from railcast.warehouse import views
 from tests.comparison import assert_same_rows, expected_rows, final_plan, rows_of
-from tests.railway import at, connections_frame, frame, page_path, report, reports_frame, run, station, stations_frame
+from tests.railway import (
+    at,
+    connection,
+    connections_frame,
+    frame,
+    page_path,
+    report,
+    reports_frame,
+    run,
+    station,
+    stations_frame,
+    write_dataset,
+)
+from tests.running import stopped_at
 
 # A to B, back to A, then on by C to D. The stop list is A, B, A, C, because nothing departs from D.
 THERE_AND_BACK = run("ABACD", at("07:40"))
@@ -67,20 +83,38 @@ def test_distances_between_two_boardings_are_opposite(spark, awkward_dir):
     assert all(distance[hop] == opposite[hop] for hop in both_ways)
 
 
-def test_the_wide_matrix_leaves_other_lines_empty_or_fills_them(spark, monkeypatch):
+def test_the_wide_matrix_leaves_other_lines_empty_or_fills_them(spark):
     other_line = run("EF", at("09:00"), "LO2")
     hops = hop_distances(
         connections_frame(spark, THERE_AND_BACK + other_line), reports_frame(spark, [BOARDED_AT_B, report(*other_line)])
     )
     built = matrix.HopMatrix.build(hops, stations_frame(spark, [station(stop, f"St. {stop}") for stop in "ABCDE"]))
-    assert rows_of(built.vocabulary) == [(n, f"station_{n}", f"St. {stop}") for n, stop in enumerate("ABCE")]
-    assert rows_of(built.wide().drop("vehicle", "traveldate")) == [("B", -1, 0, 2, None), ("E", None, None, None, 0)]
+    assert rows_of(built.vocabulary) == [(n, f"St. {stop}") for n, stop in enumerate("ABCE")]
+    assert rows_of(built.wide(), "stationfrom", "distances") == [("B", [-1, 0, 2, None]), ("E", [None, None, None, 0])]
 
     sparse = matrix.matrix_rows(built.cells, "column_index").select("stationfrom", "cells")
     filled = matrix.widen(sparse, built.vocabulary.withColumn("fill_value", F.lit(-1e-7)).where("column_index > 1"))
-    assert rows_of(filled) == [("B", 2, -1e-7), ("E", -1e-7, 0)]
-    monkeypatch.setattr(matrix, "MAX_WIDE_COLUMNS", 3)
-    assert dict(built.wide().select("stationfrom", "cells").collect()) == {"B": {0: -1, 1: 0, 2: 2}, "E": {3: 0}}
+    assert rows_of(filled) == [("B", [2, -1e-7]), ("E", [-1e-7, 0])]
+
+
+def test_a_matrix_of_over_five_thousand_names_is_stored_and_filled(spark, tmp_path):
+    # A long run trains. Ten days later a short one visits its last stop, and another that training never saw.
+    stops = [f"{n:04}" for n in range(5_001)]
+    long = [connection(stop, "end", at("08:00") + timedelta(seconds=n)) for n, stop in enumerate(stops)]
+    short = [connection(stop, "end", at(time, 10)) for stop, time in (("0", "08:00"), (stops[-1], "08:10"))]
+    tables = {"rail_connections": long + short, "crowding_reports": [report(long[0]), report(short[0])]}
+    data_dir = write_dataset(tmp_path / "data", rail_stations=[station(stop) for stop in ["0", *stops]], **tables)
+
+    def stored(name: str, *columns: str) -> list[tuple]:
+        return sorted(map(tuple, Table(spark, str(tmp_path / name)).read().select(*columns).collect()))
+
+    jobs.distance_matrix(spark, data_dir, str(tmp_path))
+    assert stored("distance_matrix_vocabulary", "column_index", "stationname") == list(enumerate(["0", *stops]))
+    expected = [("0", [0, *[None] * 5_000, 1]), ("0000", [None, *range(5_001)])]
+    assert stored("distance_matrix", "stationfrom", "distances") == expected
+    mean_impute(spark, data_dir, str(tmp_path))
+    assert stored("filled_matrix_vocabulary", "element", "stationname") == list(enumerate(stops))
+    assert stored("filled_matrix", "is_train", "distances") == [(False, [*range(5_000), 1]), (True, [*range(5_001)])]
 
 
 def test_an_export_holds_every_row_in_order(spark, awkward_dir):
@@ -94,12 +128,21 @@ def test_an_export_holds_every_row_in_order(spark, awkward_dir):
 
 def test_an_export_spreads_a_hot_sort_key_over_its_files(spark, tmp_path):
     export.export_sorted(spark.range(4_000).selectExpr("IF(id % 2 = 0, 1000, id) AS key"), ["key"], f"{tmp_path}/out")
-    files = [pq.read_table(file) for file in sorted(Path(tmp_path, "out").glob("part-*"))]
+    files = [pq.read_table(file) for file in sorted(Path(tmp_path, "out").glob("*/part-*"))]
     keys = pa.concat_tables(files)["key"].to_pylist()
     assert keys == sorted(keys)
     assert max(file.num_rows for file in files) < 1_000
 
 
+def test_an_export_can_be_stopped_and_repeated_in_the_same_place(spark, tmp_path):
+    export.export_sorted(spark.range(1), ["id"], str(tmp_path))
+    with stopped_at(f"file:{tmp_path}"):
+        export.export_sorted(spark.range(5, 7), ["id"], str(tmp_path))
+    assert rows_of(export.read_export(spark, str(tmp_path))) == [(1, 0)]
+    export.export_sorted(spark.range(5, 7), ["id"], str(tmp_path))
+    assert rows_of(export.read_export(spark, str(tmp_path))) == [(1, 5), (2, 6)]
+
+
 def test_a_view_on_plain_files_follows_them(spark, tmp_path, line, stations):
     path = str(tmp_path / "connections")
     line.write.parquet(path)
@@ -123,7 +166,15 @@ def test_profiles_take_one_shuffle_of_the_needed_columns(spark, small_dir, confi
     assert not re.search("arrivaltime|Python|Cartesian|NestedLoop", plan)
 
 
-def test_a_hot_boarding_is_split_in_both_feature_joins(spark, small_dir, eager_skew_splitting):
+def test_the_feature_table_shuffles_the_connections_once(spark, small_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(jobs.occupancy_features(spark, small_dir))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    assert sum("route" in columns for columns in scans) == 1, "the only other scan counts departures per stop"
+    assert not re.search(r"Exchange hashpartitioning\(arrivalstop", plan)
+
+
+def test_a_hot_boarding_is_split_in_the_join_with_its_reports(spark, small_dir, eager_skew_splitting):
     data = Dataset(spark, small_dir)
     hot = tables.occupancy_features(data.connections, data.stations, data.reports).first()
     boarding = {"stationfrom": hot.departurestop, "vehicle": hot.route, "traveldate": hot.departuredate}
@@ -131,4 +182,4 @@ def test_a_hot_boarding_is_split_in_both_feature_joins(spark, small_dir, eager_s
     crowd = crowd.withColumn("useragent", F.expr("explode(transform(sequence(1, 20), n -> md5(n || querytime)))"))
     reports = data.reports.union(crowd).repartition(8)
     plan = final_plan(tables.occupancy_features(data.connections, data.stations, reports))
-    assert plan.count("skew=true") >= 2
+    assert re.search(r"Join\(skew=true\) \[_fingerprint", plan)

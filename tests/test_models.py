@@ -2,15 +2,18 @@
 
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from railcast.ml.classifier import Classifier
 from railcast.ml.delay import forward_backtest
 from railcast.ml.split import before_last_week
 from railcast.sources.dataset import Dataset
+from railcast.storage.table import Table
 from tests.comparison import expected_rows, rows_of
 from tests.running import run_jobs
 
@@ -26,6 +29,7 @@ JOBS = [
     "delay_train_and_score",
     "delay_forward_backtest",
     "train_test_split",
+    "one_hot_encode",
 ]
 
 # How far each model must beat always guessing the commonest label.
@@ -33,11 +37,21 @@ CROWDING_MARGIN, DELAY_MARGIN = 0.15, 0.05
 
 
 @pytest.fixture(scope="module")
-def result(spark, medium_dir):
-    results = run_jobs(spark, medium_dir, JOBS)
+def kept(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("kept")
+
+
+@pytest.fixture(scope="module")
+def result(spark, medium_dir, kept):
+    results = run_jobs(spark, medium_dir, JOBS, kept)
     return lambda name: results[name].result().to_pandas()
 
 
+@pytest.fixture(scope="module")
+def stored(spark, result, kept):
+    return lambda name, table: Table(spark, str(kept / name / table)).read().toPandas()
+
+
 @pytest.fixture(scope="module")
 def features(medium_dir) -> pd.DataFrame:
     rows = expected_rows("reported_features", medium_dir).to_pandas()
@@ -105,6 +119,41 @@ def test_the_best_candidates_beat_guessing(result, features):
     assert best["mean_score"].max() >= features["occupancy"].value_counts(normalize=True).max() + 0.10
 
 
+def test_every_candidates_fold_scores_are_stored_and_the_model_in_use_is_one(stored):
+    folds = stored("top_models", "fold_scores").dropna().groupby("params")["fold"].apply(sorted).to_dict()
+    assert list(folds.values()) == [[0, 1, 2]] * 4
+    assert "trees=60, max_depth=30, min_leaf_rows=5" in folds
+
+
+@pytest.mark.parametrize(
+    ("job", "label"),
+    [
+        ("occupancy_forest", "occupancy"),
+        ("delay_train_and_score", "delay_category"),
+        ("delay_forward_backtest", "delay_category"),
+    ],
+)
+def test_the_stored_evaluation_is_that_of_the_held_out_rows(result, stored, job, label):
+    scored, matrix = result(job), stored(job, "evaluation")
+    held_out = scored.query("not is_train") if "is_train" in scored else scored
+    matrix = matrix.query("predictor == 'model'") if "predictor" in matrix else matrix
+    assert _bag(_as_rows(matrix), "actual", "predicted") == _bag(held_out, label, "predicted")
+    assert np.allclose(matrix["accuracy"], (held_out[label] == held_out["predicted"]).mean())
+
+
+@pytest.mark.usefixtures("result")
+@pytest.mark.parametrize("job", ["delay_forest", "crowding_for_all_departures"])
+def test_the_saved_model_can_be_kept(spark, kept, job):
+    assert len(Classifier.load(spark, str(kept / job / "model")).labels) >= 3
+
+
+def test_the_stored_vocabulary_names_each_indicator(result, stored):
+    encoded, names = result("one_hot_encode"), stored("one_hot_encode", "indicators").set_index("indicator")
+    assert sorted(names.index) == list(range(encoded["width"][0]))
+    first = names.loc[[hot[0] for hot in encoded["hot"]]]
+    assert (set(first["column_name"]), list(first["value"])) == ({"useragent"}, list(encoded["useragent"]))
+
+
 def test_importance_is_measured_from_the_held_out_accuracy(result):
     importance, held_out = result("occupancy_input_importance"), result("occupancy_forest").query("not is_train")
     assert importance["input_name"].nunique() == 18
