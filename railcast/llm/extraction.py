@@ -28,6 +28,9 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+# Elements that stand between the paragraphs of a text.
+TEXT_TAGS = frozenset("blockquote dl figure ol p pre table ul".split())
+
 # Elements that are menus if they consist mostly of links.
 MENU_TAGS = frozenset("div dl ol section table ul".split())
 
@@ -35,6 +38,8 @@ MENU_TAGS = frozenset("div dl ol section table ul".split())
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CONTENT_BONUS = 25
 SIBLING_SHARE = 0.2
+MIN_SIBLING_POINTS = 2
+MIN_LOOSE_LENGTH = 80
 MENU_LINK_DENSITY = 0.6
 PROSE_LINK_DENSITY = 0.25
 
@@ -126,16 +131,19 @@ class _Scores:
 
     def with_siblings(self, best: Element) -> set[Element]:
         """``best`` and the elements beside it that belong to the same text."""
-        siblings = (one for one in self._elements if one.parent is best.parent and self._length[one.number])
-        return {one for one in siblings if one is best or self._continues(one, best)}
-
-    def _continues(self, sibling: Element, best: Element) -> bool:
-        if self.link_density(sibling) > PROSE_LINK_DENSITY:
-            return False
-        is_substantial = self.score(sibling) >= SIBLING_SHARE * self.score(best)
+        siblings = [
+            one
+            for one in self._elements
+            if one.parent is best.parent and self._length[one.number] and self.link_density(one) <= PROSE_LINK_DENSITY
+        ]
+        has_loose_prose = sum(self._length[one.number] for one in siblings if one.tag == "p") >= MIN_LOOSE_LENGTH
+        return {best, *(one for one in siblings if self._continues(one, best, has_loose_prose))}
+
+    def _continues(self, sibling: Element, best: Element, has_loose_prose: bool) -> bool:
+        is_substantial = self.score(sibling) >= max(MIN_SIBLING_POINTS, SIBLING_SHARE * self.score(best))
         if best.tag in ("article", "main"):
             return sibling.tag == best.tag and is_substantial or sibling.tag == "h1"
-        if sibling.tag in PARAGRAPHS:
+        if sibling.tag in HEADINGS or has_loose_prose and sibling.tag in TEXT_TAGS:
             return True
         kind = best.attributes.get("class")
         is_alike = sibling.tag == best.tag and sibling.attributes.get("class") == kind
