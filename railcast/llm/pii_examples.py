@@ -135,8 +135,8 @@ DECOYS = [
 ]
 
 _VALUES = {
-    "w": lambda draw: "".join(draw.choices(ascii_lowercase, k=draw.randint(2, 9))),
-    "W": lambda draw: _VALUES["w"](draw).capitalize(),
+    "w": lambda draw: "".join(draw.choices(ascii_lowercase, k=draw.randint(1, 12))),
+    "W": lambda draw: draw.choice(ascii_uppercase) + _VALUES["w"](draw),
     "A": lambda draw: draw.choice(ascii_uppercase),
     "n": lambda draw: str(draw.randrange(1, 10 ** draw.randint(1, 4))),
     "byte": lambda draw: str(draw.randrange(draw.choice([10, 100, 256]))),

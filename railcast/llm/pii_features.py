@@ -99,6 +99,7 @@ class Passage:
         terms[:, 0] = shape[openers]
         outline = np.cumsum(terms, axis=1)[is_candidate]
         n_digits = np.cumsum(self._digits[grid], axis=1)[is_candidate]
+        n_spaces = np.cumsum(spaced[grid], axis=1)[is_candidate] - spaced[begin]
         classes = np.bitwise_or.accumulate(self._classes[grid], axis=1)[is_candidate]
         nearby = np.bitwise_or.reduce(self._classes[begin[:, None] - 1 - np.arange(_CONTEXT_TOKENS)], axis=1)
         cues, form = nearby >> len(_FORMS), 2 * (self._classes % (1 << len(_FORMS))) + spaced
@@ -108,6 +109,7 @@ class Passage:
             _mix(outline, cues),
             classes,
             _mix(classes, extra),
+            _mix(classes, n_spaces),
             _mix(classes, n_digits),
             _mix(classes, cues, n_digits),
             shape[begin],
