@@ -96,8 +96,8 @@ class MinHash:
             differing += np.bitwise_count(unequal)
         return 1 - differing / (self.n_minima * (1 - 0.5**self.bits))
 
-    def are_alike(self, shared: np.ndarray, one_size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
-        """Whether sets of these sizes with so many shingles in common reach the threshold, in exact arithmetic."""
+    def are_alike[Numbers](self, shared: Numbers, one_size: Numbers, other_size: Numbers) -> Numbers:
+        """Whether sets of these sizes with so many shingles in common reach the threshold, for arrays or columns."""
         return 100 * shared >= self.percent * (one_size + other_size - shared)
 
 

@@ -4,6 +4,7 @@
 2. Those that agree in a band of minima share a *bucket*. Each is compared with the bucket's most typical member,
    which connects an ordinary group of copies with a few comparisons per document.
 3. A bucket that still holds several components is searched in full, in tiles, except within its largest component.
+   If it is crowded, as when many documents quote one passage, those that provably have no further link leave first.
 
 Every link is confirmed on the whole sets, and no bucket is capped.
 
@@ -24,7 +25,7 @@ from railcast.llm.components import smallest_reachable
 from railcast.llm.documents import HANDLE_TYPE, boxed, handle, unboxed
 from railcast.llm.minhash import MinHash
 from railcast.llm.tasks import map_texts
-from railcast.llm.tiles import confirmed_links
+from railcast.llm.tiles import confirmed_links, shingle_sets
 from railcast.operators.joins import broadcast_if_small, splittable_join
 from railcast.operators.rows import first_per_key
 from railcast.storage.scratch import materialize
@@ -33,6 +34,9 @@ from railcast.storage.scratch import materialize
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 1_000_000
 
+# Beyond this many blocks to compare with each other, it pays to count a bucket's shingles and thin it out.
+CROWDED_BLOCKS = 4
+
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``kept``.
@@ -81,14 +85,21 @@ def _roots(sketches: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
     members = _shared_buckets(distinct)
     with_hubs = confirmed_links(_hub_tiles(members), distinct, docs, minhash)
     roots = smallest_reachable(with_hubs.unionByName(same_sets.drop("digest")))
-    further = materialize(confirmed_links(_remaining_tiles(members, roots), distinct, docs, minhash))
+
+    placed = members.join(roots, F.col("handle.doc_id") == F.col("node"), "left")
+    placed = materialize(placed.select(*members.columns, F.coalesce("root", "handle.doc_id").alias("component")))
+    mixed = _mixed_buckets(placed)
+    if (crowded := mixed.where(F.col("n_open") > CROWDED_BLOCKS).select("bucket")).count():
+        placed = _thin_out(placed, crowded, docs, minhash)
+        mixed = _mixed_buckets(placed)
+    further = materialize(confirmed_links(_remaining_tiles(placed, mixed), distinct, docs, minhash))
     return smallest_reachable(roots.union(further)) if further.count() else roots
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """A row per document and ``bucket`` that it shares, with its ``load``: the part of a block that it takes up."""
     load = F.greatest(F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS), F.least("n_shingles", F.lit(BLOCK_SHINGLES)))
-    members = sketches.select("handle", load.alias("load"), F.posexplode("bands").alias("band", "bucket"))
+    members = sketches.select("handle", "n_shingles", load.alias("load"), F.posexplode("bands").alias("band", "bucket"))
     shared = materialize(members.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1"))
     return materialize(members.join(broadcast_if_small(shared), "bucket"))
 
@@ -96,9 +107,10 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 def _hub_tiles(members: DataFrame) -> DataFrame:
     """Tiles that compare each bucket's *hub*, the member with the most bucket mates overall, with the others.
 
-    That is the original, or close to it, where copies are edits of one text and differ more from each other.
+    Where copies are edits of one text and differ more from each other, that is the original or close to it. Where
+    they add to one passage, it is the one that adds least.
     """
-    rank = F.struct(-F.sum("n_members").over(Window.partitionBy("handle")), "handle")
+    rank = F.struct(-F.sum("n_members").over(Window.partitionBy("handle")), "n_shingles", "handle")
     hubs = members.withColumn("rank", rank).groupBy("bucket").agg(F.min("rank")["handle"].alias("hub"))
     spokes = splittable_join(members, hubs, ["bucket"]).where("handle != hub")
     spokes = materialize(spokes.select("hub", "handle", "load").distinct())
@@ -112,18 +124,15 @@ def _hub_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Tiles in which any two documents of one bucket and different components meet.
+def _mixed_buckets(placed: DataFrame) -> DataFrame:
+    """The buckets with several components, and the number of their blocks.
 
-    A bucket's *open* blocks are compared with themselves and all its other blocks. If the bucket needs more than
-    one block, its largest component gets *closed* blocks of its own, which are not compared with each other.
+    *Open* blocks are compared with themselves and all other blocks. If a bucket needs more than one block, its
+    largest component is ``closed``: it gets blocks of its own, which are not compared with each other.
     """
-    component = F.coalesce("root", "handle.doc_id").alias("component")
-    placed = members.join(roots, F.col("handle.doc_id") == F.col("node"), "left")
-    placed = materialize(placed.select("bucket", "band", "handle", "load", component))
     is_large = F.sum("load") > BLOCK_SHINGLES
     closed_load = F.when(is_large, F.max("load")).otherwise(0)
-    mixed = (
+    return materialize(
         placed.groupBy("bucket", "component")
         .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
@@ -135,6 +144,30 @@ def _remaining_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
         )
         .where("n_components > 1")
     )
+
+
+def _thin_out(placed: DataFrame, crowded: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """Take those documents out of the ``crowded`` buckets that cannot be linked to another component there.
+
+    A document can share with another component only shingles that occur outside its own. If these are too few even
+    for its bucket's smallest member, no comparison would succeed. This takes time in proportion to the texts.
+    """
+    inside = splittable_join(placed, crowded, ["bucket"])
+    sets = shingle_sets(docs, inside, minhash).join(inside.select("handle", "component").distinct(), "handle")
+    occurrences = materialize(sets).select("handle", "component", F.explode("shingles").alias("shingle"))
+    spread = occurrences.groupBy("shingle").agg(F.expr("min(component) != max(component) AS is_spread"))
+    shareable = splittable_join(occurrences, spread.where("is_spread"), ["shingle"]).groupBy("handle").count()
+
+    shared, size = F.col("count"), F.col("n_shingles")
+    hopeful = materialize(inside.join(shareable, "handle").where(minhash.are_alike(shared, size, shared)))
+    smallest = hopeful.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
+    staying = splittable_join(hopeful, smallest, ["bucket"]).where(minhash.are_alike(shared, size, F.col("smallest")))
+    outside = splittable_join(placed, crowded, ["bucket"], "left_anti")
+    return materialize(staying.select(placed.columns).unionByName(outside))
+
+
+def _remaining_tiles(placed: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Tiles in which any two documents of one bucket and different components meet."""
     block = "IF(component <=> closed, n_open + pmod(xxhash64(handle), n_closed), pmod(xxhash64(handle), n_open))"
     return (
         splittable_join(placed, mixed, ["bucket"])

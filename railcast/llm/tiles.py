@@ -31,12 +31,17 @@ def confirmed_links(tiles: DataFrame, sketches: DataFrame, docs: DataFrame, minh
     schema = f"tile long, handle {HANDLE_TYPE}, component long, slot int, partners array<int>"
     suspects = materialize(map_groups(sketched, "tile", partial(_screen, minhash), schema))
 
-    texts = fetch_texts(docs, materialize(suspects.select("handle").distinct()))
-    sets = map_texts(texts, partial(_shingle, minhash), f"handle {HANDLE_TYPE}, shingles binary")
-    filled = suspects.join(first_per_key(sets, ["handle"], ["handle"]), "handle")
+    filled = suspects.join(shingle_sets(docs, suspects, minhash), "handle")
     return map_groups(filled, "tile", partial(_confirm, minhash), "one long, other long")
 
 
+def shingle_sets(docs: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFrame:
+    """One row with the hashed ``shingles`` for each ``handle`` in ``wanted``."""
+    texts = fetch_texts(docs, materialize(wanted.select("handle").distinct()))
+    sets = map_texts(texts, partial(_shingle, minhash), f"handle {HANDLE_TYPE}, shingles array<long>")
+    return first_per_key(sets, ["handle"], ["handle"])
+
+
 def _screen(minhash: MinHash, tile: pa.Table) -> pa.Table:
     """The documents that may have a link: each with its ``slot`` in the tile, and those of its ``partners``."""
     is_probe, is_target, component, band, size = (
@@ -70,14 +75,14 @@ def _screen(minhash: MinHash, tile: pa.Table) -> pa.Table:
 
 
 def _shingle(minhash: MinHash, batch: pa.RecordBatch) -> pa.RecordBatch:
-    sets = pa.array([shingles.tobytes() for shingles in minhash.shingle_sets(batch["text"])], pa.binary())
+    sets = [shingles.view(np.int64) for shingles in minhash.shingle_sets(batch["text"])]
     return pa.record_batch({"handle": batch["handle"], "shingles": sets})
 
 
 def _confirm(minhash: MinHash, tile: pa.Table) -> pa.Table:
-    data, offsets = bytes_and_offsets(tile["shingles"].combine_chunks())
-    coded = pa.array(data.view(np.uint64)).dictionary_encode()
-    sets, sizes = np.split(coded.indices.to_numpy(), offsets[1:-1] // 8), np.diff(offsets) // 8
+    shingles = tile["shingles"].combine_chunks()
+    coded, sizes = shingles.flatten().dictionary_encode(), shingles.value_lengths().to_numpy().astype(np.int64)
+    sets = np.split(coded.indices.to_numpy(), np.cumsum(sizes)[:-1])
     slots, component = tile["slot"].to_numpy(), tile["component"].to_numpy().copy()
     row_of_slot = np.zeros(slots.max() + 1, np.int64)
     row_of_slot[slots] = np.arange(len(tile))

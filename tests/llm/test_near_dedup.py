@@ -38,27 +38,41 @@ def difficult_rows() -> list[tuple]:
     return list(enumerate(texts))
 
 
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[int]:
+    """The number of documents in each tile of a run with blocks of 50."""
+    confirm, sizes = near_dedup.confirmed_links, []
+
+    def measuring(tiles, *rest):
+        sizes.extend(size for _, size in tiles.groupBy("tile").count().collect())
+        return confirm(tiles, *rest)
+
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 50)
+    monkeypatch.setattr(near_dedup, "confirmed_links", measuring)
+    return sizes
+
+
 def test_the_job_equals_sql(spark, medium_dir):
     expected = query_documents(NEAR_DUPLICATES, pq.read_table(f"{medium_dir}/documents.parquet"))
     assert_same_rows(queries.near_duplicates(spark, medium_dir), expected)
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_no_link_is_lost_when_buckets_are_cut_into_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("crowded_blocks", [0, 1_000])
+def test_no_link_is_lost_when_buckets_are_cut_into_tiles(spark, monkeypatch, crowded_blocks):
     monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(near_dedup, "CROWDED_BLOCKS", crowded_blocks)
     expected = query_documents(NEAR_DUPLICATES, documents_table(difficult_rows()))
     assert_same_rows(near_duplicate_groups(documents(spark, difficult_rows())), expected)
 
 
-def test_a_large_group_of_copies_takes_few_comparisons_in_small_tiles(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 50)
-    confirm, tile_sizes = near_dedup.confirmed_links, []
+def test_documents_that_only_share_a_long_passage_are_not_compared_in_pairs(spark, tile_sizes):
+    rows = [(n, f"{prose(1, 100)} {prose(100 + n, 20)}") for n in range(1_500)]
+    assert near_duplicate_groups(documents(spark, rows)).where("NOT kept").isEmpty()
+    assert sum(tile_sizes) < 10 * 1_500
 
-    def measuring(tiles, *rest):
-        tile_sizes.extend(size for _, size in tiles.groupBy("tile").count().collect())
-        return confirm(tiles, *rest)
 
-    monkeypatch.setattr(near_dedup, "confirmed_links", measuring)
+def test_a_large_group_of_copies_takes_few_comparisons_in_small_tiles(spark, tile_sizes):
     rows = [(n, edited(prose(1, 200), n % 200, mark=f"e{n}") if n % 4 else "Same") for n in range(2_000)]
     groups = near_duplicate_groups(documents(spark, rows))
     assert rows_of(groups.groupBy("component_id").count()) == [(0, 500), (1, 1_500)]
