@@ -2,7 +2,8 @@
 
 Best-fit decreasing gives the first incumbent. The search then opens a bin with the largest item left and branches
 over the undominated ways to fill it, fullest first. A packing with fewer bins than the incumbent can waste only so
-much room, and a branch ends once it has wasted more.
+much room, and a branch ends once it has wasted more. A large instance cannot be searched to the end, so it is
+searched twice, with opposite orders among equally full bins.
 
 Items of equal size are interchangeable, so they are only counted, and sets of sizes or sums are bits of an integer.
 """
@@ -16,12 +17,13 @@ Bin = tuple[int, ...]
 
 
 def pack(sizes: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
-    """Bins that hold all ``sizes``: the fewest possible, or the fewest found within ``max_steps`` fillings."""
+    """Bins that hold all ``sizes``: the fewest possible, or the fewest found in ``max_steps`` per order."""
     incumbent = best_fit_decreasing(sizes, capacity)
     least = lower_bound(sizes, capacity)
-    search = _Search(capacity, max_steps)
-    while len(incumbent) > least and (better := search.within(sizes, len(incumbent) - 1)):
-        incumbent = better
+    for spares_small_items in (True, False):
+        search = _Search(capacity, max_steps, spares_small_items)
+        while len(incumbent) > least and (better := search.within(sizes, len(incumbent) - 1)):
+            incumbent = better
     return incumbent
 
 
@@ -52,9 +54,14 @@ def lower_bound(sizes: Sequence[int], capacity: int) -> int:
 
 
 class _Search:
-    """Depth-first searches that share one allowance of steps."""
+    """Depth-first searches that share one allowance of steps.
 
-    def __init__(self, capacity: int, max_steps: int):
+    Of equally full fillings, they first try those whose smallest item is largest if they spare small items, which
+    close gaps later on. Otherwise they first try those whose largest item is largest.
+    """
+
+    def __init__(self, capacity: int, max_steps: int, spares_small_items: bool):
+        self._sparing = spares_small_items
         self._capacity = capacity
         self._steps_left = max_steps
         self._stock: Counter[int] = Counter()
@@ -103,15 +110,31 @@ class _Search:
             yield (largest, room) if room else (largest,)
             return
         offer = [(size, self._stock[size] - (size == largest)) for size in _bits(self._in_stock, room)]
+        if self._sparing:
+            offer.reverse()
         sums = _reachable_sums(offer, room)
         for waste in range(min(may_waste, room) + 1):
-            for filling in _subsets(offer, sums, room - waste):
+            for filling in self._subsets(offer, sums, room - waste, len(offer)):
                 self._steps_left -= 1
                 if self._steps_left < 0:
                     return
                 if not self._is_dominated(largest, filling, waste):
                     yield largest, *filling
 
+    def _subsets(self, offer: list[tuple[int, int]], sums: list[int], total: int, usable: int) -> Iterator[Bin]:
+        """All ways to form ``total`` from the first ``usable`` (size, count) pairs of ``offer``."""
+        if total == 0:
+            yield ()
+            return
+        places = range(bisect_left(sums, 1, key=lambda reached: reached >> total & 1) - 1, usable)
+        for place in places if self._sparing else reversed(places):
+            size, count = offer[place]
+            amounts = range(1, min(count, total // size) + 1)
+            for used in amounts if self._sparing else reversed(amounts):
+                if sums[place] >> (total - used * size) & 1:
+                    for rest in self._subsets(offer, sums, total - used * size, place):
+                        yield (size,) * used + rest
+
     def _is_dominated(self, largest: int, filling: Bin, waste: int) -> bool:
         """Whether an item left outside fits in as well, or in place of items that are no larger together."""
         outside = self._in_stock
@@ -138,18 +161,3 @@ def _reachable_sums(offer: list[tuple[int, int]], room: int) -> list[int]:
             reached |= reached << size
         sums.append(reached & in_room)
     return sums
-
-
-def _subsets(offer: list[tuple[int, int]], sums: list[int], total: int, usable: int | None = None) -> Iterator[Bin]:
-    """All ways to form ``total`` from the first ``usable`` pairs of ``offer``, those with the largest items first."""
-    if total == 0:
-        yield ()
-        return
-    for place in reversed(range(len(offer) if usable is None else usable)):
-        if not sums[place + 1] >> total & 1:
-            return
-        size, count = offer[place]
-        for used in range(min(count, total // size), 0, -1):
-            if sums[place] >> (total - used * size) & 1:
-                for rest in _subsets(offer, sums, total - used * size, place):
-                    yield (size,) * used + rest
