@@ -8,6 +8,7 @@ searched twice, with opposite orders among equally full bins.
 Items of equal size are interchangeable, so they are only counted, and sets of sizes or sums are bits of an integer.
 """
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
