@@ -5,7 +5,7 @@ points for its length and commas and passes them to its ancestors, fewer at each
 discounted by the share of its text that lies in links. The best element is kept, with the siblings that continue it.
 """
 
-import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -13,39 +13,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railcast.llm.columns import text_or_empty
+from railcast.llm.furniture import find_furniture
 from railcast.llm.markup import HEADINGS, PARAGRAPHS, Element, Page
 from railcast.llm.tasks import map_texts
 
-# Tags, and words in classes, ids and roles, that mark what surrounds an article or the article itself.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog discussion disqus footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-CONTENT_WORDS = frozenset("article content entry main post story".split())
-
-# Elements that stand between the paragraphs of a text.
-TEXT_TAGS = frozenset("blockquote dl figure ol p pre table ul".split())
+# Words in the names of elements that hold an article.
+CONTENT_WORDS = "article|content|entry|main|post|story"
 
-# Elements that are menus if they consist mostly of links.
+# Elements that stand between the paragraphs of a text, and those that are menus if they consist mostly of links.
+TEXT_TAGS = frozenset("blockquote dl figure ol p pre table ul".split())
 MENU_TAGS = frozenset("div dl ol section table ul".split())
 
 # The share of a paragraph's points that reaches its container, and each ancestor above that.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-CONTENT_BONUS = 25
+
+# A container's own paragraphs count this much more if it is named as content or stands with the title.
+CONTENT_GAIN = 2
+ARTICLE_BONUS = 25
+
 SIBLING_SHARE = 0.2
-MIN_SIBLING_POINTS = 2
+MIN_SIBLING_POINTS = 10
 MIN_LOOSE_LENGTH = 80
+
 MENU_LINK_DENSITY = 0.6
 PROSE_LINK_DENSITY = 0.25
 
-_NAME = re.compile("[a-z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-
 
 def extract_main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """The columns ``keep`` and the main ``text`` of each row's whole ``html``. No row is shuffled.
@@ -68,11 +60,11 @@ def extract_main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url
 def main_text(html: str) -> str:
     """The main text of one page."""
     page = Page(html)
-    paragraphs = _paragraphs(page, _furniture(page))
+    paragraphs = _paragraphs(page, find_furniture(page))
     if not paragraphs:
         return ""
     scores = _Scores(page, paragraphs)
-    chosen = scores.with_siblings(scores.best_container())
+    chosen = scores.chosen()
     kept = set()
     for element in page.elements:
         if (element in chosen or element.parent in kept) and not scores.is_menu(element):
@@ -97,110 +89,72 @@ class _Scores:
 
     def __init__(self, page: Page, paragraphs: list[_Paragraph]):
         self._elements = page.elements
-        self._length = _subtree_sums(page, [(one.block, len(one.text)) for one in paragraphs])
-        self._linked = _subtree_sums(page, [(one.block, one.linked) for one in paragraphs])
-        self._points: dict[Element, float] = {}
+        self._length = page.sums((one.block, len(one.text)) for one in paragraphs)
+        self._linked = page.sums((one.block, one.linked) for one in paragraphs)
+        self._titles = page.sums((one.block, 1) for one in paragraphs if one.block.tag == "h1")
+        self._points, self._own_points = Counter(), Counter()
         for paragraph in paragraphs:
-            points, block = paragraph.points, paragraph.block
-            ancestor = block.parent if block.tag in PARAGRAPHS else block
+            points, ancestor = paragraph.points, self._container(paragraph)
+            self._own_points[ancestor] += points
             for share in ANCESTOR_SHARES:
-                self._points[ancestor] = self._points.get(ancestor, 0) + share * points
+                self._points[ancestor] += share * points
                 if (ancestor := ancestor.parent) is None:
                     break
 
-    def link_density(self, element: Element) -> float:
-        return self._linked[element.number] / max(self._length[element.number], 1)
-
     def is_menu(self, element: Element) -> bool:
-        return element.tag in MENU_TAGS and self.link_density(element) > MENU_LINK_DENSITY
+        return element.tag in MENU_TAGS and self._link_density(element) > MENU_LINK_DENSITY
+
+    def chosen(self) -> set[Element]:
+        """The top scorer, widened to the whole of which it is a part, and the siblings that continue its text."""
+        articles = [one for one in self._elements if one.tag == "article" and self._length[one.number]]
+        declared = {one for one in articles if len(articles) == 1 or self._titles[one.number]}
+        top = max(self._points, key=lambda one: self._score(one, ARTICLE_BONUS * (one in declared)))
+        best = self._widen(top)
+        beside = [one for one in self._elements if one.parent is best.parent and self._length[one.number]]
+        beside = [one for one in beside if self._link_density(one) <= PROSE_LINK_DENSITY]
+        if best.tag in ("article", "main"):
+            return {best, *(one for one in beside if one.tag == "h1" and not self._titles[best.number])}
 
-    def score(self, element: Element, bonus: float = 0) -> float:
-        return (self._points.get(element, 0) + bonus) * (1 - self.link_density(element))
+        has_loose_prose = sum(self._length[one.number] for one in beside if one.tag == "p") >= MIN_LOOSE_LENGTH
+        # Only a sibling's own paragraphs count, which rules out lists of comments or teasers with a box for each.
+        enough = max(MIN_SIBLING_POINTS, SIBLING_SHARE * self._points[top])
+        return {best} | {
+            one
+            for one in beside
+            if self._own_points[one] >= enough
+            or _are_parts_of_one(one, best)
+            or (one.tag in HEADINGS and (has_loose_prose or one.number < best.number))
+            or (one.tag in TEXT_TAGS and has_loose_prose)
+        }
+
+    def _container(self, paragraph: _Paragraph) -> Element:
+        block = paragraph.block
+        if block.tag == "div" and len(paragraph.text) == self._length[block.number]:
+            # Many pages write their paragraphs as divs.
+            return block if block.is_called(CONTENT_WORDS) else block.parent
+        return block.parent if block.tag in PARAGRAPHS else block
+
+    def _link_density(self, element: Element) -> float:
+        return self._linked[element.number] / max(self._length[element.number], 1)
+
+    def _score(self, element: Element, bonus: float) -> float:
+        is_content = self._titles[element.number] > 0 or element.is_called(CONTENT_WORDS)
+        points = self._points[element] + CONTENT_GAIN * is_content * self._own_points[element] + bonus
+        return points * (1 - self._link_density(element))
 
-    def best_container(self) -> Element:
-        """The top scorer, widened to the article that it is a section of, or else past mere wrappers."""
-        best = max(self._points, key=lambda one: self.score(one, CONTENT_BONUS * bool(_names(one) & CONTENT_WORDS)))
-        ancestor = best
+    def _widen(self, element: Element) -> Element:
+        """The article that ``element`` is a section of, or else the outermost of its mere wrappers."""
+        ancestor = element
         while ancestor and ancestor.tag != "article":
             ancestor = ancestor.parent
-        if ancestor:
-            return ancestor
-        while best.parent and self._length[best.parent.number] == self._length[best.number]:
-            best = best.parent
-        return best
-
-    def with_siblings(self, best: Element) -> set[Element]:
-        """``best`` and the elements beside it that belong to the same text."""
-        siblings = [
-            one
-            for one in self._elements
-            if one.parent is best.parent and self._length[one.number] and self.link_density(one) <= PROSE_LINK_DENSITY
-        ]
-        has_loose_prose = sum(self._length[one.number] for one in siblings if one.tag == "p") >= MIN_LOOSE_LENGTH
-        return {best, *(one for one in siblings if self._continues(one, best, has_loose_prose))}
-
-    def _continues(self, sibling: Element, best: Element, has_loose_prose: bool) -> bool:
-        is_substantial = self.score(sibling) >= max(MIN_SIBLING_POINTS, SIBLING_SHARE * self.score(best))
-        if best.tag in ("article", "main"):
-            return sibling.tag == best.tag and is_substantial or sibling.tag == "h1"
-        if sibling.tag in HEADINGS or has_loose_prose and sibling.tag in TEXT_TAGS:
-            return True
-        kind = best.attributes.get("class")
-        is_alike = sibling.tag == best.tag and sibling.attributes.get("class") == kind
-        return is_substantial or is_alike and (bool(kind) or best.tag == "section")
-
-
-def _furniture(page: Page) -> set[Element]:
-    """The elements whose text cannot be part of the article."""
-    suspects = {element for element in page.elements if _is_furniture(element)}
-    suspects -= _wrappers(page, suspects)
-    furniture, in_article, in_article_header = set(), set(), set()
-    for element in page.elements:
-        parent = element.parent
-        if parent in in_article or element.tag in ("article", "main"):
-            in_article.add(element)
-        if parent in in_article_header and element.tag in HEADINGS:
-            continue
-        if element in suspects or parent in furniture:
-            furniture.add(element)
-            opens_header = parent in in_article and parent not in furniture and "header" in _names(element)
-            if opens_header or parent in in_article_header and element not in suspects:
-                in_article_header.add(element)
-    return furniture
-
-
-def _is_furniture(element: Element) -> bool:
-    if element.tag in FURNITURE_TAGS:
-        return True
-    attributes = element.attributes
-    if not attributes:
-        return False
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
-        return True
-    if _HIDING_STYLE.search(attributes.get("style", "")):
-        return True
-    # The id of a heading is usually made from its words, and says nothing about its purpose.
-    return element.tag not in HEADINGS and bool(_names(element) & FURNITURE_WORDS)
-
-
-def _wrappers(page: Page, suspects: set[Element]) -> set[Element]:
-    """Suspects such as a form or a "has-sidebar" layout that hold the main element, or the title and most text."""
-    mains = _subtree_sums(page, [(element, 1) for element in page.elements if element.tag == "main"])
-    titles = _subtree_sums(page, [(element, 1) for element in page.elements if element.tag == "h1"])
-    possible = [one for one in suspects if one.tag == "form" or one.tag not in FURNITURE_TAGS]
-    possible = [one for one in possible if mains[one.number] or titles[one.number] and "header" not in _names(one)]
-    if not possible:
-        return set()
-    length = _subtree_sums(page, [(run[0], len(run[1].strip())) for run in page.runs if run])
-    return {one for one in possible if mains[one.number] or 2 * length[one.number] > length[0]}
-
-
-def _names(element: Element) -> set[str]:
-    """The tag and the words in an element's class, id and role."""
-    attributes = element.attributes
-    if not attributes:
-        return {element.tag}
-    return {element.tag, *_NAME.findall(" ".join(attributes.get(name, "") for name in ("class", "id", "role")))}
+        while element.parent and self._length[element.parent.number] == self._length[element.number]:
+            element = element.parent
+        return ancestor or element
+
+
+def _are_parts_of_one(one: Element, other: Element) -> bool:
+    kind = one.attributes.get("class")
+    return (one.tag, kind) == (other.tag, other.attributes.get("class")) and (bool(kind) or one.tag == "section")
 
 
 def _paragraphs(page: Page, furniture: set[Element]) -> list[_Paragraph]:
@@ -215,14 +169,3 @@ def _paragraphs(page: Page, furniture: set[Element]) -> list[_Paragraph]:
                 paragraphs.append(_Paragraph(runs[0][0].block, text, linked))
             runs = []
     return paragraphs
-
-
-def _subtree_sums(page: Page, amounts: list[tuple[Element, int]]) -> list[int]:
-    """By element number, the sum of the amounts at and below that element."""
-    sums = [0] * len(page.elements)
-    for element, amount in amounts:
-        sums[element.number] += amount
-    if any(sums):
-        for element in page.elements[:0:-1]:
-            sums[element.parent.number] += sums[element.number]
-    return sums

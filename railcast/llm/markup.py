@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
 
@@ -57,6 +58,15 @@ class Element:
     block: Element | None = None
     in_link: bool = False
 
+    @property
+    def names(self) -> str:
+        """The tag, class, id and role, in lower case."""
+        return " ".join([self.tag, *filter(None, map(self.attributes.get, ("class", "id", "role")))])
+
+    def is_called(self, words: str) -> bool:
+        """Whether one of the alternatives ``words`` is a whole word of its names."""
+        return bool(re.search(rf"(?<![a-z])(?:{words})(?![a-z])", self.names))
+
 
 class Page:
     """``elements`` in order, with the root first, and ``runs`` of decoded text, with None between blocks."""
@@ -71,6 +81,15 @@ class Page:
         self._after_line_break = False
         self._read(html)
 
+    def sums(self, amounts: Iterable[tuple[Element, int]]) -> list[int]:
+        """By element number, the sum of the amounts at and below that element."""
+        sums = [0] * len(self.elements)
+        for element, amount in amounts:
+            sums[element.number] += amount
+        for element in self.elements[:0:-1]:
+            sums[element.parent.number] += sums[element.number]
+        return sums
+
     def _read(self, html: str) -> None:
         position = 0
         while match := _MARKUP.search(html, position):

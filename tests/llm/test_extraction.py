@@ -36,6 +36,12 @@ LAYOUTS = {
         f"<article><script>a = '</p>'</script><style>p {{}}</style><!-- <p>{NOISE} --><p hidden>{NOISE}</p>"
         f"<div style='display: none'>{NOISE}</div>{BODY}<ul>{LINKS}</ul><form><p>{NOISE}</form></article>"
     ),
+    "nameless comments": (
+        f"<div><div>{BODY}</div><div>{f'<div><b>Someone</b><p>{NOISE}</div>' * 5}</div></div><div>{NOISE[:90]}</div>"
+    ),
+    "divs as paragraphs": f"<div>{BODY.replace('p>', 'div>')}</div><div><ul>{LINKS}</ul></div><div>Imprint</div>",
+    "teasers beside": f"<div>{BODY}</div><div>{f'<article><h2>More</h2><p>{NOISE[:90]}</article>' * 3}</div>",
+    "joined names": f"<div class='post tag-cookies'>{BODY}<p class=cookieBanner>{NOISE}<p id=sitefooter>{NOISE}</div>",
     "notice beside": f"<p>{NOISE}</p><article>{BODY}</article><div role=dialog>{NOISE}</div>",
 }
 
