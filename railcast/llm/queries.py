@@ -96,6 +96,20 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_report(secret_scan.find_secrets(read_table(spark, data_dir, "documents")), secret_scan.PATTERN_KINDS)
 
 
+JOBS = (
+    main_texts,
+    packed_sequences,
+    similar_embeddings,
+    personal_data,
+    source_mix,
+    token_counts,
+    quality_scores,
+    exact_duplicates,
+    near_duplicates,
+    leaked_secrets,
+)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
