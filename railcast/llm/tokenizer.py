@@ -1,7 +1,7 @@
 """Published tokenizers, sent to the executors and sped up by remembering the ids of words.
 
-Most tokenizers never form a token across the start of a run of white space. For those, texts are cut there and the
-tokenizer's library only sees each distinct piece once. Any other tokenizer gets whole texts.
+Most tokenizers never form a token from a word and the white space or punctuation after it. For those, texts are
+cut there and the tokenizer's library sees each distinct piece only once. Any other tokenizer gets whole texts.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache
@@ -17,6 +18,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark import Broadcast
@@ -25,10 +27,10 @@ from pyspark.sql import SparkSession
 from railcast.llm.tasks import binary_array, bytes_and_offsets
 from railcast.storage.files import Folder
 
-# A worker forgets its words when they take more memory than this.
+# A worker forgets some of its words when they take more memory than this.
 MEMO_BYTES = 96 << 20
 _MEMO_ENTRY_BYTES = 120
-_WORDS_PER_CALL = 4_096
+_WORDS_PER_CALL = 256
 
 # Steps in a tokenizer's definition that treat the text on either side of such a cut independently.
 _COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
@@ -85,7 +87,7 @@ class SharedTokenizer:
 
 
 class _Memo:
-    """The ids of the pieces of text that one worker has seen lately."""
+    """The ids of the pieces of text that one worker has seen."""
 
     def __init__(self, library: str, definition: bytes):
         self._ids: dict[bytes, bytes] = {}
@@ -103,14 +105,22 @@ class _Memo:
 
     def look_up(self, pieces: pa.Array) -> pa.Array:
         """The packed 32-bit ids of each of the distinct ``pieces``."""
+        wanted = pieces.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._ids.get, wanted)), pa.large_binary())
+        is_unseen = known.is_null()
+        unseen = wanted[is_unseen.to_numpy(zero_copy_only=False)]
+        fresh = [
+            array("I", ids).tobytes()
+            for some in batched(unseen, _WORDS_PER_CALL)
+            for ids in self._encode([piece.decode(errors="replace") for piece in some])
+        ]
+        self._ids.update(zip(unseen, fresh))
+        self._bytes += _MEMO_ENTRY_BYTES * len(fresh) + sum(map(len, unseen)) + sum(map(len, fresh))
+        # Common words turn up early, so the latest entries are the least likely to be needed again.
         if self._bytes > MEMO_BYTES:
-            self._ids, self._bytes = {}, 0
-        wanted = pieces.to_numpy(zero_copy_only=False).tolist()
-        for unseen in batched([piece for piece in wanted if piece not in self._ids], _WORDS_PER_CALL):
-            for piece, ids in zip(unseen, self._encode([piece.decode(errors="replace") for piece in unseen])):
-                self._ids[piece] = array("I", ids).tobytes()
-                self._bytes += _MEMO_ENTRY_BYTES + len(piece) + 4 * len(ids)
-        return pa.array([self._ids[piece] for piece in wanted], pa.large_binary())
+            while self._bytes > 0.9 * MEMO_BYTES:
+                self._bytes -= _MEMO_ENTRY_BYTES + sum(map(len, self._ids.popitem()))
+        return pc.replace_with_mask(known, is_unseen, pa.array(fresh, pa.large_binary()))
 
 
 @lru_cache(maxsize=1)
@@ -119,12 +129,13 @@ def _worker_memo(library: str, definition: bytes) -> _Memo:
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The borders of texts, and each space or line feed after a character that is surely no white space."""
+    """The borders of texts, the starts of white space, and each full stop or comma after a letter from a to z."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:] = (data > 0x20) & (data < 0x7F)
     # In UTF-8, these bytes begin the two-byte characters from U+00C0 on.
     is_cut[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_cut[:-1] &= (data == 0x20) | (data == 0x0A)
+    is_cut[1:-1] |= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z")) & np.isin(data[1:], list(b".,"), kind="sort")
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
@@ -135,10 +146,7 @@ def _splits_at_words(settings: dict) -> bool:
         any(splitter.items() <= first.items() for splitter in _WORD_SPLITTERS)
         and all(_TO_BYTES.items() <= step.items() for step in later)
         and all(step in _LOCAL_NORMALIZERS for step in _steps(settings.get("normalizer")))
-        and all(
-            token["content"].split() == [token["content"]] and not token["rstrip"]
-            for token in settings.get("added_tokens", [])
-        )
+        and not any(re.search(r"[\s.,]", token["content"]) or token["rstrip"] for token in settings["added_tokens"])
     )
 
 
