@@ -245,12 +245,15 @@ class Table:
         if only_if_rows and self._holds_no_rows(folder, partition):
             self._versions.remove_own(folder)
             return
+        folders = [*kept.folders, number]
+        # A replacement need not be remembered once no older folder is left.
+        replacements = kept.replaced | dict.fromkeys(replaced, number)
         contents = _Contents(
             version=number,
             schema=kept.schema or rows.schema.jsonValue(),
             partition_by=partition,
-            folders=[*kept.folders, number],
-            replaced={**kept.replaced, **dict.fromkeys(replaced, number)},
+            folders=folders,
+            replaced={value: version for value, version in replacements.items() if version > folders[0]},
             progress={**kept.progress, **(progress or {})},
         )
         self._complete(kept.version, contents)

@@ -4,6 +4,7 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from railcast.analytics import crowding, propagation, rides, service, transfers
 from tests.comparison import rows_of
@@ -66,6 +67,30 @@ def test_persistence_counts_each_later_stop(spark):
     ]
 
 
+def test_the_block_pairs_of_a_hot_run_reach_many_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    correlate, pairs_per_task = propagation._correlate, []
+
+    def measuring(patterns):
+        across_blocks = patterns.select("shift", F.spark_partition_id().alias("task")).where("shift > 0")
+        pairs_per_task.extend(n for _, n in across_blocks.groupBy("task").count().collect())
+        return correlate(patterns)
+
+    monkeypatch.setattr(propagation, "BLOCK_LENGTH", 8)
+    monkeypatch.setattr(propagation, "_correlate", measuring)
+    persistence = propagation.delay_persistence(connections_frame(spark, run("AB" * 48 + "A", at("00:00")) * 4))
+    assert persistence.agg(F.sum("n")).first()[0] == 384 * 383 // 2
+    assert sum(pairs_per_task) == 48 * 47 // 2
+    assert max(pairs_per_task) < sum(pairs_per_task) / 3
+
+
+def test_a_run_is_missing_only_on_a_weekday_that_is_mostly_served(spark):
+    days = [0, 0, 14, 28, 1, 22]
+    timetable = connections_frame(spark, [connection("A", "B", at("23:59", day)) for day in days])
+    expected = [("XP1", at("00:00", day).date(), 5, 3, 4 / 3) for day in (7, 21)]
+    assert rows_of(service.missing_runs(timetable)) == expected
+
+
 def test_a_journey_survives_midnight_and_a_pause_of_exactly_three_hours(spark):
     legs = [connection("A", "B", at("23:00")), connection("B", "C", at("02:00", 1))]
     journeys = service.stitch_overnight_runs(connections_frame(spark, [*legs, connection("C", "D", at("05:00:01", 1))]))
