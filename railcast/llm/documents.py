@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railcast.llm.columns import text_or_empty
-from railcast.operators.joins import broadcast_if_small
+from railcast.operators.joins import is_small, possibly_among
 
 HANDLE_TYPE = "struct<doc_id: long, text_hash: long>"
 
@@ -23,9 +23,12 @@ def handle() -> Column:
 def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add ``text`` to stored rows of fixed width that have a ``handle``, once per row of ``docs`` with that handle.
 
-    Few rows are picked out during the scan. Only for many are the texts shuffled.
+    Few rows are picked out during the scan. For many, the texts that may be wanted are shuffled, but not sorted.
     """
-    return docs.select(handle(), text_or_empty().alias("text")).join(broadcast_if_small(wanted), "handle")
+    texts = docs.select(handle(), text_or_empty().alias("text"))
+    if is_small(wanted):
+        return texts.join(F.broadcast(wanted), "handle")
+    return possibly_among(texts, wanted, ["handle"]).join(wanted.hint("shuffle_hash"), "handle")
 
 
 def boxed(docs: DataFrame, *working: Column | str) -> DataFrame:

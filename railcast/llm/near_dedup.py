@@ -26,7 +26,7 @@ from railcast.llm.documents import HANDLE_TYPE, boxed, handle, unboxed
 from railcast.llm.minhash import MinHash
 from railcast.llm.tasks import map_texts
 from railcast.llm.tiles import confirmed_links, shingle_sets
-from railcast.operators.joins import broadcast_if_small, splittable_join
+from railcast.operators.joins import broadcast_if_small, is_small, splittable_join
 from railcast.operators.rows import first_per_key
 from railcast.storage.scratch import materialize
 
@@ -52,7 +52,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows with the smallest id of their component, with all their columns whatever their names."""
     copies = _roots(_sketch(docs, minhash), docs, minhash).selectExpr("node AS doc_id")
-    return unboxed(boxed(docs, "doc_id").join(broadcast_if_small(copies), "doc_id", "left_anti"))
+    copies = F.broadcast(copies) if is_small(copies) else copies.hint("shuffle_hash")
+    return unboxed(boxed(docs, "doc_id").join(copies, "doc_id", "left_anti"))
 
 
 def _sketch(docs: DataFrame, minhash: MinHash) -> DataFrame:
