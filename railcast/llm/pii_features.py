@@ -7,6 +7,7 @@ A candidate has at most ``MAX_TOKENS`` tokens and ``MAX_CHARACTERS`` characters,
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import xxhash
@@ -64,11 +65,13 @@ class Passage:
     """
 
     def __init__(self, text: str, start: int, end: int):
-        tokens = [(*match.span(), *_describe(match[0])) for match in _TOKEN.finditer(text, start, end)]
+        tokens = ((*match.span(), *_describe(match[0])) for match in _TOKEN.finditer(text, start, end))
         before, after = ([(place, place, *_describe("\n"))] * _CONTEXT_TOKENS for place in (start, min(end, len(text))))
-        table = np.array([*before, *tokens, *after], np.int64).T
+        table = np.fromiter(chain(before, tokens, after), (np.int64, 8)).T
         self.starts, self.ends, self._word, self._shape, self._classes, self._digits, self._opens, self._closes = table
         self._spaced = np.append(0, self.starts[1:] > self.ends[:-1])
+        self._spelling = self._shape + self._spaced
+        self._form = 2 * (self._classes % (1 << len(_FORMS))) + self._spaced
         self._is_break = self._word == self._word[0]
         self._is_anchor = np.zeros(len(self.starts), bool)
         anchors = [match.start() for match in _ANCHORS.finditer(text, start, end)]
@@ -93,8 +96,7 @@ class Passage:
         begin = openers[row]
         end = begin + extra + 1
 
-        shape, spaced = self._shape, self._spaced
-        spelling = shape + spaced
+        shape, spaced, spelling, form = self._shape, self._spaced, self._spelling, self._form
         terms = spelling[grid] * _POWERS
         terms[:, 0] = shape[openers]
         outline = np.cumsum(terms, axis=1)[is_candidate]
@@ -102,7 +104,7 @@ class Passage:
         n_spaces = np.cumsum(spaced[grid], axis=1)[is_candidate] - spaced[begin]
         classes = np.bitwise_or.accumulate(self._classes[grid], axis=1)[is_candidate]
         nearby = np.bitwise_or.reduce(self._classes[begin[:, None] - 1 - np.arange(_CONTEXT_TOKENS)], axis=1)
-        cues, form = nearby >> len(_FORMS), 2 * (self._classes % (1 << len(_FORMS))) + spaced
+        cues = nearby >> len(_FORMS)
         features = [
             np.zeros_like(begin),
             outline,
