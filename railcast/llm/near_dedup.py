@@ -129,10 +129,13 @@ def _mixed_buckets(placed: DataFrame) -> DataFrame:
     """The buckets with several components, and the number of their blocks.
 
     *Open* blocks are compared with themselves and all other blocks. If a bucket needs more than one block, its
-    largest component is ``closed``: it gets blocks of its own, which are not compared with each other.
+    largest component is ``closed``: it gets blocks of its own, which are not compared with each other. Against a
+    few open documents these can be small, which spreads them more evenly at little cost.
     """
     is_large = F.sum("load") > BLOCK_SHINGLES
     closed_load = F.when(is_large, F.max("load")).otherwise(0)
+    open_load = F.sum("load") - closed_load
+    closed_block = F.least(F.greatest(open_load, F.lit(BLOCK_SHINGLES // 4)), F.lit(BLOCK_SHINGLES))
     return materialize(
         placed.groupBy("bucket", "component")
         .agg(F.sum("load").alias("load"))
@@ -140,8 +143,8 @@ def _mixed_buckets(placed: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_components"),
             F.when(is_large, F.max(F.struct("load", "component"))["component"]).alias("closed"),
-            _blocks(F.sum("load") - closed_load).alias("n_open"),
-            _blocks(closed_load).alias("n_closed"),
+            _blocks(open_load).alias("n_open"),
+            F.ceil(closed_load / closed_block).alias("n_closed"),
         )
         .where("n_components > 1")
     )

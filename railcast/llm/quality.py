@@ -4,13 +4,13 @@ A score depends on the text alone. A null text is scored as the empty one, whose
 is scored, also if it is repeated or has no id; other columns play no part, and no rows give no rows.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railcast.llm.columns import let, text_or_empty, words_of
 from railcast.llm.documents import boxed, ids_and_texts, unboxed
 from railcast.llm.rule_ensemble import EnsembleSettings, RuleEnsemble
-from railcast.storage.scratch import materialize
 
 MAX_TRAINING_ROWS = 10_000
 
@@ -44,9 +44,10 @@ def fit_quality_model(
     )
     chosen = F.broadcast(agreed.orderBy(lot, "doc_id").limit(max_training_rows))
     measured = texts.join(chosen, "doc_id").select("doc_id", "label", text_statistics(F.col("text")))
-    # Repeated ids may have added rows. Sorting also makes the trees' bootstrap samples repeatable.
-    examples = materialize(measured.orderBy(lot, *measured.columns).limit(max_training_rows))
-    return RuleEnsemble.fit(examples, examples.drop("doc_id", "label").columns, settings)
+    # Repeated ids may have added rows. Sorting also makes the trees' random choices repeatable.
+    examples = measured.orderBy(lot, *measured.columns).limit(max_training_rows).drop("doc_id")
+    table = np.array(examples.collect(), float).reshape(-1, len(examples.columns))
+    return RuleEnsemble.fit(examples.columns[1:], table[:, 1:], table[:, 0], settings)
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:

@@ -1,34 +1,36 @@
 """Sparse rule ensembles, after Friedman and Popescu, "Predictive learning via rule ensembles" (2008).
 
 Every path from the root of a shallow tree to one of its nodes is a rule: a conjunction of thresholds. A lasso
-logistic regression over the rules of many trees gives weight to few of them. The model is a short list that people
-can read, and it scores rows as one SQL expression.
+logistic regression over the rules of many boosted trees gives weight to few of them. The model is a short list that
+people can read. It is fitted on a small sample, and scores any number of rows as one SQL expression.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
+# The threshold of each (input, comparison).
+Rule = dict[tuple[int, str], float]
+
+_COMPARISONS = {"<=": np.less_equal, ">": np.greater}
+_SHRINKAGE = 0.1
+_MIN_LEAF_ROWS = 2
+_LASSO_STEPS = 2_000
 
 
 @dataclass(frozen=True)
 class EnsembleSettings:
     """The trees that propose rules, and the lasso ``penalty`` that thins them out."""
 
-    trees: int = 24
-    depth: int = 4
-    thresholds: int = 128
-    penalty: float = 0.002
-    iterations: int = 40
+    trees: int = 40
+    depth: int = 3
+    penalty: float = 0.001
     seed: int = 0
 
 
@@ -41,20 +43,22 @@ class RuleEnsemble:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, inputs: Sequence[str], settings: EnsembleSettings = EnsembleSettings()
+        cls, names: Sequence[str], inputs: np.ndarray, labels: np.ndarray, settings: EnsembleSettings
     ) -> RuleEnsemble:
-        """Learn the 0/1 ``label`` of stored rows from numeric ``inputs`` without nulls.
+        """Learn 0/1 ``labels`` from finite ``inputs``, which have a column for each of ``names``.
 
-        Unless both labels occur there are no rules, and the score is the smoothed share of ones.
+        Unless both labels occur and some input varies there are no rules, and the score is the smoothed share of ones.
         """
-        ones, zeros = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-        rules = _candidate_rules(examples, inputs, settings) if ones and zeros else []
-        if not rules:
-            return cls(math.log((ones + 0.5) / (zeros + 0.5)), {})
-        lasso = LogisticRegression(elasticNetParam=1.0, regParam=settings.penalty, maxIter=settings.iterations)
-        fitted = lasso.fit(_with_features(examples, rules))
-        weights = fitted.coefficients.toArray().tolist()
-        return cls(fitted.intercept, {rule: weight for rule, weight in zip(rules, weights) if weight})
+        # Of rules that hold for the same rows, the shortest stays.
+        by_rows: dict[bytes, Rule] = {}
+        for rule in sorted(_boosted_rules(inputs, labels, settings), key=len):
+            by_rows.setdefault(_holds(rule, inputs).tobytes(), rule)
+        if not by_rows:
+            return cls(math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)), {})
+        holding = np.column_stack([np.frombuffer(rows, bool) for rows in by_rows])
+        intercept, *weights = lasso_logistic(holding, labels, settings.penalty).tolist()
+        weighted = zip(by_rows.values(), weights)
+        return cls(intercept, {_as_sql(rule, names): weight for rule, weight in weighted if weight})
 
     def probability(self) -> Column:
         """The probability of label 1, as an expression over the input columns."""
@@ -62,27 +66,70 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-F.expr(_balanced_sum([f"{self.intercept!r}D", *terms]))))
 
 
-def _candidate_rules(examples: DataFrame, inputs: Sequence[str], settings: EnsembleSettings) -> list[str]:
-    forest = RandomForestClassifier(
-        numTrees=settings.trees, maxDepth=settings.depth, maxBins=settings.thresholds, seed=settings.seed
-    )
-    described = forest.fit(_with_features(examples, inputs)).toDebugString
-    return sorted(set(paths_as_rules(described, inputs)))
-
-
-def paths_as_rules(trees: str, inputs: Sequence[str]) -> Iterator[str]:
-    """The condition for reaching each node of trees as MLlib prints them, with the tightest bounds per input."""
-    path: list[tuple[int, str, str, float]] = []
-    for indent, feature, comparison, threshold in _BRANCH.findall(trees):
-        path = [step for step in path if step[0] < len(indent)]
-        path.append((len(indent), inputs[int(feature)], comparison, float(threshold)))
-        bounds = {(name, side): value for _, name, side, value in path}
-        yield " AND ".join(f"{name} {side} {value!r}D" for (name, side), value in sorted(bounds.items()))
-
-
-def _with_features(examples: DataFrame, expressions: Sequence[str]) -> DataFrame:
-    values = ", ".join(f"double({expression})" for expression in expressions)
-    return examples.select("label", array_to_vector(F.expr(f"array({values})")).alias("features"))
+def lasso_logistic(holding: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
+    """The intercept and the weights of boolean columns that minimise mean log-loss plus ``penalty`` times their size.
+
+    This is accelerated proximal gradient descent. Rules tell few rows apart, so equal rows are merged first.
+    """
+    _, firsts, kinds = np.unique(np.packbits(holding, axis=1), axis=0, return_index=True, return_inverse=True)
+    shares, ones = np.bincount(kinds) / len(labels), np.bincount(kinds, labels) / len(labels)
+    means = holding.mean(axis=0)
+    design = np.column_stack([np.ones(len(firsts)), holding[firsts] - means])
+    step = 4 / np.linalg.eigvalsh(design.T * shares @ design)[-1]
+    cuts = step * np.append(0, np.full(len(means), penalty))
+
+    weights = ahead = np.zeros(len(cuts))
+    for number in range(_LASSO_STEPS):
+        chances = (1 + np.tanh(design @ ahead / 2)) / 2
+        moved = ahead - step * ((shares * chances - ones) @ design)
+        earlier, weights = weights, moved - np.clip(moved, -cuts, cuts)
+        ahead = weights + number / (number + 3) * (weights - earlier)
+    return np.append(weights[0] - means @ weights[1:], weights[1:])
+
+
+def _boosted_rules(inputs: np.ndarray, labels: np.ndarray, settings: EnsembleSettings) -> Iterator[Rule]:
+    """The paths of trees that each fit, on a random half of the rows, what the trees before leave unexplained."""
+    random, residuals = np.random.default_rng(settings.seed), labels.astype(float)
+    for _ in range(settings.trees):
+        is_drawn, nodes = random.random(len(labels)) < 0.5, [({}, 0)]
+        while nodes:
+            rule, depth = nodes.pop()
+            inside = _holds(rule, inputs)
+            seen = inside & is_drawn
+            if depth < settings.depth and (split := _best_split(inputs[seen], residuals[seen], random)):
+                children = [rule | {(split[0], comparison): split[1]} for comparison in _COMPARISONS]
+                nodes += [(child, depth + 1) for child in children]
+                yield from children
+            elif depth:
+                residuals[inside] -= _SHRINKAGE * residuals[seen].mean()
+
+
+def _best_split(inputs: np.ndarray, residuals: np.ndarray, random: np.random.Generator) -> tuple[int, float] | None:
+    """The column and threshold that most reduce the squared error, among a random two thirds of the columns."""
+    if len(residuals) < 2 * _MIN_LEAF_ROWS:
+        return None
+    columns = random.permutation(inputs.shape[1])[: math.ceil(2 / 3 * inputs.shape[1])]
+    order = np.argsort(inputs[:, columns], axis=0, kind="stable")
+    values = inputs[order, columns]
+    n_left = np.arange(1, len(residuals))[:, None]
+    gains = np.cumsum(residuals[order] - residuals.mean(), axis=0)[:-1] ** 2 * (1 / n_left + 1 / n_left[::-1])
+    gains *= ~np.isclose(values[:-1], values[1:]) & (np.minimum(n_left, n_left[::-1]) >= _MIN_LEAF_ROWS)
+    row, column = np.unravel_index(gains.argmax(), gains.shape)
+    if gains[row, column] < 1e-9:
+        return None
+    return int(columns[column]), float(values[row : row + 2, column].mean())
+
+
+def _holds(rule: Rule, inputs: np.ndarray) -> np.ndarray:
+    holds = np.ones(len(inputs), bool)
+    for (column, comparison), threshold in rule.items():
+        holds &= _COMPARISONS[comparison](inputs[:, column], threshold)
+    return holds
+
+
+def _as_sql(rule: Rule, names: Sequence[str]) -> str:
+    bounds = sorted(rule.items())
+    return " AND ".join(f"{names[column]} {comparison} {threshold!r}D" for (column, comparison), threshold in bounds)
 
 
 def _balanced_sum(terms: Sequence[str]) -> str:

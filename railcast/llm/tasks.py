@@ -38,6 +38,8 @@ def map_texts(
             starts = np.flatnonzero(np.diff(portion, prepend=-1)).tolist()
             for start, end in zip(starts, [*starts[1:], len(batch)]):
                 yield work(batch.slice(start, end - start))
+            # Workers outlive their tasks, and Arrow would keep their largest working set for good.
+            pa.default_memory_pool().release_unused()
 
     return map_batches(rows, run, schema)
 

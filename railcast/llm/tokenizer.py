@@ -12,9 +12,9 @@ import os
 import re
 from array import array
 from dataclasses import dataclass
-from functools import lru_cache
 from importlib.metadata import version
 from itertools import batched
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +81,9 @@ class SharedTokenizer:
         data, offsets = bytes_and_offsets(texts)
         cuts = _word_cuts(data, offsets) if self.splits_at_words else np.unique(offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
-        known = _worker_memo(self.library, self.definition.value).look_up(pieces.dictionary)
+        if self.definition not in _memos:
+            _memos[self.definition] = _Memo(self.library, self.definition.value)
+        known = _memos[self.definition].look_up(pieces.dictionary)
         ids, id_offsets = bytes_and_offsets(known.take(pieces.indices))
         return ids.view(np.uint32), id_offsets[np.searchsorted(cuts, offsets)] // 4
 
@@ -123,9 +125,8 @@ class _Memo:
         return pc.replace_with_mask(known, is_unseen, pa.array(fresh, pa.large_binary()))
 
 
-@lru_cache(maxsize=1)
-def _worker_memo(library: str, definition: bytes) -> _Memo:
-    return _Memo(library, definition)
+# A worker lets go of a broadcast when it turns to a task without it, and the memo goes with it.
+_memos: WeakKeyDictionary[Broadcast, _Memo] = WeakKeyDictionary()
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

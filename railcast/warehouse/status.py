@@ -53,4 +53,5 @@ def reader_summary(reader: WarehouseReader) -> DataFrame:
                 {last} AS last_departure, {ahead} AS traffic_ahead
             FROM {name}"""
 
+    reader.refresh()
     return reader.sql(" UNION ALL ".join(map(summary, reader.names())))

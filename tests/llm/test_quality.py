@@ -3,17 +3,17 @@
 import math
 import zlib
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from railcast.llm import queries
 from railcast.llm.quality import drop_low_quality, fit_quality_model, score_quality, text_statistics
-from railcast.llm.rule_ensemble import EnsembleSettings, RuleEnsemble, paths_as_rules
+from railcast.llm.rule_ensemble import EnsembleSettings, RuleEnsemble, lasso_logistic
 from tests.comparison import final_plan, rows_of
 from tests.llm.corpus import assert_unchanged_columns, documents, odd_rows, prose
 
-QUICK = EnsembleSettings(trees=8, depth=3, iterations=20)
 BY_HAND = RuleEnsemble(2.0, {"words <= 3.0D": -5.0, "symbol_share > 0.1D AND words > 3.0D": -4.0})
 
 
@@ -37,22 +37,24 @@ def test_held_out_labels_never_reach_the_model(spark, small_dir, monkeypatch):
 def test_a_conjunction_is_learned_as_few_rules(spark):
     inputs = [f"pmod(xxhash64(id, '{name}'), 100) AS {name}" for name in "xyz"]
     rows = spark.range(2_000, numPartitions=1).selectExpr(*inputs, "double(x > 30 AND y <= 60) AS label")
-    model = RuleEnsemble.fit(rows, list("xyz"), EnsembleSettings(trees=8, depth=3, penalty=0.02))
+    table = np.array(rows.collect())
+    model = RuleEnsemble.fit("xyz", table[:, :3], table[:, 3], EnsembleSettings(penalty=0.02))
     assert rows.where((model.probability() > 0.5) != (F.col("label") == 1)).count() <= 20
     assert len(model.rules) <= 12
     assert max(model.rules, key=model.rules.get) == "x > 30.5D AND y <= 60.5D"
 
 
-def test_every_path_becomes_a_rule_with_its_tightest_bounds():
-    tree = """
-      If (feature 1 <= 5.0)
-       If (feature 1 <= 2.0E-4)
-        Predict: 0.0
-       Else (feature 1 > 2.0E-4)
-        Predict: 1.0
-      Else (feature 1 > 5.0)
-       Predict: 0.0"""
-    assert list(paths_as_rules(tree, "ab")) == ["b <= 5.0D", "b <= 0.0002D", "b <= 5.0D AND b > 0.0002D", "b > 5.0D"]
+def test_the_lasso_meets_the_conditions_of_its_optimum():
+    draw = np.random.default_rng(0)
+    holding = draw.random((1_000, 12)) < 0.4
+    labels = draw.random(1_000) < 0.2 + 0.4 * holding[:, 0] + 0.3 * holding[:, 1]
+    intercept, *weights = lasso_logistic(holding, labels, penalty=0.01)
+    errors = (1 / (1 + np.exp(-intercept - holding @ weights)) - labels) / 1_000
+    slopes, is_used = errors @ holding, np.array(weights) != 0
+    assert 2 <= is_used.sum() <= 6
+    assert errors.sum() == pytest.approx(0, abs=1e-6)
+    assert slopes[is_used] == pytest.approx(-0.01 * np.sign(weights)[is_used], abs=1e-6)
+    assert np.abs(slopes[~is_used]).max() <= 0.01
 
 
 def test_statistics_worked_out_by_hand(spark):
@@ -74,20 +76,21 @@ def test_statistics_worked_out_by_hand(spark):
 
 def test_training_is_bounded_and_ignores_unusable_labels(spark, monkeypatch):
     seen = []
-    monkeypatch.setattr(RuleEnsemble, "fit", lambda examples, *_: seen.append(rows_of(examples, "doc_id", "label")))
-    docs = documents(spark, [*odd_rows(), *[(n, prose(n)) for n in range(6)]])
+    monkeypatch.setattr(RuleEnsemble, "fit", lambda _, inputs, labels, __: seen.append(zip(inputs[:, 0], labels)))
+    docs = documents(spark, [*odd_rows(), *[(n, prose(n, 20 + n)) for n in range(6)]])
     marks = [(0, 1), (0, 1), (1, 0), (2, 0), (2, 1), (3, None), (4, 7), (None, 1), (77, 1), (900, 0), (906, 1)]
     labels = spark.createDataFrame(marks, "doc_id long, quality int")
     for bound in (100, 2):
         fit_quality_model(docs, labels, bound)
-    assert seen[0] == [(0, 1), (1, 0), (900, 0), (906, 1), (906, 1)]
-    assert len(seen[1]) == 2
+    words_and_labels, bounded = map(sorted, seen)
+    assert words_and_labels == [(0, 0), (20, 1), (21, 0), (120, 1), (120, 1)]
+    assert len(bounded) == 2
 
 
 @pytest.mark.parametrize(("marks", "score"), [([], 0.5), ([(0, 1)], 0.75), ([(0, 1), (1, 0)], 0.5)])
 def test_labels_that_teach_nothing_give_one_score(spark, marks, score):
     docs = documents(spark, [(0, "same"), (1, "same")])
-    model = fit_quality_model(docs, spark.createDataFrame(marks, "doc_id long, quality int"), settings=QUICK)
+    model = fit_quality_model(docs, spark.createDataFrame(marks, "doc_id long, quality int"))
     assert rows_of(score_quality(docs, model)) == [(0, pytest.approx(score)), (1, pytest.approx(score))]
 
 
