@@ -31,8 +31,8 @@ from railcast.operators.rows import first_per_key
 from railcast.storage.scratch import materialize
 
 # A tile is two blocks. On average, a block has at most this many documents and this many shingles.
-BLOCK_DOCUMENTS = 512
-BLOCK_SHINGLES = 1_000_000
+BLOCK_DOCUMENTS = 256
+BLOCK_SHINGLES = 500_000
 
 # Beyond this many blocks to compare with each other, it pays to count a bucket's shingles and thin it out.
 CROWDED_BLOCKS = 4
