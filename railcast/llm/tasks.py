@@ -17,8 +17,8 @@ from railcast.operators.rows import shuffle_width
 from railcast.storage.files import Folder
 from railcast.storage.scratch import scratch_folder
 
-# Working arrays take some tens of bytes per byte of text, so this keeps a task's memory near 100 MB.
-BATCH_BYTES = 2 << 20
+# Working arrays take some tens of bytes per byte of text, so this keeps a task's memory near 50 MB.
+BATCH_BYTES = 1 << 20
 
 
 def map_batches(rows: DataFrame, work: Callable[[Iterator], Iterator], schema: str) -> DataFrame:

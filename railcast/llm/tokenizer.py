@@ -28,7 +28,7 @@ from railcast.llm.tasks import binary_array, bytes_and_offsets
 from railcast.storage.files import Folder
 
 # A worker forgets some of its words when they take more memory than this.
-MEMO_BYTES = 96 << 20
+MEMO_BYTES = 64 << 20
 _MEMO_ENTRY_BYTES = 120
 _WORDS_PER_CALL = 256
 
