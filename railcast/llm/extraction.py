@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railcast.llm.columns import text_or_empty
-from railcast.llm.furniture import find_furniture
+from railcast.llm.furniture import ARTICLE_WORDS, find_furniture
 from railcast.llm.markup import HEADINGS, PARAGRAPHS, Element, Page
 from railcast.llm.tasks import map_texts
 
 # Words in the names of elements that hold an article.
-CONTENT_WORDS = "article|content|entry|main|post|story"
+CONTENT_WORDS = f"{ARTICLE_WORDS}|content|main"
 
 # Elements that stand between the paragraphs of a text, and those that are menus if they consist mostly of links.
 TEXT_TAGS = frozenset("blockquote dl figure ol p pre table ul".split())
-MENU_TAGS = frozenset("div dl ol section table ul".split())
+MENU_TAGS = frozenset("body div dl ol section table ul".split())
 
 # The share of a paragraph's points that reaches its container, and each ancestor above that.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -83,15 +83,21 @@ class _Paragraph:
         commas = self.text.count(",") + self.text.count("，")
         return min(len(self.text) / 25, 1) + min(len(self.text) // 100, 3) + commas
 
+    @property
+    def is_prose(self) -> bool:
+        return len(self.text) >= MIN_LOOSE_LENGTH and self.linked <= PROSE_LINK_DENSITY * len(self.text)
+
 
 class _Scores:
     """The text, linked text and points of every element of a page."""
 
     def __init__(self, page: Page, paragraphs: list[_Paragraph]):
-        self._elements = page.elements
+        self._page, self._elements = page, page.elements
         self._length = page.sums((one.block, len(one.text)) for one in paragraphs)
         self._linked = page.sums((one.block, one.linked) for one in paragraphs)
         self._titles = page.sums((one.block, 1) for one in paragraphs if one.block.tag == "h1")
+        self._in_headings = page.sums((one.block, len(one.text)) for one in paragraphs if one.block.tag in HEADINGS)
+        self._prose = page.sums((one.block, 1) for one in paragraphs if one.is_prose)
         self._points, self._own_points = Counter(), Counter()
         for paragraph in paragraphs:
             points, ancestor = paragraph.points, self._container(paragraph)
@@ -102,31 +108,51 @@ class _Scores:
                     break
 
     def is_menu(self, element: Element) -> bool:
-        return element.tag in MENU_TAGS and self._link_density(element) > MENU_LINK_DENSITY
+        """Whether it is mostly links, and neither the page's only title nor a container of prose."""
+        if element.tag not in MENU_TAGS or self._link_density(element) <= MENU_LINK_DENSITY:
+            return False
+        return not self._prose[element.number] and not (self._titles[0] == 1 and self._is_title(element))
 
     def chosen(self) -> set[Element]:
         """The top scorer, widened to the whole of which it is a part, and the siblings that continue its text."""
-        articles = [one for one in self._elements if one.tag == "article" and self._length[one.number]]
-        declared = {one for one in articles if len(articles) == 1 or self._titles[one.number]}
-        top = max(self._points, key=lambda one: self._score(one, ARTICLE_BONUS * (one in declared)))
+        top = self._top()
         best = self._widen(top)
         beside = [one for one in self._elements if one.parent is best.parent and self._length[one.number]]
-        beside = [one for one in beside if self._link_density(one) <= PROSE_LINK_DENSITY]
-        if best.tag in ("article", "main"):
+        beside = [one for one in beside if one is not best and self._link_density(one) <= PROSE_LINK_DENSITY]
+        if not beside or best.tag in ("article", "main"):
             return {best, *(one for one in beside if one.tag == "h1" and not self._titles[best.number])}
 
-        has_loose_prose = sum(self._length[one.number] for one in beside if one.tag == "p") >= MIN_LOOSE_LENGTH
+        loose_length = sum(self._length[one.number] for one in beside if one.tag == "p")
+        has_loose_prose = loose_length >= MIN_LOOSE_LENGTH or best.tag in TEXT_TAGS - {"table"}
+        lacks_title = self._titles[best.parent.number] and not self._titles[best.number] and best.parent.tag != "body"
+        is_section = lacks_title and (best.parent.tag == "main" or best.parent.is_called(ARTICLE_WORDS))
         # Only a sibling's own paragraphs count, which rules out lists of comments or teasers with a box for each.
         enough = max(MIN_SIBLING_POINTS, SIBLING_SHARE * self._points[top])
         return {best} | {
             one
             for one in beside
-            if self._own_points[one] >= enough
+            if self._own_points[one] >= (min(enough, self._points[one] / 2) if is_section else enough)
             or _are_parts_of_one(one, best)
             or (one.tag in HEADINGS and (has_loose_prose or one.number < best.number))
             or (one.tag in TEXT_TAGS and has_loose_prose)
+            or (lacks_title and self._is_title(one) and not self._in_headings[best.number])
         }
 
+    def _top(self) -> Element:
+        """The element with the best score, inside the article or main element that holds all titles, if one does."""
+        marked = [one for one in self._elements if one.tag in ("article", "main") and self._has_body(one)]
+        titled = self._page.within([one for one in marked if 0 < self._titles[one.number] == self._titles[0]][-1:])
+        articles = [one for one in self._elements if one.tag == "article" and self._length[one.number]]
+        declared = {one for one in articles if len(articles) == 1 or self._titles[one.number]}
+        candidates = [one for one in self._points if one in titled] or self._points
+        return max(candidates, key=lambda one: self._score(one, ARTICLE_BONUS * (one in declared)))
+
+    def _has_body(self, element: Element) -> bool:
+        return self._length[element.number] > self._in_headings[element.number]
+
+    def _is_title(self, element: Element) -> bool:
+        return self._titles[element.number] > 0 and not self._has_body(element)
+
     def _container(self, paragraph: _Paragraph) -> Element:
         block = paragraph.block
         if block.tag == "div" and len(paragraph.text) == self._length[block.number]:
@@ -153,8 +179,9 @@ class _Scores:
 
 
 def _are_parts_of_one(one: Element, other: Element) -> bool:
-    kind = one.attributes.get("class")
-    return (one.tag, kind) == (other.tag, other.attributes.get("class")) and (bool(kind) or one.tag == "section")
+    """Whether they are plain sections, or share their tag and classes but for additions such as "last"."""
+    fewer, more = sorted((set(part.attributes.get("class", "").split()) for part in (one, other)), key=len)
+    return one.tag == other.tag and (fewer <= more if fewer else not more and one.tag == "section")
 
 
 def _paragraphs(page: Page, furniture: set[Element]) -> list[_Paragraph]:

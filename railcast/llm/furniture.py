@@ -1,6 +1,7 @@
-"""The parts of a web page that declare themselves, by tag, class, id or role, to be no part of its article."""
+"""The parts of a web page that declare themselves, by tag, name or heading, to be no part of its article."""
 
 import re
+from collections import defaultdict
 
 from railcast.llm.markup import HEADINGS, Element, Page
 
@@ -19,22 +20,31 @@ NAME_WORDS = (
     "signup social teaser teasers"
 ).split()
 
+# What the element around an article is called.
+ARTICLE_WORDS = "article|entry|post|story"
+
+# Headings of readers' comments, in English, German, French and Spanish. They may come with a count.
+COMMENT_HEADINGS = "(?:reader )?comments?|replies|leave a (?:comment|reply)|kommentare|commentaires|comentarios"
+
 _NAME = re.compile(rf"{'|'.join(NAME_PARTS)}|(?<![a-z])(?:{'|'.join(NAME_WORDS)})(?![a-z])")
 # Names such as "has-sidebar" or "tag-cookies" describe an article.
-_HARMLESS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*|commentary")
+_HARMLESS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*|commentary|comments[-_](?:open|closed)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_COMMENT_HEADING = re.compile(rf"[\W\d]*+(?:{COMMENT_HEADINGS})[\W\d]*+", re.IGNORECASE)
 
 
 def find_furniture(page: Page) -> set[Element]:
     """Those parts with all they contain, but for the headings in an article's own header."""
-    suspects = {element for element in page.elements if _is_suspect(element)}
-    suspects -= _wrappers(page, suspects)
+    # In highlighted code, names such as "comment" describe the syntax.
+    code = page.within(one for one in page.elements[1:] if one.parent.tag in ("code", "pre") and one.tag == "span")
+    suspects = {element for element in page.elements if element not in code and _is_suspect(element)}
+    suspects = suspects - _wrappers(page, suspects) | _under_comment_headings(page) | _nested_articles(page)
     furniture, in_article, in_article_header = set(), set(), set()
     for element in page.elements:
         parent = element.parent
-        if parent in in_article or element.is_called("article|entry|main|post|story"):
+        if parent in in_article or element.is_called(f"{ARTICLE_WORDS}|main|section"):
             in_article.add(element)
-        if parent in in_article_header and element.tag in HEADINGS:
+        if parent in in_article_header and element.tag in HEADINGS and element not in suspects:
             continue
         if element in suspects or parent in furniture:
             furniture.add(element)
@@ -52,19 +62,71 @@ def _is_suspect(element: Element) -> bool:
         return True
     if _HIDING_STYLE.search(attributes.get("style", "")):
         return True
+    names = element.names.replace("header", "") if element.tag in ("thead", "tr", "th") else element.names
     # The id of a heading is usually made from its words, and says nothing about its purpose.
-    return element.tag not in HEADINGS and bool(_NAME.search(_HARMLESS.sub("", element.names)))
+    return element.tag not in HEADINGS and bool(_NAME.search(_HARMLESS.sub("", names)))
 
 
 def _wrappers(page: Page, suspects: set[Element]) -> set[Element]:
-    """Suspects such as a form around everything: they hold the main element, or the title and most of the text."""
-    possible = [one for one in suspects if (one.tag == "form" or one.tag not in TAGS) and not one.is_called("header")]
+    """Suspects that hold the article, such as a form around everything or a menu that lacks its end tag."""
+    possible = [one for one in suspects if _may_wrap(one)]
     if not possible:
         return set()
     mains, titles = (page.sums((one, 1) for one in page.elements if one.tag == tag) for tag in ("main", "h1"))
+    articles = {one for one in page.elements if one.tag == "article" and titles[one.number]}
+    only_article = page.sums((one, 1) for one in articles if len(articles) == 1)
+    if not titles[0]:
+        titles = page.sums((one, 1) for one in _lesser_title(page))
     length = page.sums((run[0], len(run[1].strip())) for run in page.runs if run)
     return {
         one
         for one in possible
-        if mains[one.number] or titles[one.number] and (one.tag == "article" or 2 * length[one.number] > length[0])
+        if one in articles
+        or mains[one.number]
+        or only_article[one.number]
+        or (titles[one.number] and 2 * length[one.number] > length[0])
     }
+
+
+def _may_wrap(suspect: Element) -> bool:
+    if not {"comment", "comments"}.isdisjoint(suspect.names.split()):
+        return False
+    is_neutral = (suspect.tag == "form" or suspect.tag not in TAGS) and not suspect.is_called("header")
+    return is_neutral or not suspect.has_end_tag
+
+
+def _lesser_title(page: Page) -> list[Element]:
+    """The page's first heading, if it opens an element that is named as content."""
+    first = [one for one in page.elements if one.tag in HEADINGS][:1]
+    return [one for one in first if one.parent.is_called(f"{ARTICLE_WORDS}|content") and not _is_suspect(one.parent)]
+
+
+def _under_comment_headings(page: Page) -> set[Element]:
+    """Subheadings such as "3 comments" and the siblings after them, up to the next heading of as high a level."""
+    wording = defaultdict(list)
+    for element, text in filter(None, page.runs):
+        if element.block.tag in HEADINGS and element.block.tag != "h1" and not element.in_link:
+            wording[element.block].append(text)
+    headings = {one for one, parts in wording.items() if _COMMENT_HEADING.fullmatch("".join(parts))}
+    found, level_in = set(), {}
+    for element in page.elements if headings else ():
+        if element in headings:
+            level_in[element.parent] = element.tag
+        elif element.tag in HEADINGS and element.tag <= level_in.get(element.parent, ""):
+            del level_in[element.parent]
+        if element.parent in level_in:
+            found.add(element)
+    return found
+
+
+def _nested_articles(page: Page) -> set[Element]:
+    """Articles after the title and first paragraph of an article around them, which is how HTML marks comments."""
+    found, article_of, seen = set(), {}, defaultdict(set)
+    for element in page.elements:
+        outer = article_of.get(element.parent)
+        article_of[element] = element if element.tag == "article" else outer
+        if outer and element.tag == "article" and {"h1", "p"} <= seen[outer]:
+            found.add(element)
+        elif outer and not (element.tag == "p" and element.parent.is_called("header")):
+            seen[outer].add(element.tag)
+    return found

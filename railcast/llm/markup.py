@@ -49,19 +49,25 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A node of the page. ``block`` is the nearest block around it, or itself; parents have smaller ``number``s."""
+    """A node of the page, with the nearest ``block`` and ``link`` at or above it. Parents have smaller ``number``s."""
 
     number: int
     tag: str
     attributes: dict[str, str]
     parent: Element | None = None
     block: Element | None = None
-    in_link: bool = False
+    link: Element | None = None
+    has_end_tag: bool = False
+
+    @property
+    def in_link(self) -> bool:
+        """Whether its text is linked. A link that lacks its end tag does not reach into other blocks."""
+        return self.link is not None and (self.link.has_end_tag or self.link.block is self.block)
 
     @property
     def names(self) -> str:
-        """The tag, class, id and role, in lower case."""
-        return " ".join([self.tag, *filter(None, map(self.attributes.get, ("class", "id", "role")))])
+        """The tag, class, id, role and item property, in lower case."""
+        return " ".join([self.tag, *filter(None, map(self.attributes.get, ("class", "id", "role", "itemprop")))])
 
     def is_called(self, words: str) -> bool:
         """Whether one of the alternatives ``words`` is a whole word of its names."""
@@ -90,6 +96,14 @@ class Page:
             sums[element.parent.number] += sums[element.number]
         return sums
 
+    def within(self, ancestors: Iterable[Element]) -> set[Element]:
+        """The ``ancestors`` and all elements below them."""
+        found = set(ancestors)
+        for element in self.elements if found else ():
+            if element.parent in found:
+                found.add(element)
+        return found
+
     def _read(self, html: str) -> None:
         position = 0
         while match := _MARKUP.search(html, position):
@@ -101,7 +115,7 @@ class Page:
             if tag in ("br", "hr"):
                 self._break_line(tag)
             elif match["closing"]:
-                self._end(tag)
+                self._read_end_tag(tag)
             elif tag in _IGNORED or attributes.endswith("/") and tag not in _BLOCKS and tag != "a":
                 continue
             elif tag in _UNSHOWN:
@@ -133,13 +147,25 @@ class Page:
             self._end(tag)
         named = {name.lower(): "".join(value).lower() for name, *value in _ATTRIBUTE.findall(attributes)}
         parent = self._current
-        element = Element(len(self.elements), tag, named, parent, parent.block, parent.in_link or "href" in named)
+        element = Element(len(self.elements), tag, named, parent, parent.block, parent.link)
         if tag in _BLOCKS:
             element.block = element
+        if "href" in named:
+            element.link = element
         self.elements.append(element)
         self._open[tag].append(element)
         self._current = element
 
+    def _read_end_tag(self, tag: str) -> None:
+        """As in browsers, a heading ends at the end tag of any level, and even a stray ``</p>`` parts two blocks."""
+        if tag in HEADINGS and self._current.block.tag in HEADINGS:
+            tag = self._current.block.tag
+        if candidates := self._open.get(tag):
+            candidates[-1].has_end_tag = True
+        elif tag == "p":
+            self.runs.append(None)
+        self._end(tag)
+
     def _end(self, tag: str) -> None:
         """Close the innermost such element. A stray tag does nothing, and an inline one never closes a block."""
         if (candidates := self._open.get(tag)) and (tag in _BLOCKS or candidates[-1].block is self._current.block):

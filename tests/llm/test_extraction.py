@@ -15,6 +15,7 @@ from tests.llm.corpus import prose, stored_rows, with_clashing_columns
 ONE, TWO, THREE, NOISE = (prose(seed, 50) for seed in range(4))
 BODY, ARTICLE = f"<h1>Title</h1><p>{ONE}</p><p>Short.</p><p>{TWO}</p>", f"Title\n{ONE}\nShort.\n{TWO}"
 LINKS = "".join(f"<li><a href='/{n}'>{prose(n, 12)}</a>" for n in range(30))
+LESSER_BODY = BODY.replace("h1>", "h2>")
 COMMENTS = f"<article><p>{NOISE}</p><p>{NOISE}</p></article>" * 9
 
 LAYOUTS = {
@@ -43,6 +44,26 @@ LAYOUTS = {
     "teasers beside": f"<div>{BODY}</div><div>{f'<article><h2>More</h2><p>{NOISE[:90]}</article>' * 3}</div>",
     "joined names": f"<div class='post tag-cookies'>{BODY}<p class=cookieBanner>{NOISE}<p id=sitefooter>{NOISE}</div>",
     "notice beside": f"<p>{NOISE}</p><article>{BODY}</article><div role=dialog>{NOISE}</div>",
+    "mostly a list": f"<div><h1>Title</h1><ul><li>{ONE}</ul><p>Short.</p><ul><li>{TWO}</ul></div><ul>{LINKS}</ul>",
+    "title in a box": f"<div><div><h1>Title</h1></div><div>{BODY[14:]}</div></div><div>Imprint</div>",
+    "linked title": f"<div class=post><div><h1><a href=/>Title</a></h1></div>{BODY[14:]}</div>",
+    "site name above": f"<div><div><h1>Site</h1></div><div>{LESSER_BODY}</div></div>",
+    "header in section": f"<header><h1>Site</h1></header><section><header><h1>Title</h1></header>{BODY[14:]}</section>",
+    "short section": f"<main><h1>Title</h1><div><p>{ONE}</div><div><p>Short.</div><div><p>{TWO}</div></main>",
+    "last part": f"<div><h1>Title</h1><div class=b><p>{ONE}<p>Short.</div><div class='b last'><p>{TWO}</div></div>",
+    "more links than text": f"<div><ul>{LINKS}</ul>{BODY}</div>",
+    "longer text beside": f"<main>{BODY}</main><div>{f'<p>{NOISE}' * 30}</div>",
+    "comments by heading": f"<div><div>{BODY}</div><div><h3>Comments</h3>{f'<p>{NOISE}' * 30}</div></div>",
+    "counted comments inside": f"<article>{BODY}<h2>Kommentare (2)</h2><h3>Someone</h3><p>{NOISE}</article>",
+    "comments as articles": f"<article>{BODY}<section>{COMMENTS}</section></article>",
+    "comments by property": f"<div>{BODY}<div itemprop=comment><p>{NOISE}</div></div>",
+    "titled comments": f"<div>{BODY}</div><div id=comments>{COMMENTS.replace('<p>', '<h1>Re</h1><p>')}</div>",
+    "open for comments": f"<article class='post comments-open'>{LESSER_BODY}</article>",
+    "misnamed wrapper": f"<div class=sidebar-wrap><article>{BODY}</article></div><footer>{NOISE * 9}</footer>",
+    "widget without h1": f"<div class=widget><div class=post>{LESSER_BODY}</div></div><div class=widget>{NOISE}</div>",
+    "unclosed menu": f"<nav><ul>{LINKS}</ul><main>{BODY}</main>",
+    "unclosed header": f"<header><p>Site<article>{BODY}</article>",
+    "unclosed link": f"<div><a href=/>Home<div>{BODY}</div></div>",
 }
 
 
@@ -61,6 +82,10 @@ def test_only_the_article_is_kept(layout):
         ("<ul><li>a<ol><li>b</ol>c<li>d</ul><blockquote>e</blockquote>", "a\nb\nc\nd\ne"),
         ("<p>See <a href=x>the other page</a>.<p><a href=y>A whole link</a>", "See the other page.\nA whole link"),
         ("<h2 id=related-work>Related work</h2>", "Related work"),
+        ("<h1>a</h2>b</p>c", "a\nb\nc"),
+        ("<table><tr class=header><th>a<tr><td>b</table>", "a\nb"),
+        ("<pre>a <span class=comment># b</span></pre>", "a # b"),
+        ("<p>a<h2>Comments</h2><p>b<h2>Comments on c</h2><p>d", "a\nComments on c\nd"),
         ("<p>cut off <a href='x", "cut off"),
         ("<p>cut off</", "cut off"),
         ("<p>a<script>never closed <p>b", "a"),
@@ -76,7 +101,22 @@ def test_commas_and_length_decide_between_nameless_containers():
     assert main_text(f"<div><div>{labels}</div><p>x</div><span><div><p>{THREE}</div></span>") == THREE
 
 
-@pytest.mark.parametrize("repeated", ["<div>", "<b>", "</p>", "<a href=x>", "<", "<!--", "<i x='", "<li>"])
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><ul>{LINKS}</ul></div>",
+        "<p><a href=a>Home</a> | <a href=b>About us</a>",
+        f"<div id=comments><article><h4>Someone</h4><p>{NOISE}</article></div>",
+    ],
+    ids=["menu", "line of links", "comments"],
+)
+def test_a_page_without_an_article_is_empty(page):
+    assert main_text(page) == ""
+
+
+@pytest.mark.parametrize(
+    "repeated", ["<div>", "<b>", "</p>", "<a href=x>", "<", "<!--", "<i x='", "<li>", "<nav>", "<article>", "<h2>1"]
+)
 def test_hostile_pages_take_linear_time(repeated):
     assert main_text(f"<article><p>{ONE}</p>{repeated * 100_000}").startswith(ONE)
 
