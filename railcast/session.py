@@ -21,6 +21,8 @@ SETTINGS = {
     # Hub stations and popular trains skew joins; adaptive execution splits their partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # It should do so even where the next step would otherwise have reused the join's shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The live boards never forget a period, so their state must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
