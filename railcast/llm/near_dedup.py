@@ -25,7 +25,7 @@ from railcast.llm.components import smallest_reachable
 from railcast.llm.documents import HANDLE_TYPE, boxed, handle, unboxed
 from railcast.llm.minhash import MinHash
 from railcast.llm.tasks import map_texts
-from railcast.llm.tiles import confirmed_links, shingle_sets
+from railcast.llm.tiles import confirmed_links, with_shingles
 from railcast.operators.joins import broadcast_if_small, is_small, splittable_join
 from railcast.operators.rows import first_per_key
 from railcast.storage.scratch import materialize
@@ -157,7 +157,7 @@ def _thin_out(placed: DataFrame, crowded: DataFrame, docs: DataFrame, minhash: M
     for its bucket's smallest member, no comparison would succeed. This takes time in proportion to the texts.
     """
     inside = splittable_join(placed, crowded, ["bucket"])
-    sets = shingle_sets(docs, inside, minhash).join(inside.select("handle", "component").distinct(), "handle")
+    sets = with_shingles(inside.select("handle", "component").distinct(), docs, minhash)
     occurrences = materialize(sets).select("handle", "component", F.explode("shingles").alias("shingle"))
     spread = occurrences.groupBy("shingle").agg(F.expr("min(component) != max(component) AS is_spread"))
     shareable = splittable_join(occurrences, spread.where("is_spread"), ["shingle"]).groupBy("handle").count()

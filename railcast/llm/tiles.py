@@ -31,15 +31,18 @@ def confirmed_links(tiles: DataFrame, sketches: DataFrame, docs: DataFrame, minh
     schema = f"tile long, handle {HANDLE_TYPE}, component long, slot int, partners array<int>"
     suspects = materialize(map_groups(sketched, "tile", partial(_screen, minhash), schema))
 
-    filled = suspects.join(shingle_sets(docs, suspects, minhash), "handle")
+    filled = with_shingles(suspects, docs, minhash)
     return map_groups(filled, "tile", partial(_confirm, minhash), "one long, other long")
 
 
-def shingle_sets(docs: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFrame:
-    """One row with the hashed ``shingles`` for each ``handle`` in ``wanted``."""
-    texts = fetch_texts(docs, materialize(wanted.select("handle").distinct()))
-    sets = map_texts(texts, partial(_shingle, minhash), f"handle {HANDLE_TYPE}, shingles array<long>")
-    return first_per_key(sets, ["handle"], ["handle"])
+def with_shingles(rows: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """Add the hashed ``shingles`` of the document that each row's ``handle`` stands for.
+
+    The rows meet texts, not sets: texts compress, and the shuffle that fetches many of them serves this join too.
+    """
+    texts = fetch_texts(docs, materialize(rows.select("handle").distinct()))
+    joined = rows.join(first_per_key(texts, ["handle"], ["handle"]), "handle")
+    return map_texts(joined, partial(_shingle, minhash), f"{joined.drop('text').schema.toDDL()}, shingles array<long>")
 
 
 def _screen(minhash: MinHash, tile: pa.Table) -> pa.Table:
@@ -75,8 +78,9 @@ def _screen(minhash: MinHash, tile: pa.Table) -> pa.Table:
 
 
 def _shingle(minhash: MinHash, batch: pa.RecordBatch) -> pa.RecordBatch:
-    sets = [shingles.view(np.int64) for shingles in minhash.shingle_sets(batch["text"])]
-    return pa.record_batch({"handle": batch["handle"], "shingles": sets})
+    texts = batch["text"].dictionary_encode()
+    sets = pa.array([shingles.view(np.int64) for shingles in minhash.shingle_sets(texts.dictionary)])
+    return batch.drop_columns("text").append_column("shingles", sets.take(texts.indices))
 
 
 def _confirm(minhash: MinHash, tile: pa.Table) -> pa.Table:

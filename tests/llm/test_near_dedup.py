@@ -11,10 +11,13 @@ from hypothesis import strategies as st
 
 from railcast.llm import near_dedup, queries
 from railcast.llm.components import smallest_reachable
+from railcast.llm.documents import handle
 from railcast.llm.minhash import MinHash
 from railcast.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from railcast.llm.statements import NEAR_DUPLICATES
-from tests.comparison import assert_same_rows, rows_of
+from railcast.llm.tiles import with_shingles
+from railcast.storage.scratch import materialize
+from tests.comparison import assert_same_rows, final_plan, rows_of
 from tests.llm.corpus import (
     assert_unchanged_columns,
     documents,
@@ -122,3 +125,15 @@ def test_components_of_a_shuffled_chain_a_star_and_a_ring(spark):
     links = [*zip(chain, chain[1:]), *[(150, leaf) for leaf in range(100, 200)], (200, 201), (201, 202), (202, 200)]
     roots = smallest_reachable(spark.createDataFrame([*links, (300, 300), (None, 1)], "a long, b long"))
     assert rows_of(roots) == [(node, node // 100 * 100) for node in range(203) if node % 100]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_many_wanted_texts_are_shuffled_once_and_their_sets_not_at_all(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = materialize(documents(spark, [(n % 20, prose(n % 20)) for n in range(30)]))
+    wanted = materialize(docs.select(handle()))
+    filled = with_shingles(wanted, docs, MinHash())
+    assert rows_of(filled.selectExpr("size(shingles)")) == [(116,)] * 30
+    above, _, below = final_plan(filled).partition("MapInArrow")
+    # One each for the texts, the distinct handles and the rows.
+    assert (above.count("Exchange"), below.count("Exchange hashpartitioning(handle")) == (0, 3)
