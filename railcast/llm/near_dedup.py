@@ -116,7 +116,7 @@ def _hub_tiles(members: DataFrame) -> DataFrame:
     spokes = splittable_join(members, hubs, ["bucket"]).where("handle != hub")
     spokes = materialize(spokes.select("hub", "handle", "load").distinct())
     blocks = spokes.groupBy("hub").agg(_blocks(F.sum("load")).alias("n_blocks"))
-    tile = F.xxhash64("hub", F.pmod(F.xxhash64("handle"), "n_blocks")).alias("tile")
+    tile = _tile("hub", F.pmod(F.xxhash64("handle"), "n_blocks")).alias("tile")
     ends = splittable_join(spokes, blocks, ["hub"]).select(
         tile, F.posexplode(F.array("hub", "handle")).alias("end", "handle")
     )
@@ -177,16 +177,15 @@ def _remaining_tiles(placed: DataFrame, mixed: DataFrame) -> DataFrame:
         splittable_join(placed, mixed, ["bucket"])
         .selectExpr("*", f"{block} AS block")
         .selectExpr("*", "explode(sequence(0L, n_open - 1 + IF(block < n_open, n_closed, 0))) AS met")
-        .selectExpr(
-            "xxhash64(bucket, least(block, met), greatest(block, met)) AS tile",
-            "handle",
-            "block <= met AS is_probe",
-            "block >= met AS is_target",
-            "component",
-            "band",
-        )
+        .withColumn("tile", _tile("bucket", F.expr("greatest(block, met) * n_open + least(block, met)")))
+        .selectExpr("tile", "handle", "block <= met AS is_probe", "block >= met AS is_target", "component", "band")
     )
 
 
+def _tile(owner: str, number: Column) -> Column:
+    """The tiles of one hub or bucket get consecutive keys, so that those of a hot one are spread evenly."""
+    return F.shiftright(F.xxhash64(owner), 1) + number
+
+
 def _blocks(load: Column) -> Column:
     return F.ceil(load / BLOCK_SHINGLES)

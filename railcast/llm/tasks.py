@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railcast.operators.rows import shuffle_width
 from railcast.storage.files import Folder
@@ -45,12 +46,15 @@ def map_texts(
 
 
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``work`` to each group of ``key``, whose size the caller has bounded.
+    """Apply ``work`` to each group of the whole number ``key``, whose size the caller has bounded.
 
+    Consecutive keys go to the tasks in turn, where hashing would give one task several and leave others idle.
     The partition count is fixed because adaptive execution would merge groups that are small but laborious.
     """
     ship_library(rows.sparkSession)
-    return rows.repartition(shuffle_width(rows), key).groupBy(key).applyInArrow(lambda group: work(group), schema)
+    n_tasks = shuffle_width(rows)
+    dealt = rows.withColumn("_task", F.pmod(key, F.lit(n_tasks)).cast("int")).repartitionById(n_tasks, F.col("_task"))
+    return dealt.groupBy("_task", key).applyInArrow(lambda group: work(group.drop_columns("_task")), schema)
 
 
 def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
