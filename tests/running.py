@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
@@ -52,6 +53,26 @@ def lowered_limits() -> Iterator[None]:
         yield
 
 
+class Stage(NamedTuple):
+    tasks: int
+    rows_received: int
+    rows_shuffled: int
+
+
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
+    """A list that, once the block has ended, holds the stages that ran in it."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextJobId()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    ran = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    for number in sorted({number for job in ran if job for number in job.stageIds}):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            stages.append(Stage(stage.numCompleteTasks(), stage.shuffleReadRecords(), stage.shuffleWriteRecords()))
+
+
 @contextmanager
 def stopped_at(path: str, after_commit: bool = False) -> Iterator[None]:
     """Expect the block to die at its first write to ``path``: with the files written, or even made visible."""
