@@ -60,3 +60,7 @@ def most_rows_per_task(stages: list[Stage]) -> float:
 
 def test_streamed_features_shuffle_the_timetable_once(stages_of):
     assert 1 <= timetables_shuffled(stages_of("stream_occupancy_features", "occupancy_features")) < 1.2
+
+
+def test_streamed_predictions_shuffle_the_timetable_once(stages_of):
+    assert 1 <= timetables_shuffled(stages_of("stream_delay_scoring", None)) < 1.5
