@@ -9,6 +9,7 @@ from railcast.features.hops import hop_distances, runs_of
 from railcast.functions.clock import wall_clock
 from railcast.functions.slots import page_slot
 from railcast.operators.joins import broadcast_if_small
+from railcast.operators.ordered import OrderedGroups
 from railcast.operators.rows import first_per_key, last_per_key, repeat_rows
 from railcast.schemas import BOARDING_AS_CALL, CONNECTION, REPORT, RUN, STATION
 from railcast.sources import records
@@ -64,10 +65,13 @@ def remove_duplicate_connections(warehouse: Warehouse) -> None:
     """Of connections with the same stops and times, keep only the one stored last."""
 
     def survivors(stored: DataFrame) -> DataFrame:
-        dated = stored.withColumn("slot", page_slot("source_page"))
-        return last_per_key(dated, MOVEMENT, ["load_no", "slot", "source_page", "load_seq", "id"]).drop("slot")
+        # One shuffle into spans of time both brings the copies together and arranges the dates for the write.
+        movements = OrderedGroups(stored, MOVEMENT, ["id"])
+        dated = movements.gather(stored, along="departuretime").withColumn("slot", page_slot("source_page"))
+        last = last_per_key(dated, MOVEMENT, ["load_no", "slot", "source_page", "load_seq", "id"]).drop("slot")
+        return last.hint("rebalance", "departuredate") if movements.is_split else last
 
-    warehouse.connection.compact(keep=survivors)
+    warehouse.connection.compact(keep=survivors, arranged=True)
 
 
 def merge_stations(landing: Landing, warehouse: Warehouse) -> DataFrame:

@@ -64,3 +64,10 @@ def test_streamed_features_shuffle_the_timetable_once(stages_of):
 
 def test_streamed_predictions_shuffle_the_timetable_once(stages_of):
     assert 1 <= timetables_shuffled(stages_of("stream_delay_scoring", None)) < 1.5
+
+
+def test_removing_duplicates_takes_one_shuffle_into_small_tasks(stages_of):
+    stages = stages_of("dedup_last_physical", "dedup_last_physical")
+    _importing, *removing = [stage for stage in stages if stage.rows_received > len(TIMETABLE) / 2]
+    assert len(removing) == 1
+    assert most_rows_per_task(removing) <= ROWS_PER_TASK
