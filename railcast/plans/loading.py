@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railcast.features.hops import hop_distances
+from railcast.operators.joins import sparse_join
 from railcast.operators.rows import union_all, use_all_cores
 from railcast.plans.workspace import Workspace
 from railcast.schemas import CONNECTION, SEQUENCED_CONNECTION
@@ -81,7 +82,7 @@ def upsert_connections(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Merge the pages into the stored connections, latest copy first, and return every row's outcome."""
     space = _with_connections_and_pages(Workspace(spark, data_dir, output_dir))
     changes = maintenance.upsert_connections(space.landing, space.warehouse)
-    return space.warehouse.connections().join(changes, "id", "left").fillna({"outcome": "unchanged"})
+    return sparse_join(space.warehouse.connections(), changes, ["id"], "left").fillna({"outcome": "unchanged"})
 
 
 def dedup_last_physical(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

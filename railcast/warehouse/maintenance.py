@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railcast.features.hops import hop_distances, runs_of
 from railcast.functions.clock import wall_clock
 from railcast.functions.slots import page_slot
-from railcast.operators.joins import broadcast_if_small
+from railcast.operators.joins import sparse_join
 from railcast.operators.ordered import OrderedGroups
 from railcast.operators.rows import first_per_key, last_per_key, repeat_rows
 from railcast.schemas import BOARDING_AS_CALL, CONNECTION, REPORT, RUN, STATION
@@ -47,16 +47,17 @@ def upsert_connections(landing: Landing, warehouse: Warehouse) -> DataFrame:
         latest = warehouse.with_lineage(last_per_key(records.valid(checked), ["id"], PUBLICATION_ORDER))
         latest = materialize(latest)
     # Finding the ids takes two columns of the whole table; only their dates are then read in full.
-    landed_ids = broadcast_if_small(latest.select("id"))
-    stored = warehouse.connection.read_partitions(warehouse.connection.read().join(landed_ids, "id", "left_semi"))
-    clashes = _packed(stored.join(landed_ids, "id", "left_semi"), CONNECTION.names, "old")
+    landed_ids = latest.select("id")
+    known = sparse_join(warehouse.connection.read(), landed_ids, ["id"], "left_semi")
+    stored = warehouse.connection.read_partitions(known)
+    clashes = _packed(sparse_join(stored, landed_ids, ["id"], "left_semi"), CONNECTION.names, "old")
     changes = materialize(
         latest.join(clashes, "id", "left")
         .where(~F.struct(CONNECTION.names).eqNullSafe(F.col("old")))
         .selectExpr(*latest.columns, "old.departuredate AS old_date")
     )
     dates = warehouse.connection.partitions_of(changes.selectExpr("old_date AS departuredate"))
-    kept = stored.where(F.col("departuredate").isin(dates)).join(changes.select("id"), "id", "left_anti")
+    kept = sparse_join(stored.where(F.col("departuredate").isin(dates)), changes.select("id"), ["id"], "left_anti")
     warehouse.connection.replace_partitions(dates, kept.unionByName(changes.drop("old_date")))
     return changes.selectExpr("id", "IF(old_date IS NULL, 'inserted', 'updated') AS outcome")
 

@@ -71,3 +71,8 @@ def test_removing_duplicates_takes_one_shuffle_into_small_tasks(stages_of):
     _importing, *removing = [stage for stage in stages if stage.rows_received > len(TIMETABLE) / 2]
     assert len(removing) == 1
     assert most_rows_per_task(removing) <= ROWS_PER_TASK
+
+
+def test_an_upsert_shuffles_only_the_import_and_the_date_that_it_rewrites(stages_of, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert 1 <= timetables_shuffled(stages_of("upsert_connections", "upsert_connections")) < 1.5

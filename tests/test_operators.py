@@ -121,6 +121,14 @@ def test_an_offer_too_large_to_broadcast_still_thins_the_stored_keys(spark, conf
         assert "hashpartitioning(id" not in final_plan(thinned)
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_sparse_join_equals_a_plain_one_with_null_and_repeated_keys(skewed, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 16)
+    rows, some = skewed.select("key", "time"), skewed.where("rare IS NOT NULL").select("key", "rare")
+    assert rows_of(joins.sparse_join(rows, some, ["key"], how)) == rows_of(rows.join(some, "key", how))
+
+
 def test_the_sample_for_cutting_groups_does_not_grow_with_the_table(spark, monkeypatch):
     frames, sizes = type(spark.range(1)), []
     sample = frames.sample
