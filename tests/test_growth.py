@@ -76,3 +76,9 @@ def test_removing_duplicates_takes_one_shuffle_into_small_tasks(stages_of):
 def test_an_upsert_shuffles_only_the_import_and_the_date_that_it_rewrites(stages_of, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     assert 1 <= timetables_shuffled(stages_of("upsert_connections", "upsert_connections")) < 1.5
+
+
+def test_retention_shuffles_the_timetable_once_per_rewrite(stages_of, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    # The import, the removal of duplicates and two hop tables take one each; the merge takes one date.
+    assert timetables_shuffled(stages_of("warehouse_retention", None)) < 5
