@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railcast.functions.clock import MICROS_PER_SECOND, epoch_micros, in_micros
+from railcast.operators.ordered import OrderedGroups
 
 # A change is planned when the timetable leaves this much time for it; the shortest is also what it takes.
 SHORTEST_TRANSFER = timedelta(minutes=3)
@@ -21,6 +22,9 @@ LONGEST_TRANSFER = timedelta(minutes=15)
 # the timetable has finer times, by ever shorter ticks at its two ends.
 TICK_LENGTHS = (60_000_000, 10_000_000, 1_000_000, 40_000, 1_000, 40, 1)
 
+# Movements are narrow, and equal ones become one row before they are sorted.
+MOVEMENTS_PER_TASK = 500_000
+
 _BLOCK = ["stop", "scope", "tick_length", "block"]
 
 
@@ -31,14 +35,19 @@ def missed_transfers(
     least, most = in_micros(shortest), in_micros(longest)
     ticks = _ticks_needed(connections, least, most)
     block_of_minutes = 4 * (most // ticks[0] + 1) * ticks[0]
-    timeline = _per_tick(_movements(connections, least, most, ticks[-1]), [block_of_minutes, *ticks])
-    # A passenger sorts before a departure at the very same moment, and so still catches it.
-    in_time_order = Window.partitionBy(*_BLOCK, "tick").orderBy("moment", "leaving")
-    by_then = in_time_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_all = in_time_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def in_blocks(trains: DataFrame) -> DataFrame:
+        return _per_block(_movements(trains, least, most, ticks[-1]), [block_of_minutes, *ticks])
+
+    # Each train counts in the null ``scope`` of all routes and again in that of its own, so that the changes within a
+    # route can be subtracted. Those need only one shuffle of the connections, before they multiply.
+    scoped = connections.withColumn("scope", F.expr("explode(array(NULL, route))"))
+    any_route, by_route = in_blocks(scoped.where("scope IS NULL")), scoped.where("scope IS NOT NULL")
+    any_route = OrderedGroups(any_route, _BLOCK, ["opens"]).gather(any_route, rows_per_task=MOVEMENTS_PER_TASK)
+    own_route = in_blocks(OrderedGroups(by_route, ["scope"], ["departuretime"]).gather(by_route))
     return (
-        timeline.withColumns({"gone": F.sum("leaving").over(by_then), "offered": F.sum("leaving").over(in_all)})
-        .withColumn("weight", F.expr("IF(scope IS NULL, arriving, -arriving)"))
+        _changes(_per_tick(any_route))
+        .union(_changes(_per_tick(own_route)))
         .groupBy("stop")
         .agg(F.expr("sum(weight * offered) AS n_transfers"), F.expr("sum(weight * gone) AS n_missed"))
         .where("n_transfers > 0")
@@ -46,6 +55,16 @@ def missed_transfers(
     )
 
 
+def _changes(timeline: DataFrame) -> DataFrame:
+    """The trains ``offered`` to arrivals in each tick, those already ``gone``, and the arrivals' signed ``weight``."""
+    # A passenger sorts before a departure at the very same moment, and so still catches it.
+    in_time_order = Window.partitionBy(*_BLOCK, "tick").orderBy("moment", "leaving")
+    by_then = in_time_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_all = in_time_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = timeline.withColumns({"gone": F.sum("leaving").over(by_then), "offered": F.sum("leaving").over(in_all)})
+    return totals.selectExpr("stop", "offered", "gone", "IF(scope IS NULL, arriving, -arriving) AS weight")
+
+
 def _ticks_needed(connections: DataFrame, *durations: int) -> tuple[int, ...]:
     """The tick lengths down to the first that divides every planned time and the ``durations``."""
     times = connections.select(F.explode(F.array(epoch_micros("departuretime"), epoch_micros("arrivaltime"))))
@@ -55,40 +74,42 @@ def _ticks_needed(connections: DataFrame, *durations: int) -> tuple[int, ...]:
 
 
 def _movements(connections: DataFrame, least: int, most: int, resolution: int) -> DataFrame:
-    """The trains ``leaving`` and ``arriving``, counted by stop, planned span and actual ``moment``.
+    """Both ends of each connection: its ``scope``, stop, planned span, actual ``moment`` and whether it ``departs``.
 
     The span runs from ``opens`` up to ``closes``: a departure's own tick, or an arrival's window. An arrival's
-    moment is when its passengers are ready. Each train counts in the null ``scope`` of all routes and again in
-    that of its own, so that the changes within a route can be subtracted.
+    moment is when its passengers are ready.
     """
     both_ends = f"""stack(2,
         departurestop, leaves, leaves + {resolution}, leaves + departuredelay * {MICROS_PER_SECOND}, 1,
         arrivalstop, arrives + {least}, arrives + {most + resolution},
             arrives + {least} + arrivaldelay * {MICROS_PER_SECOND}, 0
     ) AS (stop, opens, closes, moment, departs)"""
-    return (
-        connections.withColumns({"leaves": epoch_micros("departuretime"), "arrives": epoch_micros("arrivaltime")})
-        .selectExpr("route", both_ends)
-        .selectExpr("*", "explode(array(NULL, route)) AS scope")
-        .groupBy("stop", "scope", "opens", "closes", "moment", "departs")
-        .agg(F.sum("departs").alias("leaving"), F.expr("sum(1 - departs) AS arriving"))
-    )
+    timed = connections.withColumns({"leaves": epoch_micros("departuretime"), "arrives": epoch_micros("arrivaltime")})
+    return timed.selectExpr("scope", both_ends)
 
 
-def _per_tick(movements: DataFrame, lengths: list[int]) -> DataFrame:
-    """A departure in its ``tick`` of each length; an arrival in the occupied ticks that just cover its window.
+def _per_block(movements: DataFrame, lengths: list[int]) -> DataFrame:
+    """For each ``tick_length``, a movement in the blocks where its span begins and ends.
 
     Ticks are grouped by ``block``, the next longer length. The first length must be longer than any window.
     """
     levels = ", ".join(f"({block}L, {tick}L)" for block, tick in pairwise(lengths))
     ends = "array(opens - pmod(opens, block_length), closes - 1 - pmod(closes - 1, block_length))"
-    occupied = F.collect_set("own_tick").over(Window.partitionBy(_BLOCK))
-    covered = "filter(occupied, start -> start >= opens AND start + tick_length <= closes)"
     return (
         movements.selectExpr("*", f"inline(array({levels})) AS (block_length, tick_length)")
         .selectExpr("*", f"explode(array_distinct({ends})) AS block")
         # A block wholly inside the window is already covered as a longer tick.
         .where("block < opens OR block + block_length > closes")
+    )
+
+
+def _per_tick(blocks: DataFrame) -> DataFrame:
+    """The trains ``leaving`` in their own ``tick``, and those ``arriving`` in the occupied ticks of their window."""
+    occupied = F.collect_set("own_tick").over(Window.partitionBy(_BLOCK))
+    covered = "filter(occupied, start -> start >= opens AND start + tick_length <= closes)"
+    return (
+        blocks.groupBy(*_BLOCK, "opens", "closes", "moment", "departs")
+        .agg(F.sum("departs").alias("leaving"), F.expr("sum(1 - departs) AS arriving"))
         .withColumn("own_tick", F.expr("IF(leaving > 0, opens - pmod(opens, tick_length), NULL)"))
         .withColumn("occupied", occupied)
         .selectExpr("*", f"explode(IF(leaving > 0, array(own_tick), {covered})) AS tick")

@@ -82,3 +82,7 @@ def test_retention_shuffles_the_timetable_once_per_rewrite(stages_of, monkeypatc
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     # The import, the removal of duplicates and two hop tables take one each; the merge takes one date.
     assert timetables_shuffled(stages_of("warehouse_retention", None)) < 5
+
+
+def test_transfers_shuffle_each_connection_and_each_of_its_ends_once(stages_of):
+    assert 3 <= timetables_shuffled(stages_of("missed_transfers", "missed_transfers")) < 3.6
