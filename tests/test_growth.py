@@ -86,3 +86,9 @@ def test_retention_shuffles_the_timetable_once_per_rewrite(stages_of, monkeypatc
 
 def test_transfers_shuffle_each_connection_and_each_of_its_ends_once(stages_of):
     assert 3 <= timetables_shuffled(stages_of("missed_transfers", "missed_transfers")) < 3.6
+
+
+@pytest.mark.parametrize("name", ["station_vocabulary", "distance_matrix", "attach_distance_matrix", "mean_impute"])
+def test_the_hop_matrix_gets_more_tasks_as_the_timetable_grows(stages_of, name):
+    over_all_runs = [stage for stage in stages_of(name, name) if stage.rows_received >= len(TIMETABLE)]
+    assert most_rows_per_task(over_all_runs) < 1.1 * ROWS_PER_TASK
