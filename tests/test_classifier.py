@@ -12,7 +12,7 @@ from railcast.ml.evaluation import accuracy, confusion_matrix
 from railcast.ml.importance import permutation_importance
 from railcast.ml.specs import ForestSpec, ModelSpec
 from railcast.ml.vectors import VECTOR, ChosenInputs
-from tests.comparison import rows_of
+from tests.comparison import final_plan, rows_of
 
 SPEC = ModelSpec("label", keep=3, forest=ForestSpec(8, max_depth=6), numeric=("hour", "same"), categorical=("kind",))
 
@@ -62,6 +62,23 @@ def test_the_rule_is_learned(model, examples):
     assert model.predict(examples).agg(accuracy("label")).first()[0] == 1
 
 
+def test_rows_are_scored_in_batches_with_exactly_the_shares_of_mllib(examples):
+    spec = replace(SPEC, keep=30, forest=ForestSpec(5, max_depth=12), categorical=("kind", "line"), uses_cells=True)
+    rows = examples.withColumns(
+        {
+            "line": F.expr("nullif(string(int(id) % 40), '7')"),
+            "cells": F.expr("IF(hour > 2, map(string(hour % 2), double(int(id) % 7)), NULL)"),
+            "label": F.expr("IF(int(id) % 4 = 0, string(pmod(hash(id), 9)), label)"),
+            "hour": F.expr("nullif(hour, 5)"),
+        }
+    )
+    fitted = Classifier.fit(rows.where("int(id) < 400"), spec)
+    votes = fitted.forest.transform(fitted.inputs.vectorize(rows)).select("id", vector_to_array(F.col("_votes")))
+    expected = [(key, fitted.labels[shares.index(max(shares))], max(shares)) for key, shares in rows_of(votes)]
+    assert rows_of(fitted.predict(rows), "id", "predicted", "confidence") == expected
+    assert final_plan(fitted.predict(rows)).count("ArrowEvalPython") == 1
+
+
 def test_a_loaded_model_predicts_the_same_and_a_later_save_replaces_it(spark, tmp_path, model, examples):
     path = str(tmp_path / "model")
     with pytest.raises(FileNotFoundError):
