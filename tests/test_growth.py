@@ -92,3 +92,8 @@ def test_transfers_shuffle_each_connection_and_each_of_its_ends_once(stages_of):
 def test_the_hop_matrix_gets_more_tasks_as_the_timetable_grows(stages_of, name):
     over_all_runs = [stage for stage in stages_of(name, name) if stage.rows_received >= len(TIMETABLE)]
     assert most_rows_per_task(over_all_runs) < 1.1 * ROWS_PER_TASK
+
+
+def test_departures_are_scored_in_the_tasks_that_describe_them(stages_of):
+    stages = stages_of("crowding_for_all_departures", None)
+    assert sum(stage.rows_shuffled > 0.8 * len(TIMETABLE) for stage in stages) == 1
