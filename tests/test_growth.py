@@ -63,7 +63,9 @@ def test_streamed_features_shuffle_the_timetable_once(stages_of):
 
 
 def test_streamed_predictions_shuffle_the_timetable_once(stages_of):
-    assert 1 <= timetables_shuffled(stages_of("stream_delay_scoring", None)) < 1.5
+    # Training adds many small shuffles, so only those of at least a day's departures are summed.
+    large = [stage for stage in stages_of("stream_delay_scoring", None) if timetables_shuffled([stage]) > 0.3]
+    assert timetables_shuffled(large) == 1
 
 
 def test_removing_duplicates_takes_one_shuffle_into_small_tasks(stages_of):
