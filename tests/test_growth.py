@@ -98,7 +98,8 @@ def test_the_hop_matrix_gets_more_tasks_as_the_timetable_grows(stages_of, name):
 
 def test_departures_are_scored_in_the_tasks_that_describe_them(stages_of):
     stages = stages_of("crowding_for_all_departures", None)
-    assert sum(stage.rows_shuffled > 0.8 * len(TIMETABLE) for stage in stages) == 1
+    n_large = sum(stage.rows_shuffled > 0.8 * len(TIMETABLE) for stage in stages)
+    assert n_large == 2, "once for the training rows and once for all departures"
 
 
 def test_departure_features_get_more_tasks_as_the_timetable_grows(stages_of):
