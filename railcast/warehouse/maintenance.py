@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railcast.features.hops import hop_distances, runs_of
 from railcast.functions.clock import wall_clock
 from railcast.functions.slots import page_slot
-from railcast.operators.joins import sparse_join
+from railcast.operators.joins import sift, sparse_join
 from railcast.operators.ordered import OrderedGroups
 from railcast.operators.rows import first_per_key, last_per_key, repeat_rows
 from railcast.schemas import BOARDING_AS_CALL, CONNECTION, REPORT, RUN, STATION
@@ -63,14 +63,21 @@ def upsert_connections(landing: Landing, warehouse: Warehouse) -> DataFrame:
 
 
 def remove_duplicate_connections(warehouse: Warehouse) -> None:
-    """Of connections with the same stops and times, keep only the one stored last."""
+    """Of connections with the same stops and times, keep only the one stored last.
+
+    Fingerprints show which rows may have a copy. Only those are shuffled; the others are rewritten as they are read.
+    """
 
     def survivors(stored: DataFrame) -> DataFrame:
+        marked = stored.withColumn("fingerprint", F.xxhash64(*MOVEMENT))
+        fingerprints = OrderedGroups(marked, ["fingerprint"], ["id"]).gather(marked.select("fingerprint"))
+        repeated = materialize(fingerprints.groupBy("fingerprint").count().where("count > 1"))
+        suspects, single = (part.drop("fingerprint") for part in sift(marked, repeated, ["fingerprint"]))
         # One shuffle into spans of time both brings the copies together and arranges the dates for the write.
         movements = OrderedGroups(stored, MOVEMENT, ["id"])
-        dated = movements.gather(stored, along="departuretime").withColumn("slot", page_slot("source_page"))
+        dated = movements.gather(suspects, along="departuretime").withColumn("slot", page_slot("source_page"))
         last = last_per_key(dated, MOVEMENT, ["load_no", "slot", "source_page", "load_seq", "id"]).drop("slot")
-        return last.hint("rebalance", "departuredate") if movements.is_split else last
+        return single.unionByName(last.hint("rebalance", "departuredate") if movements.is_split else last)
 
     warehouse.connection.compact(keep=survivors, arranged=True)
 

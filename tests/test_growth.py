@@ -6,6 +6,7 @@ import pytest
 
 from railcast.operators import joins, ordered
 from railcast.plans.catalog import jobs
+from railcast.storage import table
 from tests.comparison import assert_same_rows, expected_rows
 from tests.railway import at, page, page_path, report, run, station, write_dataset
 from tests.running import Stage, recorded_stages
@@ -86,6 +87,17 @@ def test_retention_shuffles_the_timetable_once_per_rewrite(stages_of, monkeypatc
     assert timetables_shuffled(stages_of("warehouse_retention", None)) < 5
 
 
+def test_retention_shuffles_neither_an_arranged_import_nor_unreported_runs(stages_of, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(table, "MIN_ROWS_PER_FILE", 100)
+    whole = [stage for stage in stages_of("warehouse_retention", None) if timetables_shuffled([stage]) > 0.5]
+    assert len(whole) == 1, "only the fingerprints of the movements"
+
+
+def test_hops_shuffle_only_the_reported_runs(stages_of):
+    assert timetables_shuffled(stages_of("hop_distances", "hop_distances")) < 0.5
+
+
 def test_transfers_shuffle_each_connection_and_each_of_its_ends_once(stages_of):
     assert 3 <= timetables_shuffled(stages_of("missed_transfers", "missed_transfers")) < 3.6
 
