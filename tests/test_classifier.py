@@ -12,7 +12,9 @@ from railcast.ml.evaluation import accuracy, confusion_matrix
 from railcast.ml.importance import permutation_importance
 from railcast.ml.specs import ForestSpec, ModelSpec
 from railcast.ml.vectors import VECTOR, ChosenInputs
+from railcast.operators.rows import with_lots
 from tests.comparison import final_plan, rows_of
+from tests.running import recorded_stages
 
 SPEC = ModelSpec("label", keep=3, forest=ForestSpec(8, max_depth=6), numeric=("hour", "same"), categorical=("kind",))
 
@@ -123,6 +125,15 @@ def test_the_forest_stops_growing_with_its_input_but_scores_every_row(spark):
     assert max(n_nodes) <= 2 * (2 * 12 - 1) < unbounded.forest.totalNumNodes
 
 
+def test_drawing_training_rows_shuffles_the_losers_once_and_gives_every_copy_its_chance(spark):
+    rows = spark.range(30_000).selectExpr("least(id, 27000) AS x")
+    with recorded_stages(spark) as stages:
+        drawn = rows_of(classifier._draw(rows, 30_000, 100))
+    assert sum(stage.rows_shuffled for stage in stages) < 30_000
+    assert drawn == rows_of(with_lots(rows).where("pmod(lot, 30000) < 300").orderBy("lot").limit(100))
+    assert sum(x == 27_000 for x, _ in drawn) > 1
+
+
 def test_shuffling_hurts_only_the_columns_that_matter(model, examples):
     importance = dict(permutation_importance(model, examples, SPEC).select("input_name", "importance").collect())
     assert importance == {"hour": pytest.approx(0.4, abs=0.08), "kind": pytest.approx(0.32, abs=0.08), "same": 0}
