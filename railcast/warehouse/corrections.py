@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railcast.features.hops import hop_distances
-from railcast.operators.joins import absent_rows
+from railcast.operators.joins import absent_rows, sparse_join
+from railcast.operators.ordered import OrderedGroups
 from railcast.operators.rows import first_per_key, union_all
-from railcast.schemas import BOARDING_AS_CALL, CALL_AS_BOARDING, CONNECTION, HOP, REPORT, RUN
+from railcast.schemas import BOARDING, BOARDING_AS_CALL, CALL_AS_BOARDING, CONNECTION, HOP, REPORT, RUN
 from railcast.session import side_by_side
 from railcast.sources import records
 from railcast.sources.landing import Landing
@@ -52,13 +53,15 @@ def reconcile(original: Landing, refetched: Landing, warehouse: Warehouse) -> Da
         lambda: _corrected_connections(original, refetched, warehouse),
         lambda: _corrected_reports(refetched, warehouse),
     )
-    changes = dict(
-        connection=_differences(warehouse.connections(), connections, CONNECTION.names),
-        occupancy=_differences(warehouse.reports(), reports, REPORT.names),
+    changes = {}
+    changes["connection"], changes["occupancy"] = side_by_side(
+        warehouse.spark,
+        lambda: _differences(warehouse.connections(), connections, CONNECTION.names),
+        lambda: _differences(warehouse.reports(), reports, REPORT.names),
     )
     touched = materialize(union_all(list(changes.values())).select(_REPORTED_RUN).distinct())
-    hops = materialize(hop_distances(_of_runs(connections, touched), _of_runs(reports, touched)))
-    changes["distance"] = _differences(_of_runs(warehouse.hops(), touched), hops, HOP.names)
+    hops = materialize(hop_distances(connections, materialize(_of_runs(reports.select(BOARDING), touched))))
+    changes["distance"] = _differences(warehouse.hops(), hops, HOP.names, among=touched)
 
     # The hops go first: once the other two tables are written, nothing says any more which runs were touched.
     _replace_runs(warehouse.distance, hops, changes["distance"])
@@ -70,12 +73,15 @@ def reconcile(original: Landing, refetched: Landing, warehouse: Warehouse) -> Da
 
 def _newest_pages(original: Landing, refetched: Landing, wanted: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """The checked rows of the text that counts for each page, and those of the refetched texts that are unreadable."""
-    is_readable = records.graph_elements("page_json").isNotNull()
-    second = materialize(refetched.page_texts(wanted).withColumn("is_readable", is_readable))
-    readable, unreadable = (second.where(test).drop("is_readable") for test in ("is_readable", "NOT is_readable"))
-    unreplaced = original.files().select("page_path") if wanted is None else wanted
-    texts = original.page_texts(unreplaced.join(readable, "page_path", "left_anti")).union(readable)
-    return materialize(records.check_pages(texts, original.prefixes)), records.check_pages(unreadable)
+    # A readable page without entries has no checked row, so the paths are kept apart.
+    paths = materialize(refetched.files().select("page_path"))
+    if wanted is not None:
+        paths = paths.join(wanted, "page_path", "left_semi")
+    second = materialize(records.check_pages(refetched.page_texts(paths), original.prefixes))
+    unreadable = second.where("position < 0")
+    texts = original.page_texts(wanted, without=paths.join(unreadable, "page_path", "left_anti"))
+    first = materialize(records.check_pages(texts, original.prefixes))
+    return first.unionByName(second.where("position >= 0")), unreadable
 
 
 def _replay_pages(original: Landing, refetched: Landing, warehouse: Warehouse) -> DataFrame:
@@ -140,19 +146,25 @@ def _corrected_reports(refetched: Landing, warehouse: Warehouse) -> DataFrame:
     return records.valid(checked).selectExpr(*REPORT.names, "log_path")
 
 
-def _differences(before: DataFrame, after: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The runs whose rows differ, repeats counted."""
+def _differences(
+    before: DataFrame, after: DataFrame, columns: Sequence[str], among: DataFrame | None = None
+) -> DataFrame:
+    """The runs whose rows differ, repeats counted: any run, or only those ``among`` some distinct ones."""
     signed = before.selectExpr(*columns, "-1 AS sign").union(after.selectExpr(*columns, "1 AS sign"))
-    per_row = signed.groupBy(*columns).agg(F.sum("sign").alias("gain"), F.expr("count_if(sign > 0) AS n_rows"))
-    per_run = per_row.withColumnsRenamed(CALL_AS_BOARDING).groupBy(_REPORTED_RUN)
+    signed = signed.withColumnsRenamed(CALL_AS_BOARDING)
+    # One shuffle by run serves both sums, and keeps their tables small.
+    runs = OrderedGroups(signed, _REPORTED_RUN, ["sign"])
+    signed = runs.gather(signed) if among is None else runs.join(signed, among)
+    per_row = signed.groupBy(signed.drop("sign").columns)
+    per_run = per_row.agg(F.sum("sign").alias("gain"), F.expr("count_if(sign > 0) AS n_rows")).groupBy(_REPORTED_RUN)
     totals = ["sum(greatest(gain, 0)) AS n_added", "sum(greatest(-gain, 0)) AS n_removed", "sum(n_rows) AS n_rows"]
     return materialize(per_run.agg(*map(F.expr, totals)).where("n_added + n_removed > 0"))
 
 
 def _of_runs(rows: DataFrame, runs: DataFrame, how: str = "left_semi") -> DataFrame:
     if "route" in rows.columns:
-        return rows.join(runs.withColumnsRenamed(BOARDING_AS_CALL), RUN, how)
-    return rows.join(runs, _REPORTED_RUN, how)
+        return sparse_join(rows, runs.withColumnsRenamed(BOARDING_AS_CALL).select(RUN), RUN, how)
+    return sparse_join(rows, runs.select(_REPORTED_RUN), _REPORTED_RUN, how)
 
 
 def _replace_runs(table: Table, rows: DataFrame, runs: DataFrame) -> None:
